@@ -49,7 +49,7 @@ def _auc_from_ordered(g: DataFrame, order_col: str) -> DataFrame:
     )
     denom = (F.col("positives") * F.col("negatives") * F.lit(2)).cast("decimal(38,0)")
     auc = F.when(
-        (F.col("positives") > 0) & (F.col("negatives") > 0), (F.col("_twice") / denom).cast("double")
+        (F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_twice").cast("double") / denom.cast("double")
     )
     return totals.select("positives", "negatives", auc.alias("auc"))
 

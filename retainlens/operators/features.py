@@ -72,8 +72,8 @@ def _one_hot(col: str, value: str) -> Column:
     return F.coalesce((F.col(col) == F.lit(value)).cast("double"), F.lit(0.0))
 
 
-def training_features(mapped: DataFrame) -> DataFrame:
-    """The 19 doubles in model order plus the label.
+def training_features(mapped: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The 19 doubles in model order plus the label (and any ``extra`` columns).
 
     The subscriber file has no login, trend or ticket columns, so those inputs
     are 0.0 unless the frame carries them.
@@ -91,7 +91,7 @@ def training_features(mapped: DataFrame) -> DataFrame:
         _one_hot("platform_tier", "Premium").alias("tier_Premium"),
         _one_hot("platform_tier", "Free").alias("tier_Free"),
     ]
-    return mapped.select("customer_id", *cols, F.col("churned").cast("int").alias("churned"))
+    return mapped.select("customer_id", *cols, F.col("churned").cast("int").alias("churned"), *(extra or []))
 
 
 def check_scoring_inputs(df: DataFrame) -> None:
