@@ -109,7 +109,7 @@ def stable_id(salt: str, *keys: Column) -> Column:
 
     A retried job derives the same id, which is what makes appends idempotent.
     """
-    return F.xxhash64(F.lit(salt), *keys) & F.lit(0x7FFFFFFFFFFFFFFF)
+    return F.xxhash64(F.lit(salt), *keys).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 # --------------------------------------------------------------- risk helpers

@@ -132,3 +132,13 @@ SELECT id, CASE WHEN churn_probability IS NULL THEN NULL
                 ELSE 'Critical' END AS tier
 FROM accounts
 """
+
+
+def run_attention_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Today's alerts in handling order, each with its strategy and top driver."""
+    routed = ops.routed_alerts(read_table(spark, tables_dir, "accounts"), read_table(spark, tables_dir, "csm_managers"))
+    ranked = ops.ranked_alerts(routed)
+    return ranked.join(routed.drop("churn_probability"), "id").select(
+        "position", "id", "name", "risk_tier", "churn_probability", "annual_revenue", "strategy",
+        "task_priority", "case_needed", "top_driver", "driver_label", "csm_name", "csm_email",
+    )

@@ -81,3 +81,26 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on whatever file system it lives."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_reader(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None):
+    """A file-stream reader for one table and the path to load.
+
+    A table stored as a folder is streamed file by file; a table stored as a
+    single file is picked out of its folder with a file-name filter.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader, path
+    return reader.option("pathGlobFilter", f"{name}.parquet"), tables_dir.rstrip("/")
