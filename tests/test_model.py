@@ -155,3 +155,24 @@ def test_bundle_round_trip_scores_identically(spark, tmp_path):
     a = {r.id: r.probability for r in model.predict(acc, b).collect()}
     c = {r.id: r.probability for r in model.predict(acc, loaded).collect()}
     assert a == c
+
+
+def test_node_table_matches_mllib_probabilities(spark, small_dir, tmp_path):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from retainlens.plans import training
+
+    rows = training.labelled_rows(spark, small_dir).withColumn("_w", F.when(F.col("churned") == 1, 2.5).otherwise(1.0))
+    fitted = model.fit_gbt(rows, "_w", {"maxIter": 5, "maxBins": 32})
+    ens = model.ensemble_from_mllib(fitted, spark, str(tmp_path))
+    b = model.Bundle(list(FEATURES), *model.identity_scaler(), ens, "t", None)
+    mllib = fitted.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
+    res = mllib.select(vector_to_array("probability")[1].alias("p"), *FEATURES).collect()
+    want = [r.p for r in res]
+    x = np.array([[r[c] for c in FEATURES] for r in res])
+    got = 1.0 / (1.0 + np.exp(-ens.margin(x)))
+    assert np.allclose(got, want, atol=1e-9)
+    phi = ens.shap_values(x)
+    assert np.allclose(phi.sum(axis=1) + ens.expected_margin(), ens.margin(x))
