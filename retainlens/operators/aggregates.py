@@ -157,25 +157,35 @@ def class_balance(subscribers: DataFrame) -> DataFrame:
 def account_summary(accounts: DataFrame) -> DataFrame:
     """Total, counts by tier and plan, and accounts with a manager.
 
-    One grouped pass builds a table of at most tiers x plans x 2 rows; every
-    dimension is then read from that small table.
+    One scan with grouping sets: every dimension is a grouping set of the same
+    aggregate, so Spark expands each row four ways and combines map-side.
     """
-    cube = accounts.groupBy("risk_tier", "plan_type", F.col("csm_id").isNotNull().alias("_has")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    cube = cube.cache()
-    total = cube.agg(F.lit("total").alias("dimension"), F.lit("all").alias("value"), F.sum("n").alias("accounts"))
-    tier = cube.groupBy(F.col("risk_tier").alias("value")).agg(F.sum("n").alias("accounts")).select(
-        F.lit("risk_tier").alias("dimension"), "value", "accounts"
-    )
-    plan = cube.groupBy(F.col("plan_type").alias("value")).agg(F.sum("n").alias("accounts")).select(
-        F.lit("plan_type").alias("dimension"), "value", "accounts"
-    )
-    csm = cube.filter("_has").agg(
-        F.lit("with_csm").alias("dimension"), F.lit("yes").alias("value"), F.coalesce(F.sum("n"), F.lit(0)).alias("accounts")
-    )
-    out = total.unionByName(tier).unionByName(plan).unionByName(csm)
-    return out.select("dimension", "value", F.col("accounts").cast("bigint"))
+    has = F.col("csm_id").isNotNull().alias("_has")
+    sets = [[], ["risk_tier"], ["plan_type"], ["_has"]]
+    g = accounts.select("risk_tier", "plan_type", has).groupingSets(sets, "risk_tier", "plan_type", "_has").agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("accounts")
+    )
+    # grouping_id bits, highest first: risk_tier, plan_type, _has (1 = rolled up)
+    dimension = (
+        F.when(F.col("_gid") == 7, F.lit("total"))
+        .when(F.col("_gid") == 3, F.lit("risk_tier"))
+        .when(F.col("_gid") == 5, F.lit("plan_type"))
+        .otherwise(F.lit("with_csm"))
+    )
+    value = (
+        F.when(F.col("_gid") == 7, F.lit("all"))
+        .when(F.col("_gid") == 3, F.col("risk_tier"))
+        .when(F.col("_gid") == 5, F.col("plan_type"))
+        .otherwise(F.lit("yes"))
+    )
+    keep = (F.col("_gid") != 6) | F.col("_has")
+    out = g.filter(keep).select(dimension.alias("dimension"), value.alias("value"), F.col("accounts").cast("bigint"))
+    with_csm = out.filter(F.col("dimension") == "with_csm")
+    # with_csm is always reported, 0 when no account has a manager
+    zero = accounts.sparkSession.range(1).select(
+        F.lit("with_csm").alias("dimension"), F.lit("yes").alias("value"), F.lit(0).cast("bigint").alias("accounts")
+    )
+    return out.unionByName(zero.join(with_csm.select("dimension"), "dimension", "left_anti"))
 
 
 def response_time_weekly(interventions: DataFrame, messages: DataFrame) -> DataFrame:

@@ -126,3 +126,74 @@ def run_daily_churn_alerts(spark: SparkSession, tables_dir: str, as_of=None) ->
     """The daily alert job over a folder of tables, writing to a new output folder."""
     result, _ = daily_churn_alerts(spark, tables_dir, as_of=as_of)
     return result
+
+
+def second_touch(pending: DataFrame, interventions: DataFrame, messages_: DataFrame, as_of):
+    """Second touch for unanswered first messages, and wins for answered ones.
+
+    Returns (follow-up messages, unresolved-conversation tasks, wins). Ids
+    derive from the message or intervention, so a rerun writes the same rows.
+    A win is an intervention without an outcome that has a Replied message.
+    """
+    from retainlens.functions import html_escape, stable_id, ts_lit
+
+    now = ts_lit(as_of)
+    iv = interventions.select(F.col("id").alias("_iid"), "csm_id")
+    p = pending.join(iv, pending["intervention_id"] == iv["_iid"], "left")
+    followups = p.select(
+        stable_id("followup", F.col("message_id")).alias("id"),
+        F.col("message_id").alias("first_message_id"),
+        "intervention_id",
+        "account_id",
+        F.lit("Email").alias("channel"),
+        F.lit("Following up on my last note").alias("subject"),
+        F.concat(
+            F.lit("<p>Hi "), F.coalesce(html_escape(F.substring_index(F.col("account_name"), " ", 1)), F.lit("")),
+            F.lit(",</p><p>I wanted to make sure my last message reached you. Is there anything we can help with?</p>"),
+        ).alias("body_html"),
+        F.col("account_email").alias("recipient_email"),
+        F.lit("Queued").alias("status"),
+        F.lit(True).alias("is_followup"),
+        now.alias("created_at"),
+    )
+    tasks = p.select(
+        stable_id("unresolved", F.col("message_id")).alias("id"),
+        F.col("message_id").alias("first_message_id"),
+        "intervention_id",
+        "account_id",
+        F.col("csm_id").alias("assigned_to"),
+        F.concat(F.lit("Unanswered outreach: "), F.col("account_name")).alias("title"),
+        F.format_string("No reply %.1f hours after the first message.", F.col("hours_since_sent")).alias("description"),
+        F.lit("High").alias("priority"),
+        F.lit("Open").alias("status"),
+        (now + F.expr("INTERVAL 2 DAYS")).alias("due_date"),
+        now.alias("created_at"),
+    )
+    replied = messages_.filter(F.col("status") == F.lit("Replied")).select(F.col("intervention_id").alias("_rid")).distinct()
+    wins = interventions.filter(F.col("outcome").isNull()).join(
+        replied, interventions["id"] == replied["_rid"], "left_semi"
+    ).select(
+        F.col("id").alias("intervention_id"),
+        "account_id",
+        F.lit("churn_prevented").alias("outcome"),
+        F.lit("Completed").alias("status"),
+        now.alias("resolved_at"),
+    )
+    return followups, tasks, wins
+
+
+def run_second_touch_followups(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Follow-up messages and tasks for unanswered outreach; wins are written alongside."""
+    accounts = read_table(spark, tables_dir, "accounts")
+    clock = report_clock(accounts, as_of)
+    msgs = read_table(spark, tables_dir, "outreach_messages")
+    pending = alerts.pending_followups(msgs, accounts, clock)
+    followups, tasks, wins = second_touch(pending, read_table(spark, tables_dir, "interventions"), msgs, clock)
+    out = new_output_dir(spark, "second-touch")
+    f = write_snapshot(followups, f"{out}/outreach_messages")
+    t = write_snapshot(tasks, f"{out}/tasks")
+    write_snapshot(wins, f"{out}/wins")
+    return f.select(
+        "first_message_id", F.col("id").alias("followup_message_id"), "intervention_id", "account_id",
+        "recipient_email", "subject",
+    ).join(t.select("first_message_id", F.col("id").alias("task_id"), "due_date"), "first_message_id", "left")

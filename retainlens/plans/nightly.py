@@ -149,3 +149,11 @@ def run_failure_outbox(spark: SparkSession, tables_dir: str, recipient: str = DA
     """A notice for each failed scoring run."""
     return messages.failure_outbox(read_table(spark, tables_dir, "scoring_runs"), recipient)
 
+
+
+def run_scoring_run_ledger(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The scoring_runs table after one nightly run: the new run closed Completed or Failed."""
+    bundle = ensure_bundle(spark, tables_dir)
+    clock = report_clock(read_table(spark, tables_dir, "accounts"), as_of)
+    _, paths = nightly_scoring(spark, tables_dir, bundle, clock)
+    return spark.read.parquet(paths["scoring_runs"])

@@ -57,18 +57,9 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
     means, stds = [r["mean"] for r in stats], [r["std"] for r in stats]
     scaled = features.standardize(train_rows, list(zip(means, stds))).cache()
     spw, pos, neg = _weights(train_rows)
-    fitted, ens = _fit(spark, scaled, spw, settings)
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     version = "gbt-" + trained_at.strftime("%Y%m%d%H%M%S")
-    bundle = model.Bundle(list(FEATURES), means, stds, ens, version, trained_at)
-
-    test_p = _probabilities(test_rows, bundle).cache()
-    auc = evaluation.roc_auc(test_p, "churned", "probability").first()
-    metrics = evaluation.binary_metrics(
-        test_p.withColumn("prediction", (F.col("probability") > 0.5).cast("int")), "churned", "prediction"
-    ).first()
-
-    folded = splits.stratified_folds(scaled).cache()
+    folded = splits.stratified_folds(scaled).cache() if folds else None
 
     def fold_auc(k: int):
         fit_rows = folded.filter(F.col("fold") != k).drop("fold")
@@ -80,10 +71,18 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
         r = evaluation.roc_auc(p, "churned", "probability").first()
         return k, fit_rows.count(), held.count(), r["auc"]
 
-    cv = []
-    if folds:
-        with ThreadPoolExecutor(max_workers=folds) as pool:
-            cv = sorted(pool.map(fold_auc, range(folds)))
+    # The final fit and the fold fits are independent Spark jobs: run them together.
+    with ThreadPoolExecutor(max_workers=folds + 1) as pool:
+        final = pool.submit(_fit, spark, scaled, spw, settings)
+        cv = sorted(pool.map(fold_auc, range(folds))) if folds else []
+        fitted, ens = final.result()
+    bundle = model.Bundle(list(FEATURES), means, stds, ens, version, trained_at)
+
+    test_p = _probabilities(test_rows, bundle).cache()
+    auc = evaluation.roc_auc(test_p, "churned", "probability").first()
+    metrics = evaluation.binary_metrics(
+        test_p.withColumn("prediction", (F.col("probability") > 0.5).cast("int")), "churned", "prediction"
+    ).first()
     aucs = [a for _, _, _, a in cv if a is not None]
     importances = sorted(
         zip(FEATURES, [float(v) for v in fitted.featureImportances.toArray()]), key=lambda kv: -kv[1]
@@ -101,6 +100,7 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
         "cv_auc_std": statistics.pstdev(aucs) if aucs else None,
         "cv_folds": [{"fold": k, "train_rows": a, "test_rows": b, "auc": c} for k, a, b, c in cv],
         "top_features": [{"feature": f, "importance": round(v, 4)} for f, v in importances[:5]],
+        "importances": [{"feature": f, "importance": round(v, 4)} for f, v in importances],
         "tier_bounds": {"low": [0.0, 0.3], "medium": [0.3, 0.5], "high": [0.5, 0.7], "critical": [0.7, 1.0]},
         "model_type": "GBTClassifier",
         "model_version": version,
@@ -109,7 +109,8 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
         "settings": {**model.GBT_SETTINGS, **(settings or {})},
     }
     for df in (rows, train_rows, scaled, test_p, folded):
-        df.unpersist()
+        if df is not None:
+            df.unpersist()
     return bundle, report, cv
 
 
@@ -122,7 +123,7 @@ def ensure_bundle(spark: SparkSession, tables_dir: str, settings: dict | None =
     """The bundle trained on these tables, trained and saved on first use."""
     path = bundle_path_for(spark, tables_dir, settings)
     if not model.bundle_exists(spark, path):
-        bundle, report, _ = train(spark, tables_dir, settings, folds=0)
+        bundle, report, _ = train(spark, tables_dir, settings)
         model.save_bundle(spark, bundle, path, report)
     return model.load_bundle(spark, path)
 
@@ -152,19 +153,30 @@ def run_train_churn_model(spark: SparkSession, tables_dir: str, settings: dict |
 
 
 def run_cross_validate(spark: SparkSession, tables_dir: str, settings: dict | None = None) -> DataFrame:
-    """AUC of each of five stratified folds of the training split."""
-    _, _, cv = train(spark, tables_dir, settings)
-    return spark.createDataFrame(
-        [(k, a, b, c) for k, a, b, c in cv], "fold int, train_rows bigint, test_rows bigint, auc double"
-    )
+    """AUC of each of five stratified folds of the training split.
+
+    The folds are fitted with the bundle of these tables (trained on first
+    use) and kept in its report.
+    """
+    ensure_bundle(spark, tables_dir, settings)
+    report = spark.read.text(f"{bundle_path_for(spark, tables_dir, settings)}/report")
+    folds = "array<struct<fold: int, train_rows: bigint, test_rows: bigint, auc: double>>"
+    parsed = report.select(F.from_json("value", f"struct<cv_folds: {folds}>").alias("r"))
+    return parsed.select(F.inline("r.cv_folds")).select("fold", "train_rows", "test_rows", "auc")
 
 
 def run_model_bundle(spark: SparkSession, tables_dir: str, settings: dict | None = None) -> DataFrame:
-    """Save and reload a bundle, check it scores every account identically, list its scaler."""
-    bundle, report, _ = train(spark, tables_dir, settings, folds=0)
-    path = f"{work_dir(spark)}/bundles/check-{bundle.model_version}-{hashlib.sha1(tables_dir.encode()).hexdigest()[:8]}"
-    if not model.bundle_exists(spark, path):
-        model.save_bundle(spark, bundle, path, report)
+    """Save the bundle of these tables to a new folder, reload it, and check it scores alike.
+
+    Every account is scored by the bundle in memory and by the reloaded copy;
+    any difference fails the job. Returns the bundle's ordered feature list
+    with the scaler's mean and population deviation.
+    """
+    import uuid
+
+    bundle = ensure_bundle(spark, tables_dir, settings)
+    path = f"{work_dir(spark)}/bundles/copy-{uuid.uuid4().hex[:12]}"
+    model.save_bundle(spark, bundle, path)
     loaded = model.load_bundle(spark, path)
     accounts = read_table(spark, tables_dir, "accounts")
     a = model.predict(accounts, bundle).select("id", F.col("probability").alias("p1"))
@@ -173,3 +185,33 @@ def run_model_bundle(spark: SparkSession, tables_dir: str, settings: dict | None
     if differ:
         raise AssertionError(f"reloaded bundle scores {differ} accounts differently")
     return spark.read.parquet(f"{path}/scaler").select("position", "feature", "mean", "std")
+
+
+REPORT_SCHEMA = (
+    "struct<train_rows: bigint, test_rows: bigint, scale_pos_weight: double, test_auc: double, "
+    "test_accuracy: double, test_precision: double, test_recall: double, test_f1: double, "
+    "cv_auc_mean: double, cv_auc_std: double, model_type: string, model_version: string, trained_at: string, "
+    "features: array<string>, importances: array<struct<feature: string, importance: double>>, "
+    "top_features: array<struct<feature: string, importance: double>>>"
+)
+
+
+def read_report(spark: SparkSession, bundle_path: str) -> DataFrame:
+    """The training report saved with a bundle, as one typed row."""
+    text = spark.read.text(f"{bundle_path}/report")
+    return text.select(F.from_json("value", REPORT_SCHEMA).alias("r")).select("r.*")
+
+
+def run_training_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report of the bundle trained on these tables."""
+    ensure_bundle(spark, tables_dir)
+    return read_report(spark, bundle_path_for(spark, tables_dir))
+
+
+def run_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised split-gain importance of every feature, largest first."""
+    ensure_bundle(spark, tables_dir)
+    rep = read_report(spark, bundle_path_for(spark, tables_dir))
+    return rep.select(F.posexplode("importances").alias("rank0", "i")).select(
+        (F.col("rank0") + 1).cast("int").alias("rank"), "i.feature", "i.importance"
+    )

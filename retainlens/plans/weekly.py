@@ -120,3 +120,10 @@ def run_digest_outbox(spark: SparkSession, tables_dir: str, as_of=None, recipien
         clock,
     )
     return messages.digest_outbox(report, recipient)
+
+
+def run_upsert_weekly_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The weekly_reports table after the Monday job's upsert."""
+    out = new_output_dir(spark, "weekly-upsert")
+    run_weekly_report(spark, tables_dir, as_of, output_dir=out)
+    return spark.read.parquet(f"{out}/weekly_reports")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainlens.functions import parse_drivers, plain_decimal
-from retainlens.schema import DRIVERS
+from retainlens.schema import DRIVERS, SUBSCRIBER_SCHEMA
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "", "emptyValue": ""}
 
@@ -107,3 +107,12 @@ def score_payloads(accounts: DataFrame, batch_size: int = 500) -> DataFrame:
         F.size("items").cast("int").alias("n_accounts"),
         body.alias("body"),
     )
+
+
+def read_subscriber_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw subscriber file from CSV, with its declared schema.
+
+    TotalCharges stays text here; ``operators.features.subscriber_scan``
+    coerces it. Numeric columns that do not parse become NULL.
+    """
+    return spark.read.schema(SUBSCRIBER_SCHEMA).options(**CSV_OPTIONS).option("mode", "PERMISSIVE").csv(path)
