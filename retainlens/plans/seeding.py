@@ -142,8 +142,12 @@ def onboard_accounts(new_rows: DataFrame, managers: DataFrame, as_of) -> DataFra
         *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in FLAG_COLUMNS],
         F.col("days_since_last_login").cast("int").alias("days_since_last_login"),
         (now - F.make_dt_interval(F.coalesce(F.col("days_since_last_login"), F.lit(0)))).alias("last_login_at"),
+        (F.col("events_created_this_month") if "events_created_this_month" in new_rows.columns else F.lit(0))
+        .cast("int").alias("events_created_this_month"),
         "events_per_month_trend",
         F.col("support_ticket_velocity").cast("decimal(5,2)").alias("support_ticket_velocity"),
+        (F.col("attendee_engagement_score") if "attendee_engagement_score" in new_rows.columns else F.lit(0))
+        .cast("decimal(5,2)").alias("attendee_engagement_score"),
         F.lit(None).cast("decimal(6,4)").alias("churn_probability"),
         F.lit(None).cast("string").alias("risk_tier"),
         F.lit(None).cast("string").alias("previous_risk_tier"),
@@ -225,7 +229,12 @@ def load_accounts(spark: SparkSession, tables_dir: str, batch: DataFrame, output
     from retainlens.sources.tables import TABLES
 
     accounts = read_table(spark, tables_dir, "accounts")
-    conformed = batch.select(*[F.col(c).cast(accounts.schema[c].dataType) for c in accounts.columns])
+    conformed = batch.select(
+        *[
+            (F.col(c) if c in batch.columns else F.lit(None)).cast(accounts.schema[c].dataType).alias(c)
+            for c in accounts.columns
+        ]
+    )
     if replace:
         for t in TABLES:
             if t != "accounts":
