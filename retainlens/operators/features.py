@@ -76,11 +76,12 @@ def training_features(mapped: DataFrame, extra: list[str] | None = None) -> Data
     """The 19 doubles in model order plus the label (and any ``extra`` columns).
 
     The subscriber file has no login, trend or ticket columns, so those inputs
-    are 0.0 unless the frame carries them.
+    are 0.0 unless the frame carries them. A missing tenure or charge stays
+    NULL here; model fitting counts it as 0, as scoring does.
     """
     def num(c: str) -> Column:
         if c in mapped.columns:
-            return F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+            return F.col(c).cast("double").alias(c)
         return F.lit(0.0).alias(c)
 
     cols = [num(c) for c in FEATURES[:6]]

@@ -17,7 +17,7 @@ from retainlens.functions import drivers_json, parse_drivers, round_half_up, sta
 from retainlens.operators import features, model, updates
 from retainlens.plans.clock import report_clock
 from retainlens.plans.training import ensure_bundle
-from retainlens.schema import FLAG_COLUMNS
+from retainlens.schema import FEATURES, FLAG_COLUMNS
 from retainlens.sources.tables import new_output_dir, read_table, write_snapshot
 
 # Prefix of generated account names and the domain of generated emails.
@@ -34,7 +34,7 @@ def scored_subscribers(spark: SparkSession, tables_dir: str, bundle: model.Bundl
     """Every mapped subscriber row with its probability, tier and top drivers."""
     mapped = features.map_subscribers(features.subscriber_scan(read_table(spark, tables_dir, "subscriber_file")))
     rows = mapped.withColumn("id", F.monotonically_increasing_id()).cache()
-    feats = features.training_features(rows, extra=["id"])
+    feats = features.training_features(rows, extra=["id"]).fillna(0.0, subset=list(FEATURES))
     scored = model.model_outputs(feats.select("id", *bundle.features), bundle, attributions=True)
     drivers = model.top_driver_column(F.col("attributions"), bundle.features, 3)
     s = scored.select(

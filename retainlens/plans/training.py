@@ -27,7 +27,7 @@ def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscriber rows as the 19 features, the label and the test flag."""
     raw = features.subscriber_scan(read_table(spark, tables_dir, "subscriber_file"))
     mapped = splits.stratified_split(features.map_subscribers(raw))
-    return features.training_features(mapped, extra=["is_test"])
+    return features.training_features(mapped, extra=["is_test"]).fillna(0.0, subset=FEATURES)
 
 
 def _weights(train: DataFrame) -> tuple[float, int, int]:
