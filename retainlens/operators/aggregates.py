@@ -81,11 +81,16 @@ def last_week_stats(interventions: DataFrame, messages: DataFrame, cases: DataFr
     """The weekly_stats row of last week, or no row.
 
     Interventions are filtered to the week on the raw column first, so the
-    filter reaches the Parquet scan and only that week's children are joined.
+    filter reaches the Parquet scan and only that week's children are counted.
     """
     _, lo, hi = report_week(as_of)
     week = interventions.filter((F.col("started_at") >= ts_lit(lo)) & (F.col("started_at") < ts_lit(hi)))
-    return weekly_stats(week, messages, cases)
+    ids = week.select(F.col("id").alias("intervention_id"))
+    # Only the week's children are aggregated: the semi-join keeps the
+    # message and case scans from being grouped over all interventions.
+    week_messages = messages.join(ids, "intervention_id", "left_semi")
+    week_cases = cases.join(ids, "intervention_id", "left_semi")
+    return weekly_stats(week, week_messages, week_cases)
 
 
 def risk_distribution(accounts: DataFrame) -> DataFrame:
@@ -208,14 +213,24 @@ def response_time_weekly(interventions: DataFrame, messages: DataFrame) -> DataF
     return weekly.select("week_start", "replies", round_half_up(hours, 2).cast("decimal(6,2)").alias("avg_response_time_hours"))
 
 
-def distinct_scores(history: DataFrame) -> DataFrame:
-    """Score history with each id once; repeated deliveries are identical rows."""
+def distinct_scores(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Score history with each id once; repeated deliveries are identical rows.
+
+    Given narrow columns, copies are removed with ``distinct`` over them: the
+    copies are whole-row equal, and a grouping on plain columns runs as a
+    hash aggregate rather than a sort of the whole history.
+    """
+    if columns:
+        return history.select(*columns).distinct()
     return history.dropDuplicates(["id"])
 
 
 def run_tier_counts(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Per scoring run: scores by tier, mean probability and time bounds."""
-    s = distinct_scores(history).filter(F.col("scoring_run_id").isNotNull())
+    s = distinct_scores(
+        history.filter(F.col("scoring_run_id").isNotNull()),
+        ["id", "scoring_run_id", "churn_probability", "risk_tier", "scored_at"],
+    )
     per = s.groupBy("scoring_run_id").agg(
         F.count(F.lit(1)).alias("scores"),
         *[F.count_if(F.col("risk_tier") == F.lit(t)).alias(t.lower()) for t in RISK_TIERS],

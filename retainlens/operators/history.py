@@ -54,15 +54,17 @@ def previous_in_sequence(
 def latest_scores(history: DataFrame) -> DataFrame:
     """Each account's last score and the last different tier before it.
 
-    Built from two grouped aggregates, which combine map-side, instead of a
-    window over each account's whole history.
+    Built from grouped aggregates, which combine map-side, instead of a window
+    over each account's whole history. Repeated deliveries are identical rows,
+    so they change neither maximum and need no de-duplication pass; only the
+    score count is taken over distinct ids.
     """
-    s = distinct_scores(history)
+    s = history
     order = F.struct(*_ORDER)
     last = s.groupBy("account_id").agg(
         F.max_by(F.struct("id", "churn_probability", "risk_tier", "churn_drivers", "scored_at"), order).alias("l"),
-        F.count(F.lit(1)).alias("scores"),
     )
+    counts = s.select("account_id", "id").distinct().groupBy("account_id").agg(F.count(F.lit(1)).alias("scores"))
     tiers = last.select("account_id", F.col("l.risk_tier").alias("_last_tier"))
     prev = (
         s.select("account_id", "risk_tier", *_ORDER)
@@ -71,7 +73,7 @@ def latest_scores(history: DataFrame) -> DataFrame:
         .groupBy("account_id")
         .agg(F.max_by("risk_tier", F.struct(*_ORDER)).alias("previous_risk_tier"))
     )
-    return last.join(prev, "account_id", "left").select(
+    return last.join(counts, "account_id").join(prev, "account_id", "left").select(
         "account_id",
         F.col("l.id").alias("score_id"),
         F.col("l.churn_probability").alias("churn_probability"),
@@ -85,7 +87,7 @@ def latest_scores(history: DataFrame) -> DataFrame:
 
 def score_trend(history: DataFrame) -> DataFrame:
     """Every distinct score with the account's previous probability and tier."""
-    s = distinct_scores(history).select("id", "account_id", "scored_at", "churn_probability", "risk_tier")
+    s = distinct_scores(history, ["id", "account_id", "scored_at", "churn_probability", "risk_tier"])
     p = previous_in_sequence(s, "account_id", _ORDER, ["churn_probability", "risk_tier"], "scored_at")
     return p.select(
         "id",
@@ -103,7 +105,7 @@ def score_trend(history: DataFrame) -> DataFrame:
 
 def tier_transitions(history: DataFrame) -> DataFrame:
     """Moves between tiers per week of the later score, with distinct accounts."""
-    s = distinct_scores(history).select("id", "account_id", "scored_at", "risk_tier")
+    s = distinct_scores(history, ["id", "account_id", "scored_at", "risk_tier"])
     p = previous_in_sequence(s, "account_id", _ORDER, ["risk_tier"], "scored_at")
     moves = p.filter(F.col("prev_risk_tier").isNotNull() & (F.col("risk_tier") != F.col("prev_risk_tier")))
     return moves.groupBy(
