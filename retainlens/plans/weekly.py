@@ -36,6 +36,14 @@ def weekly_report(interventions, messages_, cases, accounts, as_of) -> DataFrame
     )
 
 
+def last_week_response_time(interventions: DataFrame, messages_: DataFrame, as_of) -> DataFrame:
+    """Mean reply time of last week's interventions, to fill the report's declared column."""
+    _, lo, hi = aggregates.report_week(as_of)
+    week = interventions.filter((F.col("started_at") >= ts_lit(lo)) & (F.col("started_at") < ts_lit(hi)))
+    ids = week.select(F.col("id").alias("intervention_id"))
+    return aggregates.response_time_weekly(week, messages_.join(ids, "intervention_id", "left_semi"))
+
+
 def upsert_weekly_report(existing: DataFrame, report: DataFrame, sent_to: str, as_of) -> DataFrame:
     """weekly_reports upserted on week_start.
 
@@ -55,9 +63,13 @@ def upsert_weekly_report(existing: DataFrame, report: DataFrame, sent_to: str, a
         ).alias("kpis"),
         F.struct("critical", "high", "low", "medium", "total").alias("risk_distribution"),
     )
+    avg_rt = (
+        F.col("avg_response_time_hours") if "avg_response_time_hours" in report.columns else F.lit(None)
+    ).cast("decimal(6,2)")
     new = report.select(
         "week_start",
         F.col("week_end").alias("_week_end"),
+        avg_rt.alias("_avg_rt"),
         *[F.col(c).cast("int").alias(f"_{c}") for c in aggregates.WEEKLY_COUNTS],
         data.alias("_report_data"),
     )
@@ -74,6 +86,8 @@ def upsert_weekly_report(existing: DataFrame, report: DataFrame, sent_to: str, a
             cols.append(F.when(known, F.col(c)).otherwise(F.col("_week_end")).alias(c))
         elif c in aggregates.WEEKLY_COUNTS:
             cols.append(F.when(hit, F.col(f"_{c}")).otherwise(F.col(c)).alias(c))
+        elif c == "avg_response_time_hours":
+            cols.append(F.when(hit, F.col("_avg_rt")).otherwise(F.col(c)).alias(c))
         elif c == "report_data":
             cols.append(F.when(hit, F.col("_report_data").cast(existing.schema[c].dataType)).otherwise(F.col(c)).alias(c))
         elif c == "sent_to":
@@ -100,8 +114,12 @@ def run_weekly_report(spark: SparkSession, tables_dir: str, as_of=None, output_d
     )
     out = output_dir or new_output_dir(spark, "weekly-report")
     report = write_snapshot(report, f"{out}/report")
+    response = last_week_response_time(
+        read_table(spark, tables_dir, "interventions"), read_table(spark, tables_dir, "outreach_messages"), clock
+    )
+    with_rt = report.join(response.select("week_start", "avg_response_time_hours"), "week_start", "left")
     write_snapshot(
-        upsert_weekly_report(read_table(spark, tables_dir, "weekly_reports"), report, DIGEST_RECIPIENT, clock),
+        upsert_weekly_report(read_table(spark, tables_dir, "weekly_reports"), with_rt, DIGEST_RECIPIENT, clock),
         f"{out}/weekly_reports",
     )
     write_snapshot(messages.digest_outbox(report, DIGEST_RECIPIENT), f"{out}/digest_outbox")

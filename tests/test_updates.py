@@ -282,3 +282,48 @@ def test_validate_accounts_flags_odd_rows(spark):
     rules = {r.rule for r in violations.collect()}
     assert "json" in rules
     assert conformed.count() + violations.select("id").distinct().count() >= read_table(spark, data_dir, "accounts").count() - 1
+
+
+def test_weekly_upsert_keeps_identity_and_replaces_counts(spark, sf_dir):
+    existing = read_table(spark, sf_dir, "weekly_reports")
+    first = existing.orderBy("week_start").first()
+    report = spark.createDataFrame(
+        [(first.week_start, first.week_end, 9, 8, 7, 6, 5, 4, 3, 2, 1, 0, 6, None)],
+        "week_start date, week_end date, accounts_intercepted bigint, conversations_started bigint, "
+        "churn_prevented bigint, csm_escalations bigint, messages_sent bigint, messages_replied bigint, "
+        "critical bigint, high bigint, medium bigint, low bigint, total bigint, avg_churn_probability decimal(6,4)",
+    )
+    new_week = report.withColumn("week_start", F.lit(dt.date(2030, 1, 7))).withColumn("week_end", F.lit(dt.date(2030, 1, 13)))
+    out = weekly.upsert_weekly_report(existing, report.unionByName(new_week), "lead@example.com", AS_OF)
+    rows = {r.week_start: r for r in out.collect()}
+    assert len(rows) == existing.count() + 1
+    kept = rows[first.week_start]
+    assert kept.id == first.id and kept.week_end == first.week_end and kept.sent_to == first.sent_to
+    assert kept.accounts_intercepted == 9 and kept.report_data.kpis.intercepted == 9
+    added = rows[dt.date(2030, 1, 7)]
+    assert added.sent_to == "lead@example.com" and added.id is not None
+    again = weekly.upsert_weekly_report(out, report.unionByName(new_week), "lead@example.com", AS_OF)
+    assert again.count() == out.count()
+
+
+def test_stream_scoring_restart_equals_batch(spark, sf_dir, tmp_path):
+    from test_model import fixed_bundle
+
+    from retainlens.operators import model
+    from retainlens.streaming import scoring
+
+    accounts = _accounts(spark, sf_dir)
+    src = str(tmp_path / "src")
+    for k in range(3):
+        accounts.filter(F.pmod(F.col("id"), F.lit(3)) == k).coalesce(1).write.mode("append").parquet(src)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    bundle = fixed_bundle()
+
+    def source():
+        return spark.readStream.schema(accounts.schema).option("maxFilesPerTrigger", 1), src
+
+    scoring.stream_scoring(spark, source(), bundle, AS_OF, sink, ckpt, stop_after_batches=1)
+    scoring.stream_scoring(spark, source(), bundle, AS_OF, sink, ckpt)
+    got = sorted((r.id, r.churn_probability, r.risk_tier) for r in scoring.read_sink(spark, sink).collect())
+    want = sorted((r.id, r.churn_probability, r.risk_tier) for r in model.score_accounts(accounts, bundle, AS_OF).collect())
+    assert got == want
