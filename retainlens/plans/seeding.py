@@ -139,7 +139,10 @@ def onboard_accounts(new_rows: DataFrame, managers: DataFrame, as_of) -> DataFra
         F.col("tenure_months").cast("int").alias("tenure_months"),
         "platform_tier",
         "csm_id",
-        *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in FLAG_COLUMNS],
+        *[
+            (F.coalesce(F.col(c), F.lit(False)) if c in new_rows.columns else F.lit(False)).alias(c)
+            for c in FLAG_COLUMNS
+        ],
         F.col("days_since_last_login").cast("int").alias("days_since_last_login"),
         (now - F.make_dt_interval(F.coalesce(F.col("days_since_last_login"), F.lit(0)))).alias("last_login_at"),
         (F.col("events_created_this_month") if "events_created_this_month" in new_rows.columns else F.lit(0))
