@@ -22,7 +22,12 @@ from retainlens.functions import (
 from retainlens.operators.alerts import driver_label
 from retainlens.schema import ACCOUNT_ENUMS, ACCOUNT_LENGTHS, ACCOUNT_NOT_NULL, DRIVERS, ENUMS
 
-_WHOLE = r"^[+-]?[0-9]+$"
+_WHOLE = r"^[0-9]+$"
+
+
+def _strip(col: Column) -> Column:
+    """Remove surrounding white space of any kind (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
 class NoValidRowsError(RuntimeError):
@@ -39,15 +44,15 @@ def normalize_scores(score_file: DataFrame, as_of) -> DataFrame:
     probability is 0, an empty tier is Low, empty or malformed drivers are
     NULL, an empty time is ``as_of``, and an empty name is NULL.
     """
-    aid = F.trim(F.col("account_id"))
-    p_text = F.trim(F.col("churn_probability"))
+    aid = _strip(F.col("account_id"))
+    p_text = _strip(F.col("churn_probability"))
     p = p_text.try_cast("double")
     finite = p.isNotNull() & ~F.isnan(p) & (F.abs(p) < F.lit(float("inf")))
     prob = F.coalesce(F.when(finite, round_half_up(p, 4).try_cast("decimal(6,4)")), F.lit(0).cast("decimal(6,4)"))
-    tier = F.when(F.col("risk_tier").isNull() | (F.trim(F.col("risk_tier")) == ""), F.lit("Low")).otherwise(
+    tier = F.when(F.col("risk_tier").isNull() | (_strip(F.col("risk_tier")) == ""), F.lit("Low")).otherwise(
         F.col("risk_tier")
     )
-    t_text = F.trim(F.col("last_scored_at"))
+    t_text = _strip(F.col("last_scored_at"))
     when_ = F.when(t_text.isNull() | (t_text == ""), ts_lit(as_of)).otherwise(t_text.try_cast("timestamp"))
     return score_file.filter(aid.rlike(_WHOLE) & aid.try_cast("bigint").isNotNull()).select(
         aid.try_cast("bigint").alias("account_id"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import statistics
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,8 +116,20 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
 
 
 def bundle_path_for(spark: SparkSession, tables_dir: str, settings: dict | None = None) -> str:
+    """The registry folder of the bundle trained on these tables with these settings.
+
+    Each training attempt saves into its own subfolder and marks it complete
+    last, so an attempt cut short by a lost executor or driver is never read
+    and a retry never writes over it.
+    """
     key = hashlib.sha1(f"{tables_dir.rstrip('/')}|{sorted((settings or {}).items())}".encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/bundles/{key}"
+    base = f"{work_dir(spark)}/bundles/{key}"
+    try:
+        marks = spark.read.text(f"{base}/*/_complete").select(F.col("_metadata.file_path").alias("p")).collect()
+    except Exception:
+        marks = []
+    done = sorted({r["p"].rsplit("/_complete/", 1)[0] for r in marks})
+    return done[0] if done else f"{base}/{uuid.uuid4().hex[:12]}"
 
 
 def ensure_bundle(spark: SparkSession, tables_dir: str, settings: dict | None = None) -> model.Bundle:
@@ -172,8 +185,6 @@ def run_model_bundle(spark: SparkSession, tables_dir: str, settings: dict | None
     any difference fails the job. Returns the bundle's ordered feature list
     with the scaler's mean and population deviation.
     """
-    import uuid
-
     bundle = ensure_bundle(spark, tables_dir, settings)
     path = f"{work_dir(spark)}/bundles/copy-{uuid.uuid4().hex[:12]}"
     model.save_bundle(spark, bundle, path)

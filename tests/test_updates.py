@@ -327,3 +327,35 @@ def test_stream_scoring_restart_equals_batch(spark, sf_dir, tmp_path):
     got = sorted((r.id, r.churn_probability, r.risk_tier) for r in scoring.read_sink(spark, sink).collect())
     want = sorted((r.id, r.churn_probability, r.risk_tier) for r in model.score_accounts(accounts, bundle, AS_OF).collect())
     assert got == want
+
+
+def test_history_ingest_restart_lands_each_id_once(spark, sf_dir, tmp_path):
+    from retainlens.schema import SCORE_HISTORY_SCHEMA
+    from retainlens.streaming import history
+
+    hist = read_table(spark, sf_dir, "score_history")
+    src = str(tmp_path / "src")
+    ordered = hist.withColumn("_us", F.unix_micros("landed_at"))
+    cuts = ordered.approxQuantile("_us", [0.33, 0.66], 0.0)
+    edges = [None, *cuts, None]
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        part = ordered
+        if lo is not None:
+            part = part.filter(F.col("_us") > lo)
+        if hi is not None:
+            part = part.filter(F.col("_us") <= hi)
+        part.drop("_us").coalesce(1).write.mode("append").parquet(src)
+    # a late second delivery of early ids, landed after everything else
+    hist.orderBy("landed_at").limit(50).coalesce(1).write.mode("append").parquet(src)
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+
+    def source():
+        return spark.readStream.schema(SCORE_HISTORY_SCHEMA).option("maxFilesPerTrigger", 1), src
+
+    history.score_history_ingest(spark, source(), table, ckpt, stop_after_batches=2)
+    history.score_history_ingest(spark, source(), table, ckpt)
+    landed = spark.read.parquet(table)
+    assert landed.count() == hist.select("id").distinct().count()
+    assert landed.select("id").distinct().count() == landed.count()
+    bad = landed.filter(F.col("score_date") != F.to_date(F.col("scored_at"))).count()
+    assert bad == 0
