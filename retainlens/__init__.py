@@ -17,3 +17,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions and classes by value.
+
+    Python code that runs inside tasks (the tree ensemble's Arrow batches and
+    the per-account stream state) then reaches every executor with the task,
+    so executors need only PySpark, NumPy and pandas installed, not this
+    package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

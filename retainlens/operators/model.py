@@ -174,25 +174,32 @@ def model_outputs(
     """
     keep = keep or ["id"]
     spark = features.sparkSession
+    # Only plain arrays are broadcast, so executors need no project code to read them.
     shipped = spark.sparkContext.broadcast(
-        {"bundle": bundle, "tables": bundle.ensemble.leaf_tables() if attributions else None}
+        {
+            "features": list(bundle.features),
+            "means": np.asarray(bundle.means, dtype=np.float64),
+            "stds": np.asarray(bundle.stds, dtype=np.float64),
+            "trees": bundle.ensemble.to_arrays(),
+            "tables": bundle.ensemble.leaf_tables() if attributions else None,
+        }
     )
     schema = T.StructType([features.schema[c] for c in keep] + _OUTPUT_FIELDS)
+    names = list(bundle.features)
 
     def run(batches):
         payload = shipped.value
-        b: Bundle = payload["bundle"]
-        if payload["tables"] is not None:
-            b.ensemble._leaf_tables = payload["tables"]
-        base = b.ensemble.expected_margin()
+        ens = TreeEnsemble.from_arrays(payload["trees"], payload["tables"])
+        means, stds = payload["means"], payload["stds"]
+        base = ens.expected_margin()
         for pdf in batches:
-            x = b.scaled(pdf[b.features].to_numpy(dtype=np.float64))
-            margin = b.ensemble.margin(x)
+            x = (pdf[names].to_numpy(dtype=np.float64) - means) / stds
+            margin = ens.margin(x)
             out = pdf[keep].copy()
             out["probability"] = 1.0 / (1.0 + np.exp(-margin))
             out["margin"] = margin
             out["base_value"] = np.full(len(pdf), base)
-            out["attributions"] = list(b.ensemble.shap_values(x)) if attributions else None
+            out["attributions"] = list(ens.shap_values(x)) if attributions else None
             yield out
 
     return features.select(*keep, *bundle.features).mapInPandas(run, schema)

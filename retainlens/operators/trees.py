@@ -63,6 +63,21 @@ class TreeEnsemble:
         feature[leaf] = -1
         return cls(tree, feature, threshold, left, right, value, cover, roots, n_features, bias)
 
+    _ARRAYS = ("tree", "feature", "threshold", "left", "right", "value", "cover", "roots")
+
+    def to_arrays(self) -> dict:
+        """Plain arrays of the ensemble, for shipping to executors."""
+        out = {k: getattr(self, k) for k in self._ARRAYS}
+        out["n_features"] = self.n_features
+        out["bias"] = self.bias
+        return out
+
+    @classmethod
+    def from_arrays(cls, arrays: dict, leaf_tables: tuple | None = None) -> "TreeEnsemble":
+        ens = cls(*[arrays[k] for k in cls._ARRAYS], arrays["n_features"], arrays["bias"])
+        ens._leaf_tables = leaf_tables
+        return ens
+
     def node_rows(self) -> list[tuple]:
         """Rows for the node table, with tree-local ids."""
         local = np.zeros(len(self.tree), dtype=np.int64)
