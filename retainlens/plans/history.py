@@ -58,3 +58,21 @@ SELECT CAST(date_trunc('week', scored_at AT TIME ZONE 'UTC') AS DATE) AS week_st
 FROM o WHERE from_tier IS NOT NULL AND from_tier <> risk_tier
 GROUP BY 1, 2, 3
 """
+
+
+def run_track_changes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Accounts after writing each account's latest history score, with tier tracking.
+
+    The previous tier becomes the old tier only when the tier changes
+    (NULL-safe); otherwise it is kept.
+    """
+    from pyspark.sql import functions as F
+
+    from retainlens.operators import updates
+    from retainlens.plans.clock import report_clock
+
+    accounts = read_table(spark, tables_dir, "accounts")
+    latest = read_table(spark, tables_dir, "score_history").select(
+        "account_id", "churn_probability", "risk_tier", "churn_drivers", F.col("scored_at").alias("last_scored_at")
+    )
+    return updates.score_columns(updates.apply_scores(accounts, latest, report_clock(accounts, as_of)))

@@ -226,3 +226,14 @@ def run_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.select(F.posexplode("importances").alias("rank0", "i")).select(
         (F.col("rank0") + 1).cast("int").alias("rank"), "i.feature", "i.importance"
     )
+
+
+def run_train_classifier(spark: SparkSession, tables_dir: str, settings: dict | None = None) -> DataFrame:
+    """The classifier of these tables (fitted on first use): split sizes and held-out scores."""
+    ensure_bundle(spark, tables_dir, settings)
+    rep = read_report(spark, bundle_path_for(spark, tables_dir, settings))
+    return rep.select(
+        "train_rows", "test_rows", "scale_pos_weight", "test_auc", "test_accuracy", "test_precision",
+        "test_recall", "test_f1", "cv_auc_mean", "cv_auc_std", "model_version",
+        F.to_timestamp("trained_at").alias("trained_at"),
+    )
