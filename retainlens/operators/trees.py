@@ -155,7 +155,12 @@ class TreeEnsemble:
         return self._leaf_tables
 
     def shap_values(self, x: np.ndarray, chunk: int = 256) -> np.ndarray:
-        """Path-dependent Shapley values, shape (rows, n_features), in log-odds."""
+        """Path-dependent Shapley values, shape (rows, n_features), in log-odds.
+
+        Per chunk of rows: every split is decided once, each leaf's pattern is
+        the OR of the bits of its failed path steps, and the looked-up values
+        are summed into feature columns with one matrix product.
+        """
         steps_node, steps_left, steps_slot, steps_valid, table, slot_feature = self.leaf_tables()
         n_leaves, depth = steps_node.shape
         n_slots = table.shape[2]
@@ -167,19 +172,23 @@ class TreeEnsemble:
         scatter = np.zeros((n_leaves * n_slots, self.n_features), dtype=np.float64)
         ok = flat_feature >= 0
         scatter[np.where(ok)[0], flat_feature[ok]] = 1.0
-        node_feature = np.where(self.feature >= 0, self.feature, 0)
+        inner = np.where(self.feature >= 0)[0]
+        position = np.zeros(len(self.feature), dtype=np.int64)
+        position[inner] = np.arange(len(inner))
+        step_pos = position[steps_node]
+        step_bit = np.where(steps_valid, np.left_shift(1, np.maximum(steps_slot, 0)), 0).astype(np.uint8)
+        used = np.zeros(n_leaves, dtype=np.uint8)
+        for s in range(n_slots):
+            used |= np.where(slot_feature[:, s] >= 0, 1 << s, 0).astype(np.uint8)
+        flat_table = table.reshape(-1, n_slots)
+        leaf_base = (np.arange(n_leaves) * table.shape[1])[None, :]
         for start in range(0, x.shape[0], chunk):
             xb = x[start : start + chunk]
-            # goes_left for every (row, node) touched by a path step
-            xv = xb[:, node_feature[steps_node]]  # rows x leaves x depth
-            went = xv <= self.threshold[steps_node]
-            follows = (went == steps_left) | ~steps_valid
-            pattern = np.zeros((xb.shape[0], n_leaves), dtype=np.int64)
-            for s in range(n_slots):
-                in_slot = (steps_slot == s) & steps_valid
-                ok_slot = np.all(follows | ~in_slot, axis=2) & (slot_feature[None, :, s] >= 0)
-                pattern |= ok_slot.astype(np.int64) << s
-            contrib = table[np.arange(n_leaves)[None, :], pattern]  # rows x leaves x slots
+            goes_left = xb[:, self.feature[inner]] <= self.threshold[inner]  # rows x splits
+            failed = goes_left[:, step_pos] != steps_left  # rows x leaves x depth
+            fail_bits = np.bitwise_or.reduce(failed * step_bit, axis=2)
+            pattern = used & ~fail_bits
+            contrib = np.take(flat_table, leaf_base + pattern, axis=0)  # rows x leaves x slots
             out[start : start + chunk] = contrib.reshape(xb.shape[0], -1) @ scatter
         return out
 
