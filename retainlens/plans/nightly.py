@@ -157,3 +157,23 @@ def run_scoring_run_ledger(spark: SparkSession, tables_dir: str, as_of=None) ->
     clock = report_clock(read_table(spark, tables_dir, "accounts"), as_of)
     _, paths = nightly_scoring(spark, tables_dir, bundle, clock)
     return spark.read.parquet(paths["scoring_runs"])
+
+
+NORMALIZE_SCORES_SQL = """
+WITH clock AS (SELECT date_trunc('day', max(last_scored_at) AT TIME ZONE 'UTC') + INTERVAL 1 DAY AS as_of FROM accounts),
+f AS (SELECT regexp_replace(account_id, '^\\s+|\\s+$', '', 'g') AS aid,
+             regexp_replace(churn_probability, '^\\s+|\\s+$', '', 'g') AS p,
+             regexp_replace(last_scored_at, '^\\s+|\\s+$', '', 'g') AS t,
+             name, risk_tier, churn_drivers FROM score_file)
+SELECT CAST(aid AS BIGINT) AS account_id, nullif(name, '') AS name,
+  CASE WHEN isfinite(TRY_CAST(p AS DOUBLE)) AND TRY_CAST(p AS DECIMAL(38, 12)) IS NOT NULL
+       THEN CAST(round(TRY_CAST(p AS DECIMAL(38, 12)), 4) AS DECIMAL(6, 4))
+       ELSE CAST(0 AS DECIMAL(6, 4)) END AS churn_probability,
+  CASE WHEN risk_tier IS NULL OR trim(risk_tier) = '' THEN 'Low' ELSE risk_tier END AS risk_tier,
+  CASE WHEN json_valid(trim(churn_drivers)) AND json_type(trim(churn_drivers)) = 'ARRAY'
+       THEN from_json(trim(churn_drivers), '[{"driver": "VARCHAR", "impact": "DOUBLE"}]') END AS churn_drivers,
+  CASE WHEN t IS NULL OR t = '' THEN clock.as_of AT TIME ZONE 'UTC' ELSE TRY_CAST(t AS TIMESTAMPTZ) END
+    AS last_scored_at
+FROM f, clock
+WHERE regexp_full_match(aid, '[0-9]+') AND TRY_CAST(aid AS BIGINT) IS NOT NULL
+"""
