@@ -197,3 +197,14 @@ def run_second_touch_followups(spark: SparkSession, tables_dir: str, as_of=None)
         "first_message_id", F.col("id").alias("followup_message_id"), "intervention_id", "account_id",
         "recipient_email", "subject",
     ).join(t.select("first_message_id", F.col("id").alias("task_id"), "due_date"), "first_message_id", "left")
+
+
+MARK_INTERVENED_SQL = """
+WITH clock AS (SELECT date_trunc('day', max(last_scored_at) AT TIME ZONE 'UTC') + INTERVAL 1 DAY AS as_of FROM accounts),
+alerted AS (SELECT id FROM accounts WHERE risk_tier IN ('High', 'Critical') AND intervention_status = 'None'
+            AND risk_tier IS DISTINCT FROM previous_risk_tier)
+SELECT a.id,
+  CASE WHEN a.id IN (SELECT id FROM alerted) THEN 'Active' ELSE a.intervention_status END AS intervention_status,
+  CASE WHEN a.id IN (SELECT id FROM alerted) THEN clock.as_of AT TIME ZONE 'UTC' ELSE a.updated_at END AS updated_at
+FROM accounts a, clock
+"""
