@@ -16,7 +16,6 @@ from retainlens.schema import DRIVERS, RISK_TIERS, TIER_BOUNDS
 SEED = 42
 _TWO_32 = 4294967296.0
 _MICROS_PER_HOUR = 3_600_000_000.0
-_SECONDS_PER_DAY = 86_400
 
 
 # ---------------------------------------------------------------- clock helpers
@@ -178,11 +177,6 @@ def first_name(name: Column) -> Column:
     return F.when(head == F.lit(""), name).otherwise(head)
 
 
-def plain_number(value: Column, scale: int) -> Column:
-    """A number as plain decimal text with ``scale`` places, never in exponent form."""
-    return F.format_number(round_half_up(value, scale), scale).cast("string")
-
-
 def plain_decimal(value: Column, scale: int) -> Column:
     """A number as plain decimal text with ``scale`` places and no grouping commas."""
     return round_half_up(value, scale).cast(f"decimal(38,{scale})").cast("string")

@@ -189,7 +189,7 @@ def log_outreach(new_interventions: DataFrame, outbox: DataFrame, as_of) -> Data
     )
 
 
-def _detail(routed_cols: dict) -> Column:
+def _detail() -> Column:
     return F.format_string(
         "Churn probability %s. Main driver: %s.",
         F.coalesce(F.col("churn_probability").cast("string"), F.lit("not scored")),
@@ -214,7 +214,7 @@ def create_tasks(new_interventions: DataFrame, routed: DataFrame, as_of) -> Data
         F.format_string("Retention follow-up: %s (%s risk, %s)", F.col("name"), F.col("risk_tier"), F.col("strategy")).alias(
             "title"
         ),
-        _detail({}).alias("description"),
+        _detail().alias("description"),
         F.col("task_priority").alias("priority"),
         F.lit("Open").alias("status"),
         (now + F.expr("INTERVAL 3 DAYS")).alias("due_date"),
@@ -241,7 +241,7 @@ def open_cases(new_interventions: DataFrame, routed: DataFrame, as_of) -> DataFr
         F.format_string("Escalation: %s (annual revenue %s)", F.col("name"), F.col("annual_revenue").cast("string")).alias(
             "title"
         ),
-        _detail({}).alias("description"),
+        _detail().alias("description"),
         F.lit("Critical").alias("priority"),
         F.lit("Open").alias("status"),
         F.lit(None).cast("string").alias("resolution"),

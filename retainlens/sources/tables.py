@@ -7,7 +7,6 @@ over the input being read.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,15 +73,6 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or bare path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, on whatever file system it lives."""
     jvm = spark.sparkContext._jvm
