@@ -3,9 +3,10 @@
 One account can hold a large share of all scores (a test account rescored
 constantly). A window partitioned by account alone would send that account's
 whole history to one task, so consecutive-score operators split each account's
-history into UTC days: the previous score is found inside the day, and the
-first score of a day takes the last score of the account's previous scored day
-from a per-(account, day) summary that is small even for a hot account.
+history into hours: the previous score is found inside the hour, and the first
+score of an hour takes the last score of the account's previous scored hour
+from a per-(account, hour) summary, which has at most 24 rows per account and
+day even for a hot account.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainlens.functions import utc_week_start
-from retainlens.functions.columns import utc_day_number as _day
 from retainlens.operators.aggregates import distinct_scores
 
 _ORDER = ["scored_at", "id"]
@@ -26,52 +26,55 @@ def previous_in_sequence(
     """Add ``prev_<v>`` for each value column: its value on the key's previous row.
 
     Rows are ordered by ``order`` within ``key``; the first row of a key gets
-    NULLs. Work is split by (key, UTC day of ``time_col``), so no task holds a
+    NULLs. Work is split by (key, hour of ``time_col``), so no task holds a
     hot key's whole sequence.
     """
-    b = df.withColumn("_day", _day(F.col(time_col)))
-    in_day = Window.partitionBy(key, "_day").orderBy(*order)
+    b = df.withColumn("_hour", F.floor(F.unix_micros(F.col(time_col)) / F.lit(3_600_000_000)))
+    in_hour = Window.partitionBy(key, "_hour").orderBy(*order)
     lagged = b.select(
         "*",
-        F.row_number().over(in_day).alias("_rn"),
-        *[F.lag(v).over(in_day).alias(f"_lag_{v}") for v in values],
+        F.row_number().over(in_hour).alias("_rn"),
+        *[F.lag(v).over(in_hour).alias(f"_lag_{v}") for v in values],
     )
-    last_of_day = b.groupBy(key, "_day").agg(
+    last_of_hour = b.groupBy(key, "_hour").agg(
         F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
     )
-    carry = last_of_day.select(
-        key, "_day", F.lag("_last").over(Window.partitionBy(key).orderBy("_day")).alias("_carry")
+    carry = last_of_hour.select(
+        key, "_hour", F.lag("_last").over(Window.partitionBy(key).orderBy("_hour")).alias("_carry")
     )
-    joined = lagged.join(carry, [key, "_day"], "left")
+    joined = lagged.join(carry, [key, "_hour"], "left")
     prev = {
         f"prev_{v}": F.when(F.col("_rn") == 1, F.col("_carry")[v]).otherwise(F.col(f"_lag_{v}"))
         for v in values
     }
-    drop = ["_day", "_rn", "_carry", *[f"_lag_{v}" for v in values]]
+    drop = ["_hour", "_rn", "_carry", *[f"_lag_{v}" for v in values]]
     return joined.withColumns(prev).drop(*drop)
 
 
 def latest_scores(history: DataFrame) -> DataFrame:
     """Each account's last score and the last different tier before it.
 
-    Built from grouped aggregates, which combine map-side, instead of a window
-    over each account's whole history. Repeated deliveries are identical rows,
-    so they change neither maximum and need no de-duplication pass; only the
-    score count is taken over distinct ids.
+    Built only from grouped aggregates, which combine map-side, so a hot
+    account never lands on one task: the last score per account, and the
+    latest score per (account, tier), which has at most a handful of rows per
+    account. The previous tier is the latest of those whose tier differs from
+    the last one. Repeated deliveries are identical rows and change no
+    maximum; only the score count is taken over distinct ids.
     """
-    s = history
     order = F.struct(*_ORDER)
-    last = s.groupBy("account_id").agg(
+    last = history.groupBy("account_id").agg(
         F.max_by(F.struct("id", "churn_probability", "risk_tier", "churn_drivers", "scored_at"), order).alias("l"),
     )
-    counts = s.select("account_id", "id").distinct().groupBy("account_id").agg(F.count(F.lit(1)).alias("scores"))
+    counts = history.select("account_id", "id").distinct().groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("scores")
+    )
+    per_tier = history.groupBy("account_id", "risk_tier").agg(F.max(order).alias("_latest"))
     tiers = last.select("account_id", F.col("l.risk_tier").alias("_last_tier"))
     prev = (
-        s.select("account_id", "risk_tier", *_ORDER)
-        .join(tiers, "account_id")
+        per_tier.join(tiers, "account_id")
         .filter(~F.col("risk_tier").eqNullSafe(F.col("_last_tier")))
         .groupBy("account_id")
-        .agg(F.max_by("risk_tier", F.struct(*_ORDER)).alias("previous_risk_tier"))
+        .agg(F.max_by("risk_tier", "_latest").alias("previous_risk_tier"))
     )
     return last.join(counts, "account_id").join(prev, "account_id", "left").select(
         "account_id",
