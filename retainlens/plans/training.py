@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import statistics
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -37,8 +38,17 @@ def _weights(train: DataFrame) -> tuple[float, int, int]:
     return (neg / pos if pos else 1.0), pos, neg
 
 
-def _fit(spark, train_scaled: DataFrame, spw: float, settings: dict | None) -> model.TreeEnsemble:
+# Training rows per partition. Boosting runs a few jobs per tree level, so
+# partitions far smaller than this only add task overhead; concurrent fold
+# fits then also share the cores better.
+ROWS_PER_PARTITION = 200_000
+
+
+def _fit(spark, train_scaled: DataFrame, spw: float, settings: dict | None, rows: int | None = None):
+    """Fit on scaled rows with positives weighted; returns (MLlib model, node-table ensemble)."""
     weighted = train_scaled.withColumn("_w", F.when(F.col("churned") == 1, F.lit(spw)).otherwise(F.lit(1.0)))
+    if rows is not None:
+        weighted = weighted.coalesce(max(1, math.ceil(rows / ROWS_PER_PARTITION)))
     fitted = model.fit_gbt(weighted, "_w", settings)
     return fitted, model.ensemble_from_mllib(fitted, spark, f"{work_dir(spark)}/models")
 
@@ -65,8 +75,8 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
     def fold_auc(k: int):
         fit_rows = folded.filter(F.col("fold") != k).drop("fold")
         held = folded.filter(F.col("fold") == k).drop("fold")
-        fspw, _, _ = _weights(fit_rows)
-        _, fens = _fit(spark, fit_rows, fspw, settings)
+        fspw, fpos, fneg = _weights(fit_rows)
+        _, fens = _fit(spark, fit_rows, fspw, settings, fpos + fneg)
         fb = model.Bundle(list(FEATURES), *model.identity_scaler(), fens, version, trained_at)
         p = _probabilities(held, fb)
         r = evaluation.roc_auc(p, "churned", "probability").first()
@@ -74,7 +84,7 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
 
     # The final fit and the fold fits are independent Spark jobs: run them together.
     with ThreadPoolExecutor(max_workers=folds + 1) as pool:
-        final = pool.submit(_fit, spark, scaled, spw, settings)
+        final = pool.submit(_fit, spark, scaled, spw, settings, pos + neg)
         cv = sorted(pool.map(fold_auc, range(folds))) if folds else []
         fitted, ens = final.result()
     bundle = model.Bundle(list(FEATURES), means, stds, ens, version, trained_at)
