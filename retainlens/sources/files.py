@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 from retainlens.functions import parse_drivers, plain_decimal
 from retainlens.schema import DRIVERS, SUBSCRIBER_SCHEMA
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "", "emptyValue": ""}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "nullValue": "",
+    "emptyValue": "",
+    # Keep surrounding spaces of names and other texts exactly as stored.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str) -> int:

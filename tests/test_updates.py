@@ -216,12 +216,13 @@ def test_remove_accounts_laws(spark, sf_dir):
 def test_csv_round_trip(spark, tmp_path):
     rows = [("1", 'A "quoted", name', "x@example.com", None, "0.1000", "High", '[{"driver": "a", "impact": 1.0}]',
              "2026-06-28T02:00:00.000000Z", "None"),
-            ("2", "line\nbreak", "y@example.com", "Co", "0.2000", "Low", None, "", "Active")]
+            ("2", "line\nbreak", "y@example.com", "Co", "0.2000", "Low", None, "", "Active"),
+            ("3", "  padded name ", "z@example.com", "O'Neil & Co", "0.3000", "High", None, "", "None")]
     cols = ["id", "name", "email", "company_name", "churn_probability", "risk_tier", "churn_drivers", "last_scored_at",
             "intervention_status"]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
     path = str(tmp_path / "csv")
-    assert files.write_csv(df, path) == 2
+    assert files.write_csv(df, path) == 3
     back = {r.id: tuple(r) for r in files.read_csv_text(spark, path, cols).collect()}
     want = {r[0]: tuple(None if v == "" else v for v in r) for r in rows}
     assert back == want
