@@ -177,3 +177,28 @@ SELECT CAST(aid AS BIGINT) AS account_id, nullif(name, '') AS name,
 FROM f, clock
 WHERE regexp_full_match(aid, '[0-9]+') AND TRY_CAST(aid AS BIGINT) IS NOT NULL
 """
+
+
+APPLY_SCORE_FILE_SQL = (
+    "WITH n AS ("
+    + NORMALIZE_SCORES_SQL
+    + """),
+clock AS (SELECT date_trunc('day', max(last_scored_at) AT TIME ZONE 'UTC') + INTERVAL 1 DAY AS as_of FROM accounts),
+win AS (
+  SELECT account_id,
+         arg_max({'p': churn_probability, 't': risk_tier, 'd': churn_drivers, 's': last_scored_at},
+                 {'s': last_scored_at, 'p': churn_probability}) AS u
+  FROM n WHERE account_id IN (SELECT id FROM accounts) GROUP BY account_id)
+SELECT a.id,
+  CASE WHEN w.account_id IS NOT NULL THEN w.u.p ELSE a.churn_probability END AS churn_probability,
+  CASE WHEN w.account_id IS NOT NULL THEN w.u.t ELSE a.risk_tier END AS risk_tier,
+  CASE WHEN w.account_id IS NOT NULL AND a.risk_tier IS DISTINCT FROM w.u.t THEN a.risk_tier
+       ELSE a.previous_risk_tier END AS previous_risk_tier,
+  CASE WHEN w.account_id IS NOT NULL THEN w.u.d
+       WHEN json_valid(trim(a.churn_drivers)) AND json_type(trim(a.churn_drivers)) = 'ARRAY'
+       THEN from_json(trim(a.churn_drivers), '[{"driver": "VARCHAR", "impact": "DOUBLE"}]') END AS churn_drivers,
+  CASE WHEN w.account_id IS NOT NULL THEN w.u.s ELSE a.last_scored_at END AS last_scored_at,
+  CASE WHEN w.account_id IS NOT NULL THEN clock.as_of AT TIME ZONE 'UTC' ELSE a.updated_at END AS updated_at
+FROM accounts a LEFT JOIN win w ON a.id = w.account_id, clock
+"""
+)

@@ -145,3 +145,25 @@ def run_upsert_weekly_report(spark: SparkSession, tables_dir: str, as_of=None) -
     out = new_output_dir(spark, "weekly-upsert")
     run_weekly_report(spark, tables_dir, as_of, output_dir=out)
     return spark.read.parquet(f"{out}/weekly_reports")
+
+
+def _weekly_report_sql() -> str:
+    from retainlens.plans.alerts import REPORT_CLOCK_SQL
+    from retainlens.plans.reports import RISK_DISTRIBUTION_SQL, WEEKLY_STATS_SQL
+
+    counts = ", ".join(f"coalesce(ws.{c}, 0) AS {c}" for c in aggregates.WEEKLY_COUNTS)
+    return f"""
+WITH clock AS ({REPORT_CLOCK_SQL}),
+wk AS (SELECT CAST(date_trunc('week', as_of - INTERVAL 7 DAY) AS DATE) AS week_start FROM clock),
+ws AS ({WEEKLY_STATS_SQL}),
+rd AS ({RISK_DISTRIBUTION_SQL})
+SELECT wk.week_start, CAST(wk.week_start + INTERVAL 6 DAY AS DATE) AS week_end, {counts},
+  CASE WHEN coalesce(ws.messages_sent, 0) = 0 THEN 0.0
+       ELSE CAST(round(CAST(100.0 * ws.messages_replied AS DECIMAL(38, 12)) / ws.messages_sent, 1) AS DOUBLE)
+  END AS reply_rate,
+  rd.critical, rd.high, rd.medium, rd.low, rd.total, rd.avg_churn_probability
+FROM wk LEFT JOIN ws ON ws.week_start = wk.week_start, rd
+"""
+
+
+WEEKLY_REPORT_SQL = _weekly_report_sql()
