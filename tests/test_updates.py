@@ -360,3 +360,25 @@ def test_history_ingest_restart_lands_each_id_once(spark, sf_dir, tmp_path):
     assert landed.select("id").distinct().count() == landed.count()
     bad = landed.filter(F.col("score_date") != F.to_date(F.col("scored_at"))).count()
     assert bad == 0
+
+
+def test_digest_numbers_are_plain(spark):
+    report = spark.createDataFrame(
+        [(dt.date(2026, 6, 22), 110000, 3, 1, 0, 2, 1, 50.0, 1, 0, 0, 0, 1, "0.7000")],
+        "week_start date, accounts_intercepted bigint, conversations_started bigint, churn_prevented bigint, "
+        "csm_escalations bigint, messages_sent bigint, messages_replied bigint, reply_rate double, critical bigint, "
+        "high bigint, medium bigint, low bigint, total bigint, avg_churn_probability string",
+    ).withColumn("avg_churn_probability", F.col("avg_churn_probability").cast("decimal(6,4)"))
+    body = messages.digest_outbox(report, "lead@example.com").first().body_html
+    assert "110000" in body and "E" not in body.replace("Escalations", "").replace("Email", "")
+    assert "100.0" in body and "0.7000" in body and "50.0" in body
+
+
+def test_failure_notice_uses_utc_time(spark):
+    runs = spark.createDataFrame(
+        [(5, "Failed", dt.datetime(2026, 6, 28, 2, 0, tzinfo=UTC), None), (6, "Completed", AS_OF, None)],
+        "id long, status string, started_at timestamp, error_message string",
+    )
+    rows = messages.failure_outbox(runs, "data@example.com").collect()
+    assert [r.run_id for r in rows] == [5] and rows[0].reason is None
+    assert "2026-06-28 02:00" in rows[0].subject
