@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,22 +25,41 @@ STATE_SCHEMA = "tier string, last_scored_us bigint"
 
 
 def apply_scores_in_order(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply one account's scores to its state and emit tier moves into alert tiers."""
-    tier, last_us = (state.get if state.exists else (None, None))
+    """Apply one account's scores to its state and emit tier moves into alert tiers.
+
+    Vectorised over the account's rows: in landing order, a score applies when
+    its time exceeds every earlier time (the state's included), and the tier
+    before an applied score is that of the previous applied one.
+    """
+    tier, last_us = state.get if state.exists else (None, None)
     frames = [b for b in batches if len(b)]
     if not frames:
         return
-    pdf = pd.concat(frames).sort_values(["landed_us", "id"], kind="mergesort")
-    out = []
-    for row in pdf.itertuples(index=False):
-        if last_us is not None and row.scored_us <= last_us:
-            continue
-        if row.risk_tier in ALERT_TIERS and row.risk_tier != tier:
-            out.append((row.id, row.account_id, row.scored_at, row.risk_tier, tier))
-        tier, last_us = row.risk_tier, int(row.scored_us)
-    state.update((tier, last_us))
-    if out:
-        yield pd.DataFrame(out, columns=["id", "account_id", "scored_at", "risk_tier", "previous_risk_tier"])
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = np.lexsort((pdf["id"].to_numpy(), pdf["landed_us"].to_numpy()))
+    scored = pdf["scored_us"].to_numpy(dtype=np.int64)[order]
+    floor = np.iinfo(np.int64).min if last_us is None else int(last_us)
+    prior = np.maximum.accumulate(np.concatenate(([floor], scored[:-1])))
+    applied = order[scored > prior]
+    if len(applied) == 0:
+        return
+    tiers = pdf["risk_tier"].to_numpy(dtype=object)[applied]
+    before = np.empty(len(applied), dtype=object)
+    before[0] = tier
+    before[1:] = tiers[:-1]
+    alert = np.isin(tiers, ALERT_TIERS) & (tiers != before)
+    state.update((tiers[-1], int(pdf["scored_us"].to_numpy(dtype=np.int64)[applied[-1]])))
+    if alert.any():
+        rows = pdf.iloc[applied[alert]]
+        yield pd.DataFrame(
+            {
+                "id": rows["id"].to_numpy(),
+                "account_id": rows["account_id"].to_numpy(),
+                "scored_at": rows["scored_at"].to_numpy(),
+                "risk_tier": tiers[alert],
+                "previous_risk_tier": before[alert],
+            }
+        )
 
 
 def tier_moves(scores: DataFrame) -> DataFrame:
