@@ -97,3 +97,18 @@ def test_missing_required_column_is_named(spark, sf_dir):
     no_tier = read_table(spark, sf_dir, "accounts").drop("platform_tier")
     r = features.scoring_features(no_tier).agg({"tier_Free": "max", "tier_Premium": "max"}).first()
     assert tuple(r) == (0.0, 0.0)
+
+
+def test_approx_auc_on_subscribers_within_bound(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from retainlens.sources.tables import read_table
+
+    raw = read_table(spark, sf_dir, "subscriber_file")
+    pairs = raw.select(
+        F.coalesce((F.col("Churn") == "Yes").cast("int"), F.lit(0)).alias("label"), F.col("MonthlyCharges").alias("score")
+    )
+    exact = evaluation.roc_auc(pairs).first()
+    approx = evaluation.approx_roc_auc(pairs).first()
+    assert (approx.positives, approx.negatives) == (exact.positives, exact.negatives)
+    assert abs(approx.auc - exact.auc) <= 0.001

@@ -382,3 +382,20 @@ def test_failure_notice_uses_utc_time(spark):
     rows = messages.failure_outbox(runs, "data@example.com").collect()
     assert [r.run_id for r in rows] == [5] and rows[0].reason is None
     assert "2026-06-28 02:00" in rows[0].subject
+
+
+def test_payload_envelopes(spark):
+    # made-up API payloads in every accepted shape
+    payloads = spark.createDataFrame(
+        [
+            ('[{"id": 1, "name": "A"}, {"id": 2, "name": "B"}]',),
+            ('{"accounts": [{"id": 3, "name": "C"}]}',),
+            ('{"accounts": [], "data": [{"id": 4, "name": "D"}]}',),
+            ('{"results": [{"id": 5, "name": "E"}], "page": 1}',),
+            ('{"accounts": []}',),
+            ("not json",),
+        ],
+        "value string",
+    )
+    got = sorted(r.id for r in files.json_payload_records(payloads, "struct<id: bigint, name: string>").collect())
+    assert got == [1, 2, 3, 4, 5]
