@@ -8,6 +8,7 @@ bucketed rank of ``ranking``, and chosen against exact per-class quotas.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,14 @@ FOLDS = 5
 
 
 def class_quotas(counts: dict[int, int], test_share: float = TEST_SHARE) -> dict[int, int]:
-    """Test rows per class: ceil(share * n) shared out by largest remainder."""
+    """Test rows per class: ceil(share * n) shared out by largest remainder.
+
+    Computed in exact fractions, so 0.2 * 1005 is 201, not 201.00000000000003.
+    """
     n = sum(counts.values())
-    total = math.ceil(test_share * n - 1e-9)
-    exact = {c: total * k / n for c, k in counts.items()} if n else {}
+    share = Fraction(str(test_share))
+    total = math.ceil(share * n)
+    exact = {c: Fraction(total * k, n) for c, k in counts.items()} if n else {}
     quotas = {c: math.floor(v) for c, v in exact.items()}
     left = total - sum(quotas.values())
     for c in sorted(exact, key=lambda c: (-(exact[c] - quotas[c]), c))[:left]:

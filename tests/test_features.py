@@ -112,3 +112,8 @@ def test_approx_auc_on_subscribers_within_bound(spark, sf_dir):
     approx = evaluation.approx_roc_auc(pairs).first()
     assert (approx.positives, approx.negatives) == (exact.positives, exact.negatives)
     assert abs(approx.auc - exact.auc) <= 0.001
+
+
+def test_quota_total_is_exact():
+    assert sum(splits.class_quotas({0: 1000, 1: 5}).values()) == 201
+    assert sum(splits.class_quotas({0: 3, 1: 2}).values()) == 1
