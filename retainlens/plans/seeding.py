@@ -31,19 +31,26 @@ RECOVERED_FLAGS = [
 
 
 def scored_subscribers(spark: SparkSession, tables_dir: str, bundle: model.Bundle, as_of) -> DataFrame:
-    """Every mapped subscriber row with its probability, tier and top drivers."""
+    """Every mapped subscriber row with its probability, tier and top drivers.
+
+    The mapped columns ride through the scoring batches under other names, so
+    each row is scored in place without a key or a join back.
+    """
     mapped = features.map_subscribers(features.subscriber_scan(read_table(spark, tables_dir, "subscriber_file")))
-    rows = mapped.withColumn("id", F.monotonically_increasing_id()).cache()
-    feats = features.training_features(rows, extra=["id"]).fillna(0.0, subset=list(FEATURES))
-    scored = model.model_outputs(feats.select("id", *bundle.features), bundle, attributions=True)
+    carried = [c for c in mapped.columns if c not in ("customer_id", "churned")]
+    src = mapped.select("*", *[F.col(c).alias(f"_src_{c}") for c in carried])
+    keep = ["customer_id", "churned", *[f"_src_{c}" for c in carried]]
+    feats = features.training_features(src, extra=keep[2:]).fillna(0.0, subset=list(FEATURES))
+    scored = model.model_outputs(feats.select(*keep, *bundle.features), bundle, attributions=True, keep=keep)
     drivers = model.top_driver_column(F.col("attributions"), bundle.features, 3)
-    s = scored.select(
-        "id",
+    return scored.select(
+        "customer_id",
+        "churned",
+        *[F.col(f"_src_{c}").alias(c) for c in carried],
         round_half_up(F.col("probability"), 4).cast("decimal(6,4)").alias("churn_probability"),
         tier_of(F.col("probability")).alias("risk_tier"),
         drivers.alias("drivers"),
     )
-    return rows.join(s, "id")
 
 
 def seed_projection(scored: DataFrame) -> DataFrame:

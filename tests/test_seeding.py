@@ -103,3 +103,20 @@ def test_second_touch_one_followup_and_task_per_message(spark, sf_dir):
         assert w.intervention_id in replied
     open_ids = {r.id for r in iv.filter(F.col("outcome").isNull()).collect()}
     assert {w.intervention_id for w in wins.collect()} == open_ids & replied
+
+
+def test_seed_rows_cover_every_subscriber(spark, small_dir):
+    from test_model import fixed_bundle
+
+    scored = seeding.scored_subscribers(spark, small_dir, fixed_bundle(), AS_OF)
+    seed = seeding.seed_projection(scored)
+    raw = read_table(spark, small_dir, "subscriber_file")
+    assert seed.count() == raw.count()
+    r = seed.filter(F.col("customer_id").isNotNull()).first()
+    assert r.name == f"{seeding.NAME_PREFIX} {r.customer_id}"
+    assert r.email == f"{r.customer_id.lower()}@{seeding.EMAIL_DOMAIN}"
+    assert r.intervention_status == "None" and r.risk_tier in ("Low", "Medium", "High", "Critical")
+    accounts = seeding.normalize_accounts(seed)
+    recovered = seeding.recover_attributes(accounts, raw)
+    assert recovered.count() == raw.count()
+    assert recovered.filter(F.col("platform_tier").isNull()).count() == 0
