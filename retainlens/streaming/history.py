@@ -3,7 +3,10 @@
 Repeated deliveries of an id are dropped however late they arrive, so the
 de-duplication keeps one key per id in the checkpointed state store (no
 watermark, because no row may be dropped for lateness). Rows are written to
-a Parquet table partitioned by the UTC date of ``scored_at``.
+a Parquet table partitioned by the UTC date of ``scored_at``; before the write
+each micro-batch is regrouped by date and a small hash of the id, so a batch
+writes at most ``FILES_PER_DATE`` files per date instead of one per task and
+date, and a busy date is still spread over that many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 
 from retainlens.functions import utc_date
 
+FILES_PER_DATE = 4
+
 
 def score_history_ingest(
     spark: SparkSession,
@@ -25,6 +30,7 @@ def score_history_ingest(
     reader, path = source
     scores = reader.parquet(path)
     landed = scores.dropDuplicates(["id"]).withColumn("score_date", utc_date(F.col("scored_at")))
+    landed = landed.repartition("score_date", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_DATE)))
     query = (
         landed.writeStream.format("parquet")
         .option("path", table)
