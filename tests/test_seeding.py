@@ -120,3 +120,20 @@ def test_seed_rows_cover_every_subscriber(spark, small_dir):
     recovered = seeding.recover_attributes(accounts, raw)
     assert recovered.count() == raw.count()
     assert recovered.filter(F.col("platform_tier").isNull()).count() == 0
+
+
+def test_load_accounts_append_and_replace(spark, small_dir, tmp_path):
+    batch = spark.createDataFrame(
+        [("Gil New", "gil@example.com", 500.0, 40.0, "Starter", 1, "Basic", 3, "Stable", 0.0, None)],
+        "name string, email string, annual_revenue double, monthly_charges double, plan_type string, "
+        "tenure_months int, platform_tier string, days_since_last_login int, events_per_month_trend string, "
+        "support_ticket_velocity double, csm_email string",
+    ).withColumn("has_dedicated_csm", F.lit(False)).withColumn("company_name", F.lit(None).cast("string"))
+    rows = seeding.onboard_accounts(batch, _managers(spark), AS_OF)
+    before = read_table(spark, small_dir, "accounts").count()
+    appended = seeding.load_accounts(spark, small_dir, rows, str(tmp_path / "a"))
+    assert appended.count() == before + 1
+    replaced = seeding.load_accounts(spark, small_dir, rows, str(tmp_path / "r"), replace=True)
+    assert replaced.count() == 1
+    for t in ("interventions", "tasks", "cases", "score_history", "csm_managers"):
+        assert spark.read.parquet(str(tmp_path / "r" / t)).count() == 0
