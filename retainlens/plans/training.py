@@ -125,6 +125,19 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
     return bundle, report, cv
 
 
+def training_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """A fingerprint of the training input: row count and a sum of row hashes.
+
+    A bundle is reused only for the same subscriber rows, wherever they live.
+    """
+    raw = read_table(spark, tables_dir, "subscriber_file")
+    row = raw.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*[F.col(c) for c in raw.columns]).cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{row['n']}:{row['h']}"
+
+
 def bundle_path_for(spark: SparkSession, tables_dir: str, settings: dict | None = None) -> str:
     """The registry folder of the bundle trained on these tables with these settings.
 
@@ -132,7 +145,8 @@ def bundle_path_for(spark: SparkSession, tables_dir: str, settings: dict | None
     last, so an attempt cut short by a lost executor or driver is never read
     and a retry never writes over it.
     """
-    key = hashlib.sha1(f"{tables_dir.rstrip('/')}|{sorted((settings or {}).items())}".encode()).hexdigest()[:16]
+    fingerprint = training_fingerprint(spark, tables_dir)
+    key = hashlib.sha1(f"{fingerprint}|{sorted((settings or {}).items())}".encode()).hexdigest()[:16]
     base = f"{work_dir(spark)}/bundles/{key}"
     try:
         marks = spark.read.text(f"{base}/*/_complete").select(F.col("_metadata.file_path").alias("p")).collect()

@@ -7,6 +7,8 @@ over the input being read.
 
 from __future__ import annotations
 
+import getpass
+import os
 import tempfile
 import uuid
 
@@ -45,18 +47,22 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder that jobs write snapshots, bundles and checkpoints to.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    one gets a fresh temporary folder, since a machine-local folder is not
-    visible to other executors.
+    one falls back to a fixed folder under the machine's temporary directory
+    (so bundles trained by one local session are found by the next); a
+    machine-local folder is never used on a cluster.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="retainlens-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().rstrip("/")
+    local = os.path.join(tempfile.gettempdir(), f"retainlens-work-{getpass.getuser()}")
+    os.makedirs(local, exist_ok=True)
+    sc.setCheckpointDir(os.path.join(local, "checkpoints"))
+    return local
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:
