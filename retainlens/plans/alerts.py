@@ -142,3 +142,11 @@ def run_attention_list(spark: SparkSession, tables_dir: str) -> DataFrame:
         "position", "id", "name", "risk_tier", "churn_probability", "annual_revenue", "strategy",
         "task_priority", "case_needed", "top_driver", "driver_label", "csm_name", "csm_email",
     )
+
+
+ATTENTION_LIST_SQL = f"""
+WITH r AS ({RANKED_ALERTS_SQL}), s AS ({ROUTE_STRATEGY_SQL}), d AS ({DRIVER_LABELS_SQL}), c AS ({CHURN_ALERTS_SQL})
+SELECT r.position, r.id, c.name, c.risk_tier, c.churn_probability, c.annual_revenue, s.strategy, s.task_priority,
+       s.case_needed, d.top_driver, d.driver_label, c.csm_name, c.csm_email
+FROM r JOIN s ON r.id = s.id JOIN d ON r.id = d.id JOIN c ON r.id = c.id
+"""
