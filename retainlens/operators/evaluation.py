@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainlens.functions import round_double
+from retainlens.sources.tables import work_dir
 
 
 def _partitions(df: DataFrame) -> int:
@@ -77,12 +78,15 @@ def approx_roc_auc(
     cuts = scored.approxQuantile("s", [i / bins for i in range(1, bins)], 1.0 / (4 * bins))
     splits = [float("-inf"), *sorted(set(c for c in cuts if c == c)), float("inf")]
     binned = Bucketizer(splits=splits, inputCol="s", outputCol="b", handleInvalid="keep").transform(scored)
+    work_dir(df.sparkSession)
+    # At most one row per bin: checkpointed once, then both the bound and the
+    # estimate read it without a second pass over the data.
     per_bin = binned.groupBy("b").agg(
         F.count_if(F.col("y") == 1).alias("pos"),
         F.count_if(F.col("y") != 1).alias("neg"),
         F.min("s").alias("lo"),
         F.max("s").alias("hi"),
-    ).cache()
+    ).checkpoint(eager=True)
     check = per_bin.agg(
         F.sum("pos").alias("p"),
         F.sum("neg").alias("n"),
@@ -90,7 +94,6 @@ def approx_roc_auc(
     ).first()
     p, n, mixed = (check["p"] or 0), (check["n"] or 0), (check["mixed"] or 0)
     if p > 0 and n > 0 and 0.5 * mixed / (p * n) > tolerance:
-        per_bin.unpersist()
         return roc_auc(df, label, score)
     return _auc_from_ordered(per_bin.select("b", "pos", "neg"), "b")
 

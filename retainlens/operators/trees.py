@@ -13,8 +13,9 @@ j is ``v * (o_j - z_j) * sum_S w(|S|, k) prod_{i in S} o_i prod_{i not in S} z_i
 over subsets S of the other path features. That value depends only on the
 row's pattern of ``o`` bits, so every leaf gets a small table of its values
 for all 2^k patterns, built once on the driver from the model (its size is
-bounded by trees x leaves x 2^depth, not by data). Rows then only look their
-patterns up, in NumPy, one Arrow batch at a time.
+bounded by trees x leaves x 2^depth x depth doubles, about 8 MB for 200 trees
+of depth 5, and never by data). Rows then only look their patterns up, in
+NumPy, one Arrow batch at a time, in chunks sized to bound memory.
 """
 
 from __future__ import annotations
@@ -154,7 +155,7 @@ class TreeEnsemble:
             self._leaf_tables = _build_leaf_tables(self)
         return self._leaf_tables
 
-    def shap_values(self, x: np.ndarray, chunk: int = 256) -> np.ndarray:
+    def shap_values(self, x: np.ndarray, chunk: int | None = None) -> np.ndarray:
         """Path-dependent Shapley values, shape (rows, n_features), in log-odds.
 
         Per chunk of rows: every split is decided once, each leaf's pattern is
@@ -180,6 +181,9 @@ class TreeEnsemble:
         used = np.zeros(n_leaves, dtype=np.uint8)
         for s in range(n_slots):
             used |= np.where(slot_feature[:, s] >= 0, 1 << s, 0).astype(np.uint8)
+        if chunk is None:
+            # Keep the per-chunk lookup (rows x leaves x slots doubles) near 64 MB.
+            chunk = int(max(8, min(1024, (64 << 20) // max(1, n_leaves * n_slots * 8))))
         flat_table = table.reshape(-1, n_slots)
         leaf_base = (np.arange(n_leaves) * table.shape[1])[None, :]
         for start in range(0, x.shape[0], chunk):
