@@ -99,8 +99,8 @@ def churn_alerts(accounts: DataFrame, managers: DataFrame) -> DataFrame:
     return joined.select(*ALERT_COLUMNS)
 
 
-def route_strategy(alerts: DataFrame) -> DataFrame:
-    """Strategy, task priority and case flag per alert.
+def route_columns() -> list[F.Column]:
+    """strategy, task_priority and case_needed of an alert row.
 
     Critical above 50,000.00 of revenue is escalated to its manager with an
     urgent task and a case; other Critical accounts get automatic outreach; the
@@ -109,14 +109,16 @@ def route_strategy(alerts: DataFrame) -> DataFrame:
     revenue = F.coalesce(F.col("annual_revenue"), F.lit(0))
     critical = F.col("risk_tier") == F.lit("Critical")
     escalate = critical & (revenue > F.lit(ESCALATION_REVENUE))
-    return alerts.select(
-        "id",
-        "risk_tier",
-        "annual_revenue",
+    return [
         F.when(escalate, "csm_escalation").when(critical, "auto_outreach").otherwise("product_tip").alias("strategy"),
         F.when(escalate, "Urgent").when(critical, "High").otherwise("Medium").alias("task_priority"),
         escalate.alias("case_needed"),
-    )
+    ]
+
+
+def route_strategy(alerts: DataFrame) -> DataFrame:
+    """Strategy, task priority and case flag per alert."""
+    return alerts.select("id", "risk_tier", "annual_revenue", *route_columns())
 
 
 def top_driver(drivers_text: F.Column) -> F.Column:
@@ -146,19 +148,10 @@ def driver_labels(accounts: DataFrame, labels: dict[str, str] | None = None) ->
 
 
 def routed_alerts(accounts: DataFrame, managers: DataFrame) -> DataFrame:
-    """Alerts with their route and driver in one narrow projection."""
+    """Alerts with their route, top driver, label and tip in one narrow projection."""
     alerts = churn_alerts(accounts, managers)
-    revenue = F.coalesce(F.col("annual_revenue"), F.lit(0))
-    critical = F.col("risk_tier") == F.lit("Critical")
-    escalate = critical & (revenue > F.lit(ESCALATION_REVENUE))
-    drv = top_driver(F.col("churn_drivers"))
-    return alerts.select(
-        "*",
-        F.when(escalate, "csm_escalation").when(critical, "auto_outreach").otherwise("product_tip").alias("strategy"),
-        F.when(escalate, "Urgent").when(critical, "High").otherwise("Medium").alias("task_priority"),
-        escalate.alias("case_needed"),
-        drv.alias("top_driver"),
-    ).withColumns(
+    routed = alerts.select("*", *route_columns(), top_driver(F.col("churn_drivers")).alias("top_driver"))
+    return routed.withColumns(
         {"driver_label": driver_label(F.col("top_driver")), "tip_key": tip_key(F.col("top_driver"))}
     )
 
