@@ -322,43 +322,51 @@ def remove_accounts(tables: dict[str, DataFrame], emails: list[str]) -> tuple[di
     Returns the new tables and (table_name, rows_removed) for tables that
     lose rows. Tasks and cases of other accounts that point to a removed
     intervention keep their row with ``intervention_id`` set NULL.
+
+    Every table is split in one pass by left joins to the removed account ids
+    and intervention ids (both unique, and small enough for Spark to
+    broadcast at run time), so no row is duplicated or de-duplicated.
     """
     acc = tables["accounts"]
     gone = acc.filter(F.col("email").isin(*emails)).select(F.col("id").alias("_aid")).distinct()
-    gone_iv = (
-        tables["interventions"]
-        .join(gone, tables["interventions"]["account_id"] == gone["_aid"], "left_semi")
-        .select(F.col("id").alias("_iid"))
-    )
-
-    def split(df: DataFrame, cond_semi) -> tuple[DataFrame, DataFrame]:
-        return cond_semi(df, "left_anti"), cond_semi(df, "left_semi")
+    ivs = tables["interventions"]
+    gone_iv = ivs.join(gone, ivs["account_id"] == gone["_aid"], "left_semi").select(F.col("id").alias("_iid"))
 
-    def by_account(df: DataFrame, how: str) -> DataFrame:
-        return df.join(gone, df["account_id"] == gone["_aid"], how)
-
-    new = {}
-    removed = {}
-    new["accounts"], removed["accounts"] = acc.join(gone, acc["id"] == gone["_aid"], "left_anti"), acc.join(
-        gone, acc["id"] == gone["_aid"], "left_semi"
-    )
-    for t in ("score_history", "interventions", "tasks", "cases"):
-        new[t], removed[t] = split(tables[t], by_account)
-    msg = tables["outreach_messages"]
-    msg_gone = by_account(msg, "left_semi").unionByName(
-        msg.join(gone_iv, msg["intervention_id"] == gone_iv["_iid"], "left_semi")
-    ).dropDuplicates(["id"])
-    removed["outreach_messages"] = msg_gone
-    new["outreach_messages"] = msg.join(msg_gone.select(F.col("id").alias("_mid")), msg["id"] == F.col("_mid"), "left_anti")
-    for t in ("tasks", "cases"):
-        df = new[t]
-        j = df.join(gone_iv, df["intervention_id"] == gone_iv["_iid"], "left")
-        new[t] = j.select(
-            *[F.when(F.col("_iid").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col(c)).alias(c)
-              if c == "intervention_id" else F.col(c) for c in df.columns]
-        )
+    def marked(df: DataFrame, account_col: str, intervention_col: str | None) -> DataFrame:
+        out = df.join(gone, df[account_col] == gone["_aid"], "left")
+        if intervention_col is not None:
+            out = out.join(gone_iv, out[intervention_col] == gone_iv["_iid"], "left")
+        else:
+            out = out.withColumn("_iid", F.lit(None).cast("bigint"))
+        return out
+
+    new: dict[str, DataFrame] = {}
+    removed: dict[str, DataFrame] = {}
+    plans = {
+        "accounts": ("id", None),
+        "score_history": ("account_id", None),
+        "interventions": ("account_id", None),
+        "outreach_messages": ("account_id", "intervention_id"),
+        "tasks": ("account_id", "intervention_id"),
+        "cases": ("account_id", "intervention_id"),
+    }
+    for t, (account_col, intervention_col) in plans.items():
+        df = tables[t]
+        m = marked(df, account_col, intervention_col)
+        by_account = F.col("_aid").isNotNull()
+        if t == "outreach_messages":
+            drop = by_account | F.col("_iid").isNotNull()
+        else:
+            drop = by_account
+        removed[t] = m.filter(drop)
+        keep = m.filter(~drop)
+        if t in ("tasks", "cases"):
+            cleared = F.when(F.col("_iid").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col("intervention_id"))
+            new[t] = keep.select(*[cleared.alias(c) if c == "intervention_id" else F.col(c) for c in df.columns])
+        else:
+            new[t] = keep.select(*df.columns)
     counts = None
-    for t in ("accounts", "score_history", "interventions", "outreach_messages", "tasks", "cases"):
+    for t in plans:
         c = removed[t].agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows_removed"))
         counts = c if counts is None else counts.unionByName(c)
     report = counts.filter(F.col("rows_removed") > 0)
