@@ -20,22 +20,29 @@ def _buckets(df: DataFrame) -> int:
 def global_rank(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based gap-free rank over the whole frame in the given order.
 
-    The frame is range-partitioned by the order (a distributed sort), each
-    sorted partition is counted, and ranks are offsets plus row numbers inside
-    a partition. Ties in ``order`` must be broken by a unique column.
+    One distributed sort: the frame is range-partitioned by the order and
+    sorted inside each partition, so a row's rank is the number of rows in
+    earlier partitions plus its place in its own partition. The place comes
+    from ``monotonically_increasing_id`` (partition index in the upper bits,
+    row number in the lower), the counts from a table with one row per
+    partition. Ties in ``order`` must be broken by a unique column.
     """
     part = "_rank_part"
-    sorted_df = df.repartitionByRange(_buckets(df), *order).withColumn(part, F.spark_partition_id())
+    sorted_df = (
+        df.repartitionByRange(_buckets(df), *order)
+        .sortWithinPartitions(*order)
+        .withColumns({part: F.spark_partition_id(), "_rank_mono": F.monotonically_increasing_id()})
+    )
     counts = sorted_df.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         part,
-        (F.sum("_n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna({"_off": 0})
-    inner = Window.partitionBy(part).orderBy(*order)
-    ranked = sorted_df.join(F.broadcast(offsets), part).withColumn(
-        name, F.col("_off") + F.row_number().over(inner)
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
     )
-    return ranked.drop(part, "_off")
+    within = F.col("_rank_mono") - F.shiftleft(F.col(part).cast("long"), 33)
+    ranked = sorted_df.join(F.broadcast(offsets), part).withColumn(name, F.col("_off") + within + F.lit(1))
+    return ranked.drop(part, "_off", "_rank_mono")
 
 
 def bucketed_rank(
