@@ -136,8 +136,25 @@ def bundle_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+_LOADED: dict[str, Bundle] = {}
+
+
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
-    """Reload a bundle written by ``save_bundle``."""
+    """Reload a bundle written by ``save_bundle``.
+
+    A complete bundle never changes, so a loaded one is kept (a few at most)
+    with its leaf tables, and later jobs in the same process skip rebuilding them.
+    """
+    if path in _LOADED:
+        return _LOADED[path]
+    bundle = _read_bundle(spark, path)
+    if len(_LOADED) >= 4:
+        _LOADED.pop(next(iter(_LOADED)))
+    _LOADED[path] = bundle
+    return bundle
+
+
+def _read_bundle(spark: SparkSession, path: str) -> Bundle:
     nodes = [tuple(r) for r in spark.read.parquet(f"{path}/trees").collect()]
     scaler = sorted(spark.read.parquet(f"{path}/scaler").collect(), key=lambda r: r["position"])
     meta = spark.read.schema("model_version string, trained_at timestamp, bias double").json(f"{path}/meta").first()
