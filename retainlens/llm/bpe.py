@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 #: How this family of vocabularies splits a text before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words, and pieces, that a worker remembers; beyond it the memory starts anew. It only saves time.
-REMEMBERED_WORDS = 300_000
+#: Half the encoded words, and half the pieces, that a worker remembers at most, to save time.
+REMEMBERED_WORDS = 150_000
 
 _NEVER = 1 << 62
 
@@ -138,36 +138,30 @@ class PrefixTable:
         return found[::-1]
 
 
-class _Pieces(dict):
+class _Pieces(Recent):
     """Encodings of pieces as 32-bit ids, each worked out once."""
 
     def __init__(self, vocabulary: Vocabulary):
+        super().__init__(REMEMBERED_WORDS)
         self.vocabulary = vocabulary
 
-    def __missing__(self, piece: str) -> bytes:
+    def work_out(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "surrogatepass")
         whole = self.vocabulary.ranks.get(data)
         ids = [whole] if whole is not None else PrefixTable(self.vocabulary, data).ids()
-        return _remember(self, piece, np.array(ids, dtype="<u4").tobytes())
+        return np.array(ids, dtype="<u4").tobytes()
 
 
-class _Words(dict):
+class _Words(Recent):
     """Encodings of space-free parts of a text, put together from their pieces."""
 
     def __init__(self, pieces: _Pieces, before: str):
+        super().__init__(REMEMBERED_WORDS)
         self.pieces, self.before = pieces, before
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def __missing__(self, word: str) -> bytes:
-        return _remember(self, word, b"".join(map(self.pieces.__getitem__, self.split(self.before + word))))
-
-
-def _remember(known: dict, key: str, value: bytes) -> bytes:
-    if len(key) <= 64:
-        if len(known) >= REMEMBERED_WORDS:
-            known.clear()
-        known[key] = value
-    return value
+    def work_out(self, word: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(self.before + word)))
 
 
 class TextEncoder:
@@ -176,7 +170,8 @@ class TextEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         pieces = _Pieces(vocabulary)
-        self.first, self.later = _Words(pieces, ""), _Words(pieces, " ")
+        self.memories = pieces, _Words(pieces, ""), _Words(pieces, " ")
+        _, self.first, self.later = self.memories
         self.spaces_meet = regex.compile(r"\s\s").search
         self.newline = self.first["\n"]
 
@@ -186,8 +181,10 @@ class TextEncoder:
         Where no two white-space characters meet, every piece ends before the next
         space or line break, so the words between them can be looked up one by one.
         """
+        for memory in self.memories:
+            memory.forget()
         if self.spaces_meet(text):
-            return np.frombuffer(self.first[text], dtype="<u4")
+            return np.frombuffer(self.first.work_out(text), dtype="<u4")
         found: list[bytes] = []
         for line in text.split("\n"):
             words = line.split(" ")

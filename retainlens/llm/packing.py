@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from retainlens.llm.memory import Recent
 from retainlens.llm.tables import runs, saved, text_rows
 
 LENGTH = 2048
@@ -32,8 +33,10 @@ END_ID = 1
 OPEN_WINDOWS = 16
 #: Leftover windows merged by one task; each holds less than LENGTH ids.
 MERGED_TOGETHER = 256
-#: Encoded words that a worker remembers; beyond it the memory starts anew. It only saves time.
-REMEMBERED_WORDS = 400_000
+#: Half the encoded words that a worker remembers at most, to save time.
+REMEMBERED_WORDS = 300_000
+#: Words that go through the tokenizer in one call.
+ENCODED_TOGETHER = 1000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 _OPEN = PIECES + ", ids binary"
@@ -49,16 +52,20 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        self.known = Recent(REMEMBERED_WORDS)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         split = [text.lower().split() for text in texts]
         known = self.known
-        if len(known) >= REMEMBERED_WORDS:
-            known.clear()
-        new = list({word for words in split for word in words if word not in known})
-        found = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
-        known.update((word, np.array(x.ids, dtype="<u4").tobytes()) for word, x in zip(new, found, strict=True))
+        known.forget()
+        new = list(set().union(*split).difference(known, known.older))
+        for at in range(0, len(new), ENCODED_TOGETHER):
+            words = new[at : at + ENCODED_TOGETHER]
+            texts = [word.decode("utf-8", "replace") for word in words]
+            found = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            raw = np.array(found.ids, dtype="<u4").tobytes()
+            ends = (4 * np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(words)))).tolist()
+            known.update((word, raw[start:end]) for word, start, end in zip(words, [0, *ends], ends, strict=False))
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4") for words in split]
 
 
