@@ -32,7 +32,6 @@ def _document_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(keys, pa.binary())], ["doc_id", "key"])
 
 
-@F.pandas_udf("text string, n_lines long, n_dropped long")
 def _kept(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     rows = []
     for text, keys in zip(texts, dropped, strict=True):
@@ -64,6 +63,7 @@ def drop_common_lines(documents: DataFrame, common_from: int = COMMON_FROM) -> D
         .select(F.col("doc_id").alias("__owner"), F.col("keys").alias("__dropped"))
     )
     joined = documents.join(dropped, F.col("doc_id").cast("long").eqNullSafe(F.col("__owner")), "left")
-    kept = joined.withColumn("__kept", _kept(F.coalesce("text", F.lit("")), "__dropped"))
+    keep = F.pandas_udf(_kept, "text string, n_lines long, n_dropped long")
+    kept = joined.withColumn("__kept", keep(F.coalesce("text", F.lit("")), "__dropped"))
     made = {name: F.col(f"__kept.{name}") for name in ("text", "n_lines", "n_dropped")}
     return kept.withColumns(made).drop("__owner", "__dropped", "__kept")
