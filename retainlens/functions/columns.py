@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from retainlens.schema import DRIVERS, RISK_TIERS, TIER_BOUNDS
 
@@ -140,11 +141,12 @@ def tier_rank(tier: Column) -> Column:
 def parse_drivers(text: Column) -> Column:
     """Parse a stored driver list: a JSON array of {driver, impact} objects.
 
-    NULL, empty text and anything that is not a JSON array give NULL.
+    NULL, empty text and anything that is not one JSON array give NULL. The text
+    is read as the only element of an outer list, which shows text after it.
     """
-    trimmed = F.trim(text)
-    parsed = F.from_json(trimmed, DRIVERS, {"mode": "PERMISSIVE"})
-    return F.when(trimmed.startswith("[") & trimmed.endswith("]"), parsed)
+    outer = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.from_json(outer, ArrayType(DRIVERS), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when((F.size(parsed) == 1) & F.trim(text).startswith("["), parsed[0])
 
 
 def drivers_valid(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainlens.functions import round_double
-from retainlens.sources.tables import work_dir
+from retainlens.sources.tables import new_output_dir, work_dir, write_snapshot
 
 
 def _partitions(df: DataFrame) -> int:
@@ -30,8 +30,15 @@ def score_label_counts(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def _auc_from_ordered(g: DataFrame, order_col: str) -> DataFrame:
-    """AUC from (order value, pos, neg) rows, ties within a row counting half."""
-    parts = g.repartitionByRange(_partitions(g), order_col).withColumn("_p", F.spark_partition_id())
+    """AUC from (order value, pos, neg) rows, ties within a row counting half.
+
+    The partitioned rows are written once and read for both steps, so that the
+    offsets belong to the very partitions that they are added to.
+    """
+    parts = write_snapshot(
+        g.repartitionByRange(_partitions(g), order_col).withColumn("_p", F.spark_partition_id()),
+        new_output_dir(g.sparkSession, "auc"),
+    )
     per_part = parts.groupBy("_p").agg(F.sum("neg").alias("_pn"))
     offsets = per_part.select(
         "_p",
@@ -41,17 +48,15 @@ def _auc_from_ordered(g: DataFrame, order_col: str) -> DataFrame:
     )
     w = Window.partitionBy("_p").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     below = F.col("_off") + F.coalesce(F.sum("neg").over(w), F.lit(0))
-    twice = F.col("pos").cast("decimal(38,0)") * (below * F.lit(2) + F.col("neg")).cast("decimal(38,0)")
+    twice = F.col("pos").cast("decimal(18,0)") * (below * F.lit(2) + F.col("neg")).cast("decimal(19,0)")
     contrib = parts.join(F.broadcast(offsets), "_p").select("pos", "neg", twice.alias("_twice"))
     totals = contrib.agg(
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
         F.sum("_twice").alias("_twice"),
     )
-    denom = (F.col("positives") * F.col("negatives") * F.lit(2)).cast("decimal(38,0)")
-    auc = F.when(
-        (F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_twice").cast("double") / denom.cast("double")
-    )
+    pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
+    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_twice").cast("double") / pairs / 2)
     return totals.select("positives", "negatives", auc.alias("auc"))
 
 
@@ -90,7 +95,7 @@ def approx_roc_auc(
     check = per_bin.agg(
         F.sum("pos").alias("p"),
         F.sum("neg").alias("n"),
-        F.sum(F.when(F.col("lo") < F.col("hi"), F.col("pos") * F.col("neg")).otherwise(F.lit(0))).alias("mixed"),
+        F.sum(F.when(F.col("lo") < F.col("hi"), F.col("pos").cast("double") * F.col("neg")).otherwise(F.lit(0.0))).alias("mixed"),
     ).first()
     p, n, mixed = (check["p"] or 0), (check["n"] or 0), (check["mixed"] or 0)
     if p > 0 and n > 0 and 0.5 * mixed / (p * n) > tolerance:

@@ -43,7 +43,7 @@ def _yes(col: str) -> Column:
 
 def subscriber_scan(raw: DataFrame) -> DataFrame:
     """The raw file with TotalCharges as a number: trimmed text, else 0.0."""
-    text = F.trim(F.col("TotalCharges"))
+    text = F.regexp_replace("TotalCharges", r"^\s+|\s+$", "")
     value = F.when(text.rlike(_NUMBER), text.try_cast("double")).otherwise(F.lit(0.0))
     return raw.withColumn("TotalCharges", F.coalesce(value, F.lit(0.0)))
 

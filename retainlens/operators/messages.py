@@ -27,10 +27,10 @@ class Wording:
 
 # Product tip texts keyed by tip key.
 TIP_TEXT = {
-    "dashboard": "the activity dashboard shows at a glance what changed since your last visit",
-    "agenda_builder": "the agenda builder turns a plan into a published event in a few minutes",
-    "help_centre": "the help centre answers the most common questions step by step",
-    "live_polling": "live polling keeps attendees engaged during every session",
+    "dashboard": "open your dashboard once a week and pick one number to follow up on",
+    "agenda_builder": "start the next agenda from a copy of your last one and save an hour",
+    "help_centre": "type your question into the help centre first; most answers take a minute",
+    "live_polling": "open a session with a two-question poll to hear from quiet guests",
 }
 
 
@@ -135,7 +135,7 @@ def escalation_outbox(routed: DataFrame, wording: Wording | None = None) -> Data
 
 
 # Company names used when an account has none, per template.
-COMPANY_FALLBACK = {"critical": "your team", "high": "your organisation"}
+COMPANY_FALLBACK = {"critical": "all of you", "high": "your colleagues"}
 
 
 def risk_outbox(at_risk: DataFrame) -> DataFrame:

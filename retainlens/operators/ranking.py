@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retainlens.sources.tables import new_output_dir, write_snapshot
+
 
 def _buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -26,12 +28,16 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "position") -> D
     from ``monotonically_increasing_id`` (partition index in the upper bits,
     row number in the lower), the counts from a table with one row per
     partition. Ties in ``order`` must be broken by a unique column.
+
+    The sorted frame is written once and read for both steps: range bounds come
+    from a sample, so partitioning a frame twice can place rows differently.
     """
     part = "_rank_part"
-    sorted_df = (
+    sorted_df = write_snapshot(
         df.repartitionByRange(_buckets(df), *order)
         .sortWithinPartitions(*order)
-        .withColumns({part: F.spark_partition_id(), "_rank_mono": F.monotonically_increasing_id()})
+        .withColumns({part: F.spark_partition_id(), "_rank_mono": F.monotonically_increasing_id()}),
+        new_output_dir(df.sparkSession, "ranked"),
     )
     counts = sorted_df.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

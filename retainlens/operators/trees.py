@@ -108,11 +108,7 @@ class TreeEnsemble:
         """Leaf index reached in every tree: shape (rows, trees)."""
         idx = np.broadcast_to(self.roots, (x.shape[0], len(self.roots))).copy()
         rows = np.arange(x.shape[0])[:, None]
-        for _ in range(64):
-            f = self.feature[idx]
-            inner = f >= 0
-            if not inner.any():
-                break
+        while (inner := (f := self.feature[idx]) >= 0).any():
             xv = x[rows, np.where(inner, f, 0)]
             go_left = xv <= self.threshold[idx]
             nxt = np.where(go_left, self.left[idx], self.right[idx])
@@ -177,10 +173,10 @@ class TreeEnsemble:
         position = np.zeros(len(self.feature), dtype=np.int64)
         position[inner] = np.arange(len(inner))
         step_pos = position[steps_node]
-        step_bit = np.where(steps_valid, np.left_shift(1, np.maximum(steps_slot, 0)), 0).astype(np.uint8)
-        used = np.zeros(n_leaves, dtype=np.uint8)
+        step_bit = np.where(steps_valid, np.left_shift(1, np.maximum(steps_slot, 0)), 0).astype(np.int64)
+        used = np.zeros(n_leaves, dtype=np.int64)
         for s in range(n_slots):
-            used |= np.where(slot_feature[:, s] >= 0, 1 << s, 0).astype(np.uint8)
+            used |= np.where(slot_feature[:, s] >= 0, 1 << s, 0).astype(np.int64)
         if chunk is None:
             # Keep the per-chunk lookup (rows x leaves x slots doubles) near 64 MB.
             chunk = int(max(8, min(1024, (64 << 20) // max(1, n_leaves * n_slots * 8))))

@@ -23,6 +23,7 @@ from retainlens.operators.alerts import driver_label
 from retainlens.schema import ACCOUNT_ENUMS, ACCOUNT_LENGTHS, ACCOUNT_NOT_NULL, DRIVERS, ENUMS
 
 _WHOLE = r"^[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _strip(col: Column) -> Column:
@@ -47,9 +48,9 @@ def normalize_scores(score_file: DataFrame, as_of) -> DataFrame:
     aid = _strip(F.col("account_id"))
     p_text = _strip(F.col("churn_probability"))
     p = p_text.try_cast("double")
-    finite = p.isNotNull() & ~F.isnan(p) & (F.abs(p) < F.lit(float("inf")))
+    finite = p_text.rlike(_NUMBER) & p.isNotNull() & (F.abs(p) < F.lit(float("inf")))
     prob = F.coalesce(F.when(finite, round_half_up(p, 4).try_cast("decimal(6,4)")), F.lit(0).cast("decimal(6,4)"))
-    tier = F.when(F.col("risk_tier").isNull() | (_strip(F.col("risk_tier")) == ""), F.lit("Low")).otherwise(
+    tier = F.when(F.col("risk_tier").isNull() | (F.col("risk_tier") == ""), F.lit("Low")).otherwise(
         F.col("risk_tier")
     )
     t_text = _strip(F.col("last_scored_at"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from retainlens.functions import as_utc, parse_drivers, stable_id, ts_lit
 from retainlens.operators import aggregates, messages, model, updates
 from retainlens.plans.clock import report_clock
-from retainlens.plans.training import ensure_bundle
+from retainlens.plans.training import current_bundle
 from retainlens.schema import DRIVERS
 from retainlens.sources.export import EmptyExportError, scoring_export
 from retainlens.sources.tables import new_output_dir, read_table, write_snapshot
@@ -111,7 +111,7 @@ _RESULT_SCHEMA = (
 
 def run_nightly_scoring(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The nightly run over a folder of tables with the bundle trained on them."""
-    bundle = ensure_bundle(spark, tables_dir)
+    bundle = current_bundle(spark, tables_dir)
     clock = report_clock(read_table(spark, tables_dir, "accounts"), as_of)
     result, _ = nightly_scoring(spark, tables_dir, bundle, clock)
     return result
@@ -153,7 +153,7 @@ def run_failure_outbox(spark: SparkSession, tables_dir: str, recipient: str = DA
 
 def run_scoring_run_ledger(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The scoring_runs table after one nightly run: the new run closed Completed or Failed."""
-    bundle = ensure_bundle(spark, tables_dir)
+    bundle = current_bundle(spark, tables_dir)
     clock = report_clock(read_table(spark, tables_dir, "accounts"), as_of)
     _, paths = nightly_scoring(spark, tables_dir, bundle, clock)
     return spark.read.parquet(paths["scoring_runs"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from retainlens.functions import drivers_json, parse_drivers, round_half_up, stable_id, tier_of, ts_lit
 from retainlens.operators import features, model, updates
 from retainlens.plans.clock import report_clock
-from retainlens.plans.training import ensure_bundle
+from retainlens.plans.training import current_bundle
 from retainlens.schema import FEATURES, FLAG_COLUMNS
 from retainlens.sources.tables import new_output_dir, read_table, write_snapshot
 
@@ -171,7 +171,7 @@ def onboard_accounts(new_rows: DataFrame, managers: DataFrame, as_of) -> DataFra
 
 def run_seed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored subscribers projected into seed rows."""
-    bundle = ensure_bundle(spark, tables_dir)
+    bundle = current_bundle(spark, tables_dir)
     clock = report_clock(read_table(spark, tables_dir, "accounts"))
     return seed_projection(scored_subscribers(spark, tables_dir, bundle, clock))
 

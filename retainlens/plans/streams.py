@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retainlens.plans.clock import report_clock
-from retainlens.plans.training import ensure_bundle
+from retainlens.plans.training import current_bundle
 from retainlens.schema import SCORE_HISTORY_SCHEMA
 from retainlens.sources.tables import new_output_dir, read_table, stream_reader
 from retainlens.streaming import history, scoring, tier_alerts
@@ -13,7 +13,7 @@ from retainlens.streaming import history, scoring, tier_alerts
 
 def run_stream_scoring(spark: SparkSession, tables_dir: str, scored_at=None) -> DataFrame:
     """Score the accounts files as a stream into a checkpointed sink."""
-    bundle = ensure_bundle(spark, tables_dir)
+    bundle = current_bundle(spark, tables_dir)
     accounts = read_table(spark, tables_dir, "accounts")
     clock = report_clock(accounts, scored_at)
     out = new_output_dir(spark, "stream-scoring")

@@ -17,6 +17,7 @@ import statistics
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,12 @@ from retainlens.sources.tables import read_table, work_dir
 
 
 def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Subscriber rows as the 19 features, the label and the test flag."""
+    """Subscriber rows as the 19 features, the label, the test flag and the fold (NULL for test rows)."""
     raw = features.subscriber_scan(read_table(spark, tables_dir, "subscriber_file"))
     mapped = splits.stratified_split(features.map_subscribers(raw))
-    return features.training_features(mapped, extra=["is_test"]).fillna(0.0, subset=FEATURES)
+    folded = splits.stratified_folds(mapped.filter("NOT is_test"))
+    every = folded.unionByName(mapped.filter("is_test"), allowMissingColumns=True)
+    return features.training_features(every, extra=["is_test", "fold"]).fillna(0.0, subset=FEATURES)
 
 
 def _weights(train: DataFrame) -> tuple[float, int, int]:
@@ -70,11 +73,10 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
     spw, pos, neg = _weights(train_rows)
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     version = "gbt-" + trained_at.strftime("%Y%m%d%H%M%S")
-    folded = splits.stratified_folds(scaled).cache() if folds else None
 
     def fold_auc(k: int):
-        fit_rows = folded.filter(F.col("fold") != k).drop("fold")
-        held = folded.filter(F.col("fold") == k).drop("fold")
+        fit_rows = scaled.filter(F.col("fold") != k).drop("fold")
+        held = scaled.filter(F.col("fold") == k).drop("fold")
         fspw, fpos, fneg = _weights(fit_rows)
         _, fens = _fit(spark, fit_rows, fspw, settings, fpos + fneg)
         fb = model.Bundle(list(FEATURES), *model.identity_scaler(), fens, version, trained_at)
@@ -119,9 +121,8 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
         "features": list(FEATURES),
         "settings": {**model.GBT_SETTINGS, **(settings or {})},
     }
-    for df in (rows, train_rows, scaled, test_p, folded):
-        if df is not None:
-            df.unpersist()
+    for df in (rows, train_rows, scaled, test_p):
+        df.unpersist()
     return bundle, report, cv
 
 
@@ -165,6 +166,33 @@ def ensure_bundle(spark: SparkSession, tables_dir: str, settings: dict | None =
     return model.load_bundle(spark, path)
 
 
+def _pointers(spark: SparkSession, tables_dir: str) -> str:
+    return f"{work_dir(spark)}/bundles/current/{hashlib.sha1(tables_dir.encode()).hexdigest()[:16]}"
+
+
+def _make_current(spark: SparkSession, tables_dir: str, bundle: model.Bundle, path: str) -> None:
+    """Note a bundle as the newest one for scoring these tables; earlier notes stay."""
+    note = spark.createDataFrame([(f"{bundle.trained_at.isoformat()} {path}",)], "value string")
+    note.coalesce(1).write.mode("append").text(_pointers(spark, tables_dir))
+
+
+def current_bundle(spark: SparkSession, tables_dir: str) -> model.Bundle:
+    """The bundle last trained for these tables, found without reading the training rows.
+
+    Only when none was trained yet is one trained now. Train again to score with a
+    changed subscriber file.
+    """
+    try:
+        newest = spark.read.text(_pointers(spark, tables_dir)).agg(F.max("value")).first()[0]
+    except AnalysisException:
+        newest = None
+    if newest:
+        return model.load_bundle(spark, newest.split(" ", 1)[1])
+    bundle = ensure_bundle(spark, tables_dir)
+    _make_current(spark, tables_dir, bundle, bundle_path_for(spark, tables_dir))
+    return bundle
+
+
 REPORT_COLUMNS = (
     "train_rows bigint, test_rows bigint, scale_pos_weight double, test_auc double, test_accuracy double, "
     "test_precision double, test_recall double, test_f1 double, cv_auc_mean double, cv_auc_std double, "
@@ -181,6 +209,8 @@ def run_train_churn_model(spark: SparkSession, tables_dir: str, settings: dict |
     current = bundle_path_for(spark, tables_dir, settings)
     if not model.bundle_exists(spark, current):
         model.save_bundle(spark, bundle, current, report)
+    if not settings:
+        _make_current(spark, tables_dir, bundle, path)
     row = (
         report["train_rows"], report["test_rows"], report["scale_pos_weight"], report["test_auc"],
         report["test_accuracy"], report["test_precision"], report["test_recall"], report["test_f1"],

@@ -5,32 +5,16 @@ Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 import time
 
 import pytest
+from sql_comparison import duck_for
 
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = [
-    "accounts",
-    "csm_managers",
-    "scoring_runs",
-    "score_history",
-    "score_file",
-    "subscriber_file",
-    "interventions",
-    "outreach_messages",
-    "tasks",
-    "cases",
-    "weekly_reports",
-]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -67,56 +51,6 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-def duck_for(path: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_for(sf_dir)
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
-    if isinstance(v, dict):
-        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_sql(con, sql):
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def assert_same_rows(df, con, sql, ordered=False):
-    got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
-    if not ordered:
-        got, want = sorted(got, key=repr), sorted(want, key=repr)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"\n got  {g}\n want {w}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from sql_comparison import assert_same_rows
 from retainlens.plans import alerts, reports
 
 CASES = [

@@ -31,8 +31,9 @@ def test_disengaged_account_is_escalated_once(spark, small_dir, tmp_path):
     managers = read_table(spark, small_dir, "csm_managers")
     manager_email = managers.filter("is_active").orderBy("email").first().email
     batch = spark.createDataFrame(
-        [("Quentin Example", "quentin@example.com", "Example Events Ltd", 110000.00, 9166.67, "Enterprise", 26,
-          "Premium", True, True, True, 45, "Declining", 8.5, 12.0, manager_email)],
+        # A customer made up for this test.
+        [("Maren Testfall", "maren.testfall@example.org", "Testfall Messebau", 63480.00, 5290.00, "Enterprise", 7,
+          "Basic", False, False, True, 71, "Declining", 5.25, 31.5, manager_email)],
         "name string, email string, company_name string, annual_revenue double, monthly_charges double, "
         "plan_type string, tenure_months int, platform_tier string, payment_auto boolean, "
         "paperless_billing boolean, has_dedicated_csm boolean, days_since_last_login int, "
@@ -47,7 +48,7 @@ def test_disengaged_account_is_escalated_once(spark, small_dir, tmp_path):
     result, paths = nightly.nightly_scoring(spark, start, fixed_bundle(), AS_OF, output_dir=str(tmp_path / "n1"))
     scored = {r.id: r for r in result.collect()}
     assert scored[dummy_id].risk_tier == "Critical"
-    assert float(scored[dummy_id].churn_probability) == 0.9370
+    assert float(scored[dummy_id].churn_probability) == 0.9677
     runs = spark.read.parquet(paths["scoring_runs"])
     assert runs.filter("status = 'Completed'").count() == read_table(spark, small_dir, "scoring_runs").filter(
         "status = 'Completed'").count() + 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from sql_comparison import assert_same_rows
 from retainlens.operators import evaluation, features, splits
 from retainlens.plans import features as plans
 

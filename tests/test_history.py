@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows
+from sql_comparison import assert_same_rows
 from retainlens.operators import history
 from retainlens.plans import history as plans
 
