@@ -85,7 +85,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = text_rows(documents).withColumn("place", F.coalesce("doc_id", F.lit(-(2**63))).cast("double"))
     cuts = rows.approxQuantile("place", [k / ranges for k in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
-    bounds = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    bounds = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
     placed = Bucketizer(splits=bounds, inputCol="place", outputCol="range").transform(rows)
     firsts = placed.groupBy("range").agg(F.max("place").alias("place")).orderBy(F.desc("range")).collect()
     visits = [(row.place, before.range) for row, before in zip(firsts, firsts[-1:] + firsts[:-1], strict=True)]

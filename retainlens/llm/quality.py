@@ -78,7 +78,7 @@ class QualityModel:
         return np.hstack([waves, np.ones((len(statistics), 1))])
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
-        return np.interp(self.features(statistics) @ self.weights, self.steps, self.levels)
+        return np.interp(self.features(statistics) @ self.weights, self.steps, self.levels).round(9)
 
 
 def statistics_of(documents: DataFrame) -> DataFrame:
