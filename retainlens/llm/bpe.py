@@ -32,7 +32,7 @@ from retainlens.llm.memory import Recent
 #: How this family of vocabularies splits a text before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Half the encoded words, and half the pieces, that a worker remembers at most, to save time.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 400_000
 
 _NEVER = 1 << 62
 
@@ -94,7 +94,7 @@ class Vocabulary:
                     rank = self.ranks.get(a + b, _NEVER)
                     if rank < used_a and rank <= used_b and rank < _NEVER:
                         result = False
-        if len(self.fitting) >= 2 * REMEMBERED_WORDS:
+        if len(self.fitting) >= REMEMBERED_WORDS:
             self.fitting.clear()
         self.fitting[left, right] = result
         return result
