@@ -19,7 +19,7 @@ from retainlens.functions import (
     stable_id,
     ts_lit,
 )
-from retainlens.operators.alerts import driver_label
+from retainlens.operators.alerts import alert_condition, driver_label
 from retainlens.schema import ACCOUNT_ENUMS, ACCOUNT_LENGTHS, ACCOUNT_NOT_NULL, DRIVERS, ENUMS
 
 _WHOLE = r"^[0-9]+$"
@@ -144,6 +144,11 @@ def intervention_id(account_id: Column, as_of) -> Column:
     return stable_id("intervention", account_id, F.unix_micros(ts_lit(as_of)))
 
 
+def not_in(new: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows whose id the table doesn't hold yet, so that a repeated append adds nothing."""
+    return new.join(existing.select("id"), "id", "left_anti")
+
+
 def open_interventions(routed: DataFrame, existing: DataFrame, as_of) -> DataFrame:
     """One Active intervention per alert; ids already present are not added."""
     now = ts_lit(as_of)
@@ -162,17 +167,15 @@ def open_interventions(routed: DataFrame, existing: DataFrame, as_of) -> DataFra
         now.alias("created_at"),
         now.alias("updated_at"),
     )
-    return new.join(existing.select("id"), "id", "left_anti")
+    return not_in(new, existing)
 
 
-def log_outreach(new_interventions: DataFrame, outbox: DataFrame, as_of) -> DataFrame:
-    """The first outreach email of each new intervention, recorded as Sent."""
+def log_outreach(outbox: DataFrame, existing: DataFrame, as_of) -> DataFrame:
+    """The first outreach email of each alert, recorded as Sent."""
     now = ts_lit(as_of)
-    o = outbox.select(F.col("account_id").alias("_acc"), "recipient", "subject", "body_html")
-    j = new_interventions.join(o, new_interventions["account_id"] == o["_acc"], "inner")
-    return j.select(
-        stable_id("message", F.col("id")).alias("id"),
-        F.col("id").alias("intervention_id"),
+    new = outbox.withColumn("intervention_id", intervention_id(F.col("account_id"), as_of)).select(
+        stable_id("message", F.col("intervention_id")).alias("id"),
+        "intervention_id",
         "account_id",
         F.lit("Email").alias("channel"),
         "subject",
@@ -188,6 +191,7 @@ def log_outreach(new_interventions: DataFrame, outbox: DataFrame, as_of) -> Data
         now.alias("created_at"),
         now.alias("updated_at"),
     )
+    return not_in(new, existing)
 
 
 def _detail() -> Column:
@@ -198,19 +202,13 @@ def _detail() -> Column:
     )
 
 
-def create_tasks(new_interventions: DataFrame, routed: DataFrame, as_of) -> DataFrame:
-    """One open follow-up task per new intervention, due in three days."""
+def create_tasks(routed: DataFrame, existing: DataFrame, as_of) -> DataFrame:
+    """One open follow-up task per alert, due in three days."""
     now = ts_lit(as_of)
-    r = routed.select(
-        F.col("id").alias("_acc"), "name", "risk_tier", "strategy", "task_priority", "churn_probability", "top_driver"
-    )
-    j = new_interventions.select(F.col("id").alias("intervention_id"), "account_id", "csm_id").join(
-        r, F.col("account_id") == F.col("_acc"), "inner"
-    )
-    return j.select(
+    new = routed.withColumn("intervention_id", intervention_id(F.col("id"), as_of)).select(
         stable_id("task", F.col("intervention_id")).alias("id"),
         "intervention_id",
-        "account_id",
+        F.col("id").alias("account_id"),
         F.col("csm_id").alias("assigned_to"),
         F.format_string("Retention follow-up: %s (%s risk, %s)", F.col("name"), F.col("risk_tier"), F.col("strategy")).alias(
             "title"
@@ -223,21 +221,16 @@ def create_tasks(new_interventions: DataFrame, routed: DataFrame, as_of) -> Data
         now.alias("created_at"),
         now.alias("updated_at"),
     )
+    return not_in(new, existing)
 
 
-def open_cases(new_interventions: DataFrame, routed: DataFrame, as_of) -> DataFrame:
-    """An escalation case per new intervention whose alert needs one."""
+def open_cases(routed: DataFrame, existing: DataFrame, as_of) -> DataFrame:
+    """An escalation case per alert that needs one."""
     now = ts_lit(as_of)
-    r = routed.filter("case_needed").select(
-        F.col("id").alias("_acc"), "name", "annual_revenue", "churn_probability", "top_driver"
-    )
-    j = new_interventions.select(F.col("id").alias("intervention_id"), "account_id", "csm_id").join(
-        r, F.col("account_id") == F.col("_acc"), "inner"
-    )
-    return j.select(
+    new = routed.filter("case_needed").withColumn("intervention_id", intervention_id(F.col("id"), as_of)).select(
         stable_id("case", F.col("intervention_id")).alias("id"),
         "intervention_id",
-        "account_id",
+        F.col("id").alias("account_id"),
         F.col("csm_id").alias("assigned_to"),
         F.format_string("Escalation: %s (annual revenue %s)", F.col("name"), F.col("annual_revenue").cast("string")).alias(
             "title"
@@ -251,22 +244,18 @@ def open_cases(new_interventions: DataFrame, routed: DataFrame, as_of) -> DataFr
         now.alias("created_at"),
         now.alias("updated_at"),
     )
+    return not_in(new, existing)
 
 
-def mark_intervened(accounts: DataFrame, alert_ids: DataFrame, as_of) -> DataFrame:
+def mark_intervened(accounts: DataFrame, as_of) -> DataFrame:
     """Accounts snapshot with the alerted ones Active; all else unchanged."""
-    ids = alert_ids.select(F.col("id").alias("_alerted")).distinct()
-    j = accounts.join(ids, accounts["id"] == ids["_alerted"], "left")
-    hit = F.col("_alerted").isNotNull()
-    cols = []
-    for c in accounts.columns:
-        if c == "intervention_status":
-            cols.append(F.when(hit, F.lit("Active")).otherwise(F.col(c)).alias(c))
-        elif c == "updated_at":
-            cols.append(F.when(hit, ts_lit(as_of)).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+    alerted = alert_condition(accounts)
+    return accounts.withColumns(
+        {
+            "intervention_status": F.when(alerted, F.lit("Active")).otherwise(F.col("intervention_status")),
+            "updated_at": F.when(alerted, ts_lit(as_of)).otherwise(F.col("updated_at")),
+        }
+    )
 
 
 # ---------------------------------------------------------------- managers
@@ -423,5 +412,5 @@ def validate_accounts(accounts: DataFrame, managers: DataFrame) -> tuple[DataFra
         .select("id", F.lit("unique").alias("rule"), F.lit("id").alias("column"))
     )
     violations = row_rules.unionByName(dup).distinct()
-    conformed = flagged.filter(F.size("v") == 0).drop("v")
+    conformed = flagged.filter(F.size("v") == 0).drop("v").join(dup.select("id"), "id", "left_anti").select(accounts.columns)
     return conformed, violations

@@ -3,8 +3,9 @@
 The alert job derives everything from one materialised frame of routed
 alerts: interventions, first messages, tasks, cases and outbox rows are
 appended, and the accounts snapshot with alerted accounts set Active is
-written last, so a retry after a failure writes the same rows (ids are
-hashed from the account and the run clock) and a rerun finds no new alerts.
+written last. Ids are hashed from the account and the run clock and each table
+is checked for its own, so a retry after a failure adds just the rows that are
+missing, and a rerun finds no new alerts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retainlens.functions import html_escape, stable_id, ts_lit
 from retainlens.operators import alerts, messages, updates
 from retainlens.plans.clock import report_clock
 from retainlens.sources.tables import new_output_dir, read_table, write_snapshot
@@ -36,35 +38,33 @@ def run_open_interventions(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 
 def run_log_outreach(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """First outreach message of each new intervention."""
+    """First outreach message of each alert."""
     routed, _, clock = _routed(spark, tables_dir, as_of)
-    new = updates.open_interventions(routed, read_table(spark, tables_dir, "interventions"), clock)
-    msgs = updates.log_outreach(new, messages.outreach_outbox(routed), clock)
+    existing = read_table(spark, tables_dir, "outreach_messages")
+    msgs = updates.log_outreach(messages.outreach_outbox(routed), existing, clock)
     return msgs.select(
         "account_id", "intervention_id", "channel", "status", "recipient_email", "is_followup", "sent_at", "subject", "body_html"
     )
 
 
 def run_create_tasks(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """One open follow-up task per new intervention."""
+    """One open follow-up task per alert."""
     routed, _, clock = _routed(spark, tables_dir, as_of)
-    new = updates.open_interventions(routed, read_table(spark, tables_dir, "interventions"), clock)
-    tasks = updates.create_tasks(new, routed, clock)
+    tasks = updates.create_tasks(routed, read_table(spark, tables_dir, "tasks"), clock)
     return tasks.select("account_id", "intervention_id", "assigned_to", "priority", "status", "due_date", "title", "description")
 
 
 def run_open_cases(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Escalation cases of new interventions that need one."""
+    """Escalation cases of the alerts that need one."""
     routed, _, clock = _routed(spark, tables_dir, as_of)
-    new = updates.open_interventions(routed, read_table(spark, tables_dir, "interventions"), clock)
-    cases = updates.open_cases(new, routed, clock)
+    cases = updates.open_cases(routed, read_table(spark, tables_dir, "cases"), clock)
     return cases.select("account_id", "intervention_id", "assigned_to", "priority", "status", "escalated_at", "title")
 
 
 def run_mark_intervened(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Every account's status after alerted accounts are set Active."""
-    accounts, managers, clock = _inputs(spark, tables_dir, as_of)
-    marked = updates.mark_intervened(accounts, alerts.churn_alerts(accounts, managers), clock)
+    accounts, _, clock = _inputs(spark, tables_dir, as_of)
+    marked = updates.mark_intervened(accounts, clock)
     return marked.select("id", "intervention_status", "updated_at")
 
 
@@ -101,14 +101,14 @@ def daily_churn_alerts(
     accounts, managers, clock = _inputs(spark, tables_dir, as_of)
     out = output_dir or new_output_dir(spark, "daily-alerts")
     routed = write_snapshot(alerts.routed_alerts(accounts, managers), f"{out}/alerts")
-    existing = read_table(spark, tables_dir, "interventions")
-    new_iv = write_snapshot(updates.open_interventions(routed, existing, clock), f"{out}/interventions")
+    held = {t: read_table(spark, tables_dir, t) for t in ("interventions", "outreach_messages", "tasks", "cases")}
     outreach = write_snapshot(messages.outreach_outbox(routed, wording), f"{out}/outreach_outbox")
     write_snapshot(messages.escalation_outbox(routed, wording), f"{out}/escalation_outbox")
-    write_snapshot(updates.log_outreach(new_iv, outreach, clock), f"{out}/outreach_messages")
-    write_snapshot(updates.create_tasks(new_iv, routed, clock), f"{out}/tasks")
-    write_snapshot(updates.open_cases(new_iv, routed, clock), f"{out}/cases")
-    write_snapshot(updates.mark_intervened(accounts, routed, clock), f"{out}/accounts")
+    write_snapshot(updates.open_interventions(routed, held["interventions"], clock), f"{out}/interventions")
+    write_snapshot(updates.log_outreach(outreach, held["outreach_messages"], clock), f"{out}/outreach_messages")
+    write_snapshot(updates.create_tasks(routed, held["tasks"], clock), f"{out}/tasks")
+    write_snapshot(updates.open_cases(routed, held["cases"], clock), f"{out}/cases")
+    write_snapshot(updates.mark_intervened(accounts, clock), f"{out}/accounts")
     result = routed.select(
         F.col("id").alias("account_id"),
         updates.intervention_id(F.col("id"), clock).alias("intervention_id"),
@@ -128,15 +128,14 @@ def run_daily_churn_alerts(spark: SparkSession, tables_dir: str, as_of=None) ->
     return result
 
 
-def second_touch(pending: DataFrame, interventions: DataFrame, messages_: DataFrame, as_of):
+def second_touch(pending: DataFrame, interventions: DataFrame, messages_: DataFrame, tasks_: DataFrame, as_of):
     """Second touch for unanswered first messages, and wins for answered ones.
 
     Returns (follow-up messages, unresolved-conversation tasks, wins). Ids
-    derive from the message or intervention, so a rerun writes the same rows.
-    A win is an intervention without an outcome that has a Replied message.
+    derive from the message, and rows that `messages_` and `tasks_` already
+    hold are left out, so a later run doesn't repeat them. A win is an
+    intervention without an outcome that has a reply with positive sentiment.
     """
-    from retainlens.functions import html_escape, stable_id, ts_lit
-
     now = ts_lit(as_of)
     iv = interventions.select(F.col("id").alias("_iid"), "csm_id")
     p = pending.join(iv, pending["intervention_id"] == iv["_iid"], "left")
@@ -169,7 +168,8 @@ def second_touch(pending: DataFrame, interventions: DataFrame, messages_: DataFr
         (now + F.expr("INTERVAL 2 DAYS")).alias("due_date"),
         now.alias("created_at"),
     )
-    replied = messages_.filter(F.col("status") == F.lit("Replied")).select(F.col("intervention_id").alias("_rid")).distinct()
+    positive = (F.col("status") == F.lit("Replied")) & (F.col("sentiment_detected") == F.lit("Positive"))
+    replied = messages_.filter(positive).select(F.col("intervention_id").alias("_rid")).distinct()
     wins = interventions.filter(F.col("outcome").isNull()).join(
         replied, interventions["id"] == replied["_rid"], "left_semi"
     ).select(
@@ -179,7 +179,7 @@ def second_touch(pending: DataFrame, interventions: DataFrame, messages_: DataFr
         F.lit("Completed").alias("status"),
         now.alias("resolved_at"),
     )
-    return followups, tasks, wins
+    return updates.not_in(followups, messages_), updates.not_in(tasks, tasks_), wins
 
 
 def run_second_touch_followups(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -188,7 +188,8 @@ def run_second_touch_followups(spark: SparkSession, tables_dir: str, as_of=None)
     clock = report_clock(accounts, as_of)
     msgs = read_table(spark, tables_dir, "outreach_messages")
     pending = alerts.pending_followups(msgs, accounts, clock)
-    followups, tasks, wins = second_touch(pending, read_table(spark, tables_dir, "interventions"), msgs, clock)
+    interventions, tasks = (read_table(spark, tables_dir, t) for t in ("interventions", "tasks"))
+    followups, tasks, wins = second_touch(pending, interventions, msgs, tasks, clock)
     out = new_output_dir(spark, "second-touch")
     f = write_snapshot(followups, f"{out}/outreach_messages")
     t = write_snapshot(tasks, f"{out}/tasks")

@@ -22,6 +22,8 @@ from retainlens.sources.export import EmptyExportError, scoring_export
 from retainlens.sources.tables import new_output_dir, read_table, write_snapshot
 
 DATA_TEAM = "data-team@example.com"
+# Characters kept of the error that ended a run.
+MAX_REASON = 2000
 
 RUN_SCHEMA = (
     "id bigint, status string, started_at timestamp, completed_at timestamp, accounts_scored int, "
@@ -36,6 +38,30 @@ def run_id_for(as_of) -> int:
     return int(as_utc(as_of).timestamp() * 1_000_000)
 
 
+def _write_scores(accounts: DataFrame, bundle: model.Bundle, now, run_id: int, out: str) -> DataFrame:
+    """Score all accounts; write and return their new snapshot, and append their history rows."""
+    scores = model.score_accounts(accounts, bundle, now).select(
+        F.col("id").alias("account_id"),
+        "churn_probability",
+        "risk_tier",
+        "churn_drivers",
+        "last_scored_at",
+    )
+    new_accounts = write_snapshot(updates.apply_scores(accounts, scores, now), f"{out}/accounts")
+    history = new_accounts.filter(F.col("last_scored_at") == ts_lit(now)).select(
+        stable_id("score", F.col("id"), F.lit(run_id)).alias("id"),
+        F.col("id").alias("account_id"),
+        F.lit(run_id).cast("bigint").alias("scoring_run_id"),
+        "churn_probability",
+        "risk_tier",
+        parse_drivers(F.col("churn_drivers")).cast(DRIVERS).alias("churn_drivers"),
+        F.col("last_scored_at").alias("scored_at"),
+        ts_lit(now).alias("landed_at"),
+    )
+    write_snapshot(history, f"{out}/score_history")
+    return new_accounts
+
+
 def nightly_scoring(
     spark: SparkSession,
     tables_dir: str,
@@ -44,7 +70,11 @@ def nightly_scoring(
     run_id: int | None = None,
     output_dir: str | None = None,
 ) -> tuple[DataFrame, dict[str, str]]:
-    """Score, write back, validate and record one nightly run."""
+    """Score, write back, validate and record one nightly run.
+
+    An error closes the run as Failed, with a notice, before it is raised. A run id
+    that the table already holds is replaced, so a repeated run is stored once.
+    """
     out = output_dir or new_output_dir(spark, "nightly")
     run_id = run_id if run_id is not None else run_id_for(as_of)
     now = as_utc(as_of)
@@ -56,49 +86,31 @@ def nightly_scoring(
             [(run_id, status, now, completed, scored, bundle.model_version, error, metrics, now)], RUN_SCHEMA
         )
 
-    write_snapshot(runs.unionByName(run_row("Running")), f"{out}/scoring_runs_started")
+    def record(row, name="scoring_runs"):
+        write_snapshot(runs.filter(F.col("id") != run_id).unionByName(row), f"{out}/{name}")
+
+    def fail(reason):
+        failed = run_row("Failed", now, 0, reason)
+        write_snapshot(messages.failure_outbox(failed, DATA_TEAM), f"{out}/failure_outbox")
+        record(failed)
+
+    record(run_row("Running"), "scoring_runs_started")
     try:
         scoring_export(accounts)
+        new_accounts = _write_scores(accounts, bundle, now, run_id, out)
+        fresh = aggregates.score_freshness(new_accounts, now).first()
+        metrics = aggregates.run_metrics(new_accounts, now).first()
     except EmptyExportError as err:
-        failed = run_row("Failed", now, 0, str(err))
-        write_snapshot(runs.unionByName(failed), f"{out}/scoring_runs")
-        write_snapshot(messages.failure_outbox(failed, DATA_TEAM), f"{out}/failure_outbox")
-        empty = spark.createDataFrame([], _RESULT_SCHEMA)
-        return empty, {"scoring_runs": f"{out}/scoring_runs"}
-
-    scores = model.score_accounts(accounts, bundle, now).select(
-        F.col("id").alias("account_id"),
-        "churn_probability",
-        "risk_tier",
-        "churn_drivers",
-        "last_scored_at",
-    )
-    new_accounts = write_snapshot(updates.apply_scores(accounts, scores, now), f"{out}/accounts")
-    history = new_accounts.filter(F.col("last_scored_at") == ts_lit(now)).select(
-        stable_id("score", F.col("id"), F.lit(run_id)).alias("id"),
-        F.col("id").alias("account_id"),
-        F.lit(run_id).cast("bigint").alias("scoring_run_id"),
-        "churn_probability",
-        "risk_tier",
-        parse_drivers(F.col("churn_drivers")).cast(DRIVERS).alias("churn_drivers"),
-        F.col("last_scored_at").alias("scored_at"),
-        ts_lit(now).alias("landed_at"),
-    )
-    write_snapshot(history, f"{out}/score_history")
-    fresh = aggregates.score_freshness(new_accounts, now).first()
-    metrics = aggregates.run_metrics(new_accounts, now).first()
+        fail(str(err))
+        return spark.createDataFrame([], _RESULT_SCHEMA), {"scoring_runs": f"{out}/scoring_runs"}
+    except Exception as err:
+        fail(f"{type(err).__name__}: {err}"[:MAX_REASON])
+        raise
     if fresh["valid"]:
-        closed = run_row(
-            "Completed",
-            now,
-            int(fresh["scored"]),
-            None,
-            (metrics["earliest_score"], metrics["latest_score"], dict(metrics["tier_distribution"] or {})),
-        )
+        found = (metrics["earliest_score"], metrics["latest_score"], dict(metrics["tier_distribution"] or {}))
+        record(run_row("Completed", now, int(fresh["scored"]), None, found))
     else:
-        closed = run_row("Failed", now, 0, "no fresh scores after the run")
-        write_snapshot(messages.failure_outbox(closed, DATA_TEAM), f"{out}/failure_outbox")
-    write_snapshot(runs.unionByName(closed), f"{out}/scoring_runs")
+        fail("no fresh scores after the run")
     result = updates.score_columns(new_accounts)
     return result, {t: f"{out}/{t}" for t in ("accounts", "score_history", "scoring_runs")}
 
