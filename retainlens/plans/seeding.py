@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlens.functions import drivers_json, parse_drivers, round_half_up, stable_id, tier_of, ts_lit
-from retainlens.operators import features, model, updates
+from retainlens.functions import as_utc, drivers_json, keyed_uniform, parse_drivers, round_half_up, stable_id, tier_of, ts_lit
+from retainlens.operators import aggregates, features, model, updates
+from retainlens.operators.ranking import global_rank
 from retainlens.plans.clock import report_clock
+from retainlens.plans.nightly import RUN_SCHEMA, run_id_for
 from retainlens.plans.training import current_bundle
 from retainlens.schema import FEATURES, FLAG_COLUMNS
 from retainlens.sources.tables import new_output_dir, read_table, write_snapshot
@@ -113,14 +115,13 @@ def normalize_accounts(seed: DataFrame) -> DataFrame:
 def recover_attributes(accounts: DataFrame, raw_subscribers: DataFrame) -> DataFrame:
     """Platform tier and eight flags recovered from the raw file by customer id.
 
-    Repeated customer ids in the raw file are reduced to one row first; an
-    account with no matching row keeps its defaults (Basic, flags false).
+    Of repeated customer ids in the raw file, the row with the largest values
+    counts, as a whole; an account with no matching row keeps its defaults
+    (Basic, flags false).
     """
     mapped = features.map_subscribers(features.subscriber_scan(raw_subscribers))
-    one = mapped.groupBy("customer_id").agg(
-        F.first("platform_tier", ignorenulls=True).alias("_tier"),
-        *[F.max(c).alias(f"_{c}") for c in RECOVERED_FLAGS],
-    )
+    whole = F.struct(F.col("platform_tier").alias("_tier"), *[F.col(c).alias(f"_{c}") for c in RECOVERED_FLAGS])
+    one = mapped.groupBy("customer_id").agg(F.max(whole).alias("_row")).select("customer_id", "_row.*")
     j = accounts.join(one, "customer_id", "left")
     cols = []
     for c in accounts.columns:
@@ -177,51 +178,73 @@ def run_seed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_normalize_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seed rows conformed to account rows."""
-    return normalize_accounts(run_seed_projection(spark, tables_dir))
+    """The seed file conformed to account rows."""
+    return normalize_accounts(read_table(spark, tables_dir, "seed_file"))
 
 
 def run_recover_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seeded accounts with tier and flags recovered from the raw subscriber file."""
-    seeded = normalize_accounts(run_seed_projection(spark, tables_dir))
+    """Accounts of the seed file with tier and flags recovered from the raw subscriber file."""
+    seeded = run_normalize_accounts(spark, tables_dir)
     return recover_attributes(seeded, read_table(spark, tables_dir, "subscriber_file"))
 
 
-def run_seed_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seed: score subscribers, project, conform, recover, load accounts and an initial run."""
-    clock = report_clock(read_table(spark, tables_dir, "accounts"))
-    seeded = run_recover_attributes(spark, tables_dir)
-    now = ts_lit(clock)
-    accounts = seeded.select(
+def one_account_each(seeded: DataFrame, managers: DataFrame, as_of) -> DataFrame:
+    """One account for each customer id, with a drawn manager where it has a dedicated one.
+
+    Of several rows for a customer the one with the highest churn probability counts.
+    Rows without a customer id can't be told apart and make no account.
+    """
+    now = ts_lit(as_of)
+    others = [c for c in seeded.columns if c not in ("customer_id", "churn_probability")]
+    known = seeded.filter(F.trim("customer_id") != "").groupBy("customer_id")
+    one = known.agg(F.max(F.struct("churn_probability", *others)).alias("_row")).select("customer_id", "_row.*")
+    accounts = one.select(
         stable_id("account", F.col("customer_id")).alias("id"),
-        *[c for c in seeded.columns if c != "customer_id"],
-        F.lit(None).cast("bigint").alias("csm_id"),
+        "churn_probability",
+        *others,
         F.when(F.col("churn_probability").isNotNull(), now).alias("last_scored_at"),
         now.alias("created_at"),
         now.alias("updated_at"),
     )
+    return with_managers(accounts, managers.filter("is_active"))
+
+
+def run_seed_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed: score subscribers, project, conform, recover, load accounts, managers and an initial run."""
+    clock = report_clock(read_table(spark, tables_dir, "accounts"))
+    managers = read_table(spark, tables_dir, "csm_managers")
     out = new_output_dir(spark, "seed")
-    written = write_snapshot(accounts, f"{out}/accounts")
-    write_snapshot(read_table(spark, tables_dir, "csm_managers"), f"{out}/csm_managers")
+    seeded = normalize_accounts(run_seed_projection(spark, tables_dir))
+    complete = recover_attributes(seeded, read_table(spark, tables_dir, "subscriber_file"))
+    written = write_snapshot(one_account_each(complete, managers, clock), f"{out}/accounts")
+    write_snapshot(managers, f"{out}/csm_managers")
+    scores = aggregates.run_metrics(written, clock).first()
+    tiers = dict(scores["tier_distribution"] or {})
+    metrics = (scores["earliest_score"], scores["latest_score"], tiers)
+    now, version = as_utc(clock), current_bundle(spark, tables_dir).model_version
+    run = (run_id_for(clock), "Completed", now, now, sum(tiers.values()), version, None, metrics, now)
+    write_snapshot(spark.createDataFrame([run], RUN_SCHEMA), f"{out}/scoring_runs")
     return written
 
 
-def assign_managers(accounts: DataFrame, managers: DataFrame) -> DataFrame:
-    """A manager for every account with a dedicated manager, drawn by a keyed uniform.
+def with_managers(accounts: DataFrame, managers: DataFrame) -> DataFrame:
+    """Accounts with `csm_id`: a manager for each one that has a dedicated manager, drawn by a keyed uniform.
 
     Managers are numbered with a distributed rank; each account picks number
     ``floor(u * n) + 1``. The numbered manager table is joined by Spark's
     size-based strategy (it is broadcast when small).
     """
-    from retainlens.functions import keyed_uniform
-    from retainlens.operators.ranking import global_rank
-
     numbered = global_rank(managers.select(F.col("id").alias("_mid")), [F.col("_mid").asc()], "_n")
     n = numbered.agg(F.max("_n").alias("_count"))
     pick = (F.floor(keyed_uniform("manager", F.col("id")) * F.col("_count")) + 1).cast("long")
-    wants = accounts.select("id", "has_dedicated_csm").crossJoin(F.broadcast(n)).withColumn("_pick", pick)
+    wants = accounts.crossJoin(F.broadcast(n)).withColumn("_pick", F.when(F.col("has_dedicated_csm"), pick))
     j = wants.join(numbered, wants["_pick"] == numbered["_n"], "left")
-    return j.select("id", F.when(F.col("has_dedicated_csm"), F.col("_mid")).cast("bigint").alias("csm_id"))
+    return j.select(*[c for c in accounts.columns if c != "csm_id"], F.col("_mid").cast("bigint").alias("csm_id"))
+
+
+def assign_managers(accounts: DataFrame, managers: DataFrame) -> DataFrame:
+    """The manager drawn for each account, NULL for one without a dedicated manager."""
+    return with_managers(accounts.select("id", "has_dedicated_csm"), managers).select("id", "csm_id")
 
 
 def run_assign_managers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,15 +94,19 @@ def test_second_touch_one_followup_and_task_per_message(spark, sf_dir):
     msgs = read_table(spark, sf_dir, "outreach_messages")
     iv = read_table(spark, sf_dir, "interventions")
     pending = alerts.pending_followups(msgs, acc, AS_OF)
-    followups, tasks, wins = daily.second_touch(pending, iv, msgs, AS_OF)
+    held = read_table(spark, sf_dir, "tasks")
+    followups, tasks, wins = daily.second_touch(pending, iv, msgs, held, AS_OF)
     n = pending.count()
     assert followups.count() == n and tasks.count() == n
     assert followups.select("id").distinct().count() == n
-    replied = {r.intervention_id for r in msgs.filter(F.col("status") == "Replied").collect()}
+    replied = {r.intervention_id for r in msgs.filter("status = 'Replied' AND sentiment_detected = 'Positive'").collect()}
     for w in wins.collect():
         assert w.intervention_id in replied
     open_ids = {r.id for r in iv.filter(F.col("outcome").isNull()).collect()}
     assert {w.intervention_id for w in wins.collect()} == open_ids & replied
+    sent = msgs.unionByName(followups.drop("first_message_id"), allowMissingColumns=True)
+    again, more_tasks, _ = daily.second_touch(pending, iv, sent, held, AS_OF)
+    assert again.count() == 0 and more_tasks.count() == n
 
 
 def test_seed_rows_cover_every_subscriber(spark, small_dir):
@@ -120,6 +124,9 @@ def test_seed_rows_cover_every_subscriber(spark, small_dir):
     recovered = seeding.recover_attributes(accounts, raw)
     assert recovered.count() == raw.count()
     assert recovered.filter(F.col("platform_tier").isNull()).count() == 0
+    accounts = seeding.one_account_each(recovered, _managers(spark), AS_OF).collect()
+    assert len(accounts) == len({r.id for r in accounts}) == raw.filter("trim(customerID) <> ''").select("customerID").distinct().count()
+    assert all((r.csm_id in (1, 3)) == r.has_dedicated_csm for r in accounts)
 
 
 def test_load_accounts_append_and_replace(spark, small_dir, tmp_path):
