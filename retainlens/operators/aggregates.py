@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainlens.functions import as_utc, round_half_up, ts_lit, utc_week_start, week_start_of
-from retainlens.schema import RISK_TIERS
+from retainlens.schema import ALERT_TIERS, RISK_TIERS
 
 SENT_STATUSES = ["Sent", "Delivered", "Opened", "Replied"]
 FRESHNESS_WINDOW_MINUTES = 30
@@ -243,3 +243,34 @@ def run_tier_counts(history: DataFrame, runs: DataFrame) -> DataFrame:
         "scoring_run_id", "status", "scores", "low", "medium", "high", "critical",
         "avg_churn_probability", "earliest_score", "latest_score",
     )
+
+
+def csm_workload(managers: DataFrame, accounts: DataFrame, tasks: DataFrame, cases: DataFrame, as_of) -> DataFrame:
+    """Accounts, revenue at risk, open and overdue tasks and open cases of each manager.
+
+    One more row, with a NULL manager, counts what has no manager or an unknown one.
+    Each table is counted by manager before the counts are put together.
+    """
+    at_risk = F.col("risk_tier").isin(*ALERT_TIERS)
+    owner = F.col("assigned_to").alias("owner")
+    work = accounts.groupBy(F.col("csm_id").alias("owner")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(at_risk).alias("at_risk_accounts"),
+        F.sum(F.when(at_risk, F.col("annual_revenue"))).alias("at_risk_revenue"),
+    )
+    open_tasks = tasks.filter(F.col("status").isin("Open", "InProgress")).groupBy(owner).agg(
+        F.count(F.lit(1)).alias("open_tasks"), F.count_if(F.col("due_date") < ts_lit(as_of)).alias("overdue_tasks")
+    )
+    open_cases = cases.filter(F.col("status").isin("Open", "InProgress", "Escalated")).groupBy(owner).agg(
+        F.count(F.lit(1)).alias("open_cases")
+    )
+    for counted in (open_tasks, open_cases):
+        work = work.unionByName(counted, allowMissingColumns=True)
+    known = work.join(managers.select(F.col("id").alias("known")), F.col("owner") == F.col("known"), "left")
+    counts = ["accounts", "at_risk_accounts", "at_risk_revenue", "open_tasks", "overdue_tasks", "open_cases"]
+    totals = known.groupBy("known").agg(*[F.sum(c).alias(c) for c in counts])
+    nobody = managers.sparkSession.createDataFrame([(None, None)], "csm_id bigint, name string")
+    owners = managers.select(F.col("id").alias("csm_id"), "name").unionByName(nobody)
+    joined = owners.join(totals, F.col("csm_id").eqNullSafe(F.col("known")), "left")
+    types = {"at_risk_revenue": "decimal(22,2)"}
+    return joined.select("csm_id", "name", *[F.coalesce(c, F.lit(0)).cast(types.get(c, "bigint")).alias(c) for c in counts])

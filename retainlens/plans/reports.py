@@ -193,3 +193,32 @@ SELECT s.scoring_run_id, r.status, count(*) AS scores,
 FROM s LEFT JOIN scoring_runs r ON r.id = s.scoring_run_id
 GROUP BY s.scoring_run_id, r.status
 """
+
+
+def run_csm_workload(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """What each customer success manager has to look after."""
+    names = ("csm_managers", "accounts", "tasks", "cases")
+    managers, accounts, tasks, cases = (read_table(spark, tables_dir, name) for name in names)
+    return agg.csm_workload(managers, accounts, tasks, cases, report_clock(accounts, as_of))
+
+
+CSM_WORKLOAD_SQL = """
+WITH clock AS (SELECT date_trunc('day', max(last_scored_at) AT TIME ZONE 'UTC') + INTERVAL 1 DAY AS as_of FROM accounts),
+work AS (
+  SELECT csm_id AS owner, 'account' AS kind, risk_tier IN ('High', 'Critical') AS urgent, annual_revenue AS revenue FROM accounts
+  UNION ALL
+  SELECT assigned_to, 'task', due_date < clock.as_of AT TIME ZONE 'UTC', 0 FROM tasks, clock WHERE status IN ('Open', 'InProgress')
+  UNION ALL
+  SELECT assigned_to, 'case', false, 0 FROM cases WHERE status NOT IN ('Resolved', 'Closed')),
+owned AS (SELECT m.id, w.* FROM work w LEFT JOIN csm_managers m ON m.id = w.owner),
+owners AS (SELECT id, name FROM csm_managers UNION ALL SELECT NULL, NULL)
+SELECT o.id AS csm_id, o.name,
+  count(*) FILTER (kind = 'account') AS accounts,
+  count(*) FILTER (kind = 'account' AND urgent) AS at_risk_accounts,
+  CAST(coalesce(sum(revenue) FILTER (kind = 'account' AND urgent), 0) AS DECIMAL(22, 2)) AS at_risk_revenue,
+  count(*) FILTER (kind = 'task') AS open_tasks,
+  count(*) FILTER (kind = 'task' AND urgent) AS overdue_tasks,
+  count(*) FILTER (kind = 'case') AS open_cases
+FROM owners o LEFT JOIN owned w ON w.id IS NOT DISTINCT FROM o.id
+GROUP BY o.id, o.name
+"""
