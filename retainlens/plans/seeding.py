@@ -10,7 +10,9 @@ accounts with a resolved manager.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainlens.functions import as_utc, drivers_json, keyed_uniform, parse_drivers, round_half_up, stable_id, tier_of, ts_lit
@@ -19,7 +21,7 @@ from retainlens.operators.ranking import global_rank
 from retainlens.plans.clock import report_clock
 from retainlens.plans.nightly import RUN_SCHEMA, run_id_for
 from retainlens.plans.training import current_bundle
-from retainlens.schema import FEATURES, FLAG_COLUMNS
+from retainlens.schema import ENUMS, FEATURES, FLAG_COLUMNS
 from retainlens.sources.tables import new_output_dir, read_table, write_snapshot
 
 # Prefix of generated account names and the domain of generated emails.
@@ -132,12 +134,22 @@ def recover_attributes(accounts: DataFrame, raw_subscribers: DataFrame) -> DataF
     return j.select(*cols, F.coalesce(F.col("_tier"), F.lit("Basic")).alias("platform_tier"))
 
 
+def valid_requests(requests: DataFrame) -> DataFrame:
+    """Requests for new accounts that carry all required values and only declared ones."""
+    required = ("name", "email", "annual_revenue", "monthly_charges", "plan_type", "tenure_months", "platform_tier")
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in required])
+    enums = {"plan_type": "plan_type", "platform_tier": "platform_tier", "events_per_month_trend": "event_trend"}
+    declared = [F.col(c).isNull() | F.col(c).isin(*ENUMS[enum]) for c, enum in enums.items()]
+    return requests.filter(reduce(Column.__and__, declared, complete))
+
+
 def onboard_accounts(new_rows: DataFrame, managers: DataFrame, as_of) -> DataFrame:
     """New, unscored accounts: last login from idle days and a resolved manager."""
     now = ts_lit(as_of)
     resolved = updates.resolve_manager(new_rows, managers)
+    key = ["request_id"] if "request_id" in new_rows.columns else ["email", "name"]
     return resolved.select(
-        stable_id("account", F.col("email"), F.col("name"), F.unix_micros(now)).alias("id"),
+        stable_id("account", *map(F.col, key), F.unix_micros(now)).alias("id"),
         "name",
         "email",
         "company_name",
@@ -170,6 +182,29 @@ def onboard_accounts(new_rows: DataFrame, managers: DataFrame, as_of) -> DataFra
     )
 
 
+def run_resolve_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manager of each requested account."""
+    requests, managers = (read_table(spark, tables_dir, t) for t in ("account_requests", "csm_managers"))
+    resolved = updates.resolve_manager(requests, managers)
+    return resolved.select("request_id", "email", "has_dedicated_csm", "csm_email", "csm_id")
+
+
+def run_onboard_accounts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Append the valid requests to accounts and return the new accounts."""
+    requests, managers, accounts = (read_table(spark, tables_dir, t) for t in ("account_requests", "csm_managers", "accounts"))
+    out = new_output_dir(spark, "onboarding")
+    new = write_snapshot(onboard_accounts(valid_requests(requests), managers, report_clock(accounts, as_of)), f"{out}/new")
+    load_accounts(spark, tables_dir, updates.not_in(new, accounts), out)
+    return new
+
+
+def run_load_accounts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The accounts table with the valid requests appended."""
+    requests, managers, accounts = (read_table(spark, tables_dir, t) for t in ("account_requests", "csm_managers", "accounts"))
+    new = onboard_accounts(valid_requests(requests), managers, report_clock(accounts, as_of))
+    return load_accounts(spark, tables_dir, updates.not_in(new, accounts), new_output_dir(spark, "load"))
+
+
 def run_seed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored subscribers projected into seed rows."""
     bundle = current_bundle(spark, tables_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainlens.functions import parse_drivers, plain_decimal
-from retainlens.schema import DRIVERS, SUBSCRIBER_SCHEMA
+from retainlens.schema import DRIVERS, FLAG_COLUMNS, SUBSCRIBER_SCHEMA
 
 CSV_OPTIONS = {
     "header": "true",
@@ -64,14 +64,23 @@ def account_score_text(accounts: DataFrame, session_tz: str) -> DataFrame:
     )
 
 
+# Fields of an account in API payloads that scoring reads, and its contact.
+API_ACCOUNT = (
+    "struct<id: bigint, name: string, email: string, tenure_months: int, monthly_charges: double, "
+    "annual_revenue: double, days_since_last_login: int, events_per_month_trend: string, "
+    "support_ticket_velocity: double, plan_type: string, platform_tier: string, "
+    + ", ".join(f"{flag}: boolean" for flag in FLAG_COLUMNS)
+    + ">"
+)
 ACCOUNTS_PAYLOAD_KEYS = ["accounts", "data", "results"]
 
 
-def json_payload_records(payloads: DataFrame, record_schema: str, column: str = "value") -> DataFrame:
+def json_payload_records(payloads: DataFrame, record_schema: str, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per record of landed API payloads, whatever the envelope.
 
     A bare list is used as is; otherwise the first non-empty list among the
-    envelope keys. Each payload is one row, so the work spreads over files.
+    envelope keys. Each payload is one row, so the work spreads over files. Columns of
+    the payload named in `keep` come first in each record.
     """
     text = F.trim(F.col(column))
     as_list = F.from_json(text, f"array<{record_schema}>")
@@ -79,7 +88,19 @@ def json_payload_records(payloads: DataFrame, record_schema: str, column: str =
     pick = F.when(text.startswith("["), as_list)
     for k in ACCOUNTS_PAYLOAD_KEYS:
         pick = pick.when(F.size(envelope[k]) > 0, envelope[k])
-    return payloads.select(F.explode(pick).alias("r")).select("r.*")
+    return payloads.select(*keep, F.explode(pick).alias("r")).select(*keep, "r.*")
+
+
+def latest_api_accounts(payloads: DataFrame) -> DataFrame:
+    """One row per account of landed API pages (`payload_id`, `landed_at`, `body`), the newest record.
+
+    Fields that a record leaves out are NULL; records without an id are dropped.
+    """
+    page = ("landed_at", "payload_id")
+    records = json_payload_records(payloads, API_ACCOUNT, "body", page).filter(F.col("id").isNotNull())
+    record = F.struct(*[c for c in records.columns if c not in page])
+    newest = F.max_by(record, F.struct(*page, record)).alias("r")
+    return records.groupBy("id").agg(newest).select("r.*")
 
 
 def score_payloads(accounts: DataFrame, batch_size: int = 500) -> DataFrame:

@@ -6,11 +6,12 @@ Names and emails below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from retainlens.operators import alerts, updates
-from retainlens.plans import daily, seeding
+from retainlens.plans import daily, maintenance, seeding
 from retainlens.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 6, 29, tzinfo=dt.timezone.utc)
@@ -144,3 +145,37 @@ def test_load_accounts_append_and_replace(spark, small_dir, tmp_path):
     assert replaced.count() == 1
     for t in ("interventions", "tasks", "cases", "score_history", "csm_managers"):
         assert spark.read.parquet(str(tmp_path / "r" / t)).count() == 0
+
+
+def test_only_valid_requests_become_accounts(spark, small_dir):
+    requests = read_table(spark, small_dir, "account_requests")
+    valid = {r.request_id for r in seeding.valid_requests(requests).collect()}
+    for r in requests.collect():
+        needed = (r.name, r.email, r.annual_revenue, r.monthly_charges, r.tenure_months)
+        sound = r.plan_type in ("Starter", "Pro", "Enterprise") and r.platform_tier in ("Free", "Basic", "Premium")
+        sound = sound and r.events_per_month_trend in (None, "Declining", "Stable", "Increasing")
+        assert (r.request_id in valid) == (sound and None not in needed)
+    new = seeding.run_onboard_accounts(spark, small_dir)
+    assert new.select("id").distinct().count() == new.count() == len(valid)
+    assert seeding.run_load_accounts(spark, small_dir).count() == read_table(spark, small_dir, "accounts").count() + len(valid)
+
+
+def test_newest_api_record_of_each_account(spark, small_dir):
+    pages = sorted(read_table(spark, small_dir, "api_payloads").collect(), key=lambda r: (r.landed_at, r.payload_id))
+    newest = {}
+    for page in pages:
+        body = json.loads(page.body)
+        records = body if isinstance(body, list) else next((body[k] for k in ("accounts", "data", "results") if body.get(k)), [])
+        newest |= {r["id"]: (r.get("name"), r.get("streaming_tv")) for r in records if r.get("id") is not None}
+    got = maintenance.run_json_accounts_scan(spark, small_dir).collect()
+    assert {r.id: (r.name, r.streaming_tv) for r in got} == newest and len(got) == len(newest)
+
+
+def test_seeding_loads_accounts_and_an_initial_run(spark, small_dir, tmp_path, monkeypatch):
+    from test_model import fixed_bundle
+
+    monkeypatch.setattr(seeding, "current_bundle", lambda *_: fixed_bundle())
+    monkeypatch.setattr(seeding, "new_output_dir", lambda *_: str(tmp_path / "seed"))
+    accounts = seeding.run_seed_accounts(spark, small_dir)
+    run = spark.read.parquet(str(tmp_path / "seed" / "scoring_runs")).collect()
+    assert [(r.status, r.accounts_scored) for r in run] == [("Completed", accounts.count())]
