@@ -4,9 +4,9 @@ Repeated deliveries of an id are dropped however late they arrive, so the
 de-duplication keeps one key per id in the checkpointed state store (no
 watermark, because no row may be dropped for lateness). Rows are written to
 a Parquet table partitioned by the UTC date of ``scored_at``; before the write
-each micro-batch is regrouped by date and a small hash of the id, so a batch
-writes at most ``FILES_PER_DATE`` files per date instead of one per task and
-date, and a busy date is still spread over that many tasks.
+each micro-batch is regrouped by date and a hash of the id, so that a night whose
+scores all have one date is still written by a quarter of the shuffle partitions,
+and a batch with many dates doesn't write a file per task and date.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from retainlens.functions import utc_date
 
-FILES_PER_DATE = 4
-
 
 def score_history_ingest(
     spark: SparkSession,
@@ -25,12 +23,17 @@ def score_history_ingest(
     table: str,
     checkpoint: str,
     stop_after_batches: int | None = None,
+    files_per_date: int | None = None,
 ):
-    """Land a score stream; ``source`` is a (reader, path) pair."""
+    """Land a score stream; ``source`` is a (reader, path) pair.
+
+    ``files_per_date`` is the most files, and tasks, a batch writes for one date.
+    """
+    files_per_date = files_per_date or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
     reader, path = source
     scores = reader.parquet(path)
     landed = scores.dropDuplicates(["id"]).withColumn("score_date", utc_date(F.col("scored_at")))
-    landed = landed.repartition("score_date", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_DATE)))
+    landed = landed.repartition("score_date", F.pmod(F.xxhash64("id"), F.lit(files_per_date)))
     query = (
         landed.writeStream.format("parquet")
         .option("path", table)
