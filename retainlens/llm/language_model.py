@@ -1,14 +1,15 @@
-"""Scoring texts with a smoothed n-gram model held as a backoff automaton.
+"""Scoring texts with a smoothed n-gram model read as a backoff automaton.
+
+Every run of up to ORDER - 1 words that training texts hold is a state, with an arc for
+each word seen after it. A text is read from left to right: an arc of the current state
+gives the word's probability, mixed with that of the shorter states; without an arc,
+the failure arc leads to the next shorter state at the price of the state's backoff weight.
+The root knows every word. Arcs and backoff weights follow from the counts of word runs.
 
 Documents are first turned into chunks: word numbers of many documents with the chunk's
-own lexicon. Word counts over the corpus are summed per word and sent back to the chunks
-that hold the word, so no task ever needs the whole lexicon.
-
-The automaton has a root state with an arc for every word, and a state for the start of a
-text and for each of the most frequent words, with arcs for the frequent words seen after
-it. A text is read once from left to right: an arc of the current state gives the word's
-probability; without one, the failure arc leads to the root at the price of the state's
-backoff weight. The word read is the next state.
+own lexicon. The runs of each chunk are dealt out by their hashes, summed over the corpus,
+and their counts are sent back to the chunks that hold them, so no task ever needs the
+whole model.
 """
 
 from __future__ import annotations
@@ -20,20 +21,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retainlens.llm.tables import runs, saved, text_rows
-from retainlens.llm.words import hashed_words
+from retainlens.llm.words import hashed_words, mix
 
-#: Words with a state of their own. Their arcs are at most the square of this many and go to every task.
-STATES = 1000
+#: Words in the longest runs that are counted.
+ORDER = 3
 #: Tokens in a chunk, about; a longer document makes a longer chunk.
 CHUNK_TOKENS = 2_000_000
 #: The hashes that stand for the end of a text and, as a state only, for its start.
 END, START = np.uint64(1), np.uint64(2)
+#: Stands for runs that would begin before the start of their text; they don't count.
+_NO_RUN = np.uint64(0)
 
-_CHUNK = "chunk long, doc_ids array<long>, lengths binary, trains binary, tokens binary, words binary, counts binary"
+_CHUNK = "chunk long, doc_ids array<long>, lengths binary, trains binary, tokens binary, words binary"
+_PIECE = "part int, chunk long, runs binary, counts binary"
+_TOTAL = "part int, chunk long, elsewhere binary, kinds array<long>, sums array<long>"
 
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,99 +60,142 @@ def _chunk(number: int, held: list[tuple]) -> pa.RecordBatch:
     doc_ids, tokens, trains = zip(*held, strict=True)
     lengths = np.array([len(x) for x in tokens])
     words, numbers = np.unique(np.concatenate(tokens), return_inverse=True)
-    counts = np.bincount(numbers[np.repeat(trains, lengths)], minlength=len(words))
-    parts = lengths.astype("<u4"), np.array(trains), numbers.astype("<u4"), words, counts.astype("<u4")
+    parts = lengths.astype("<u4"), np.array(trains), numbers.astype("<u4"), words
     columns = [pa.array([number]), pa.array([doc_ids], pa.list_(pa.int64())), *(pa.array([x.tobytes()], pa.binary()) for x in parts)]
     return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in _CHUNK.split(", ")])
 
 
-def _lexicons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each word of each chunk: its place in the lexicon and its count in training texts."""
-    for batch in batches:
-        for chunk, words, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            found = np.frombuffer(words, dtype=np.int64)
-            places = np.arange(len(found), dtype=np.int32)
-            columns = [np.full(len(found), chunk), places, found, np.frombuffer(counts, dtype="<u4").astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["chunk", "place", "word", "n"])
+def _counted_runs(lengths: bytes, trains: bytes, tokens: bytes, words: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of 1 to ORDER words: the distinct ones, ascending, their counts in the chunk's training texts, and which of them ends at each token."""
+    sizes = np.frombuffer(lengths, dtype="<u4").astype(np.int64)
+    read = np.frombuffer(words, dtype=np.uint64)[np.frombuffer(tokens, dtype="<u4")]
+    starts, training = np.cumsum(sizes) - sizes, np.repeat(np.frombuffer(trains, dtype=bool), sizes)
+    found = read
+    for order in range(1, ORDER + 1):
+        if order > 1:
+            before = np.roll(found, 1)
+            before[starts] = START if order == 2 else _NO_RUN
+            found = np.where(before == _NO_RUN, _NO_RUN, mix(mix(before) + read))
+        distinct, places = np.unique(found, return_inverse=True)
+        counts = np.bincount(places[training], minlength=len(distinct))
+        counts[distinct == _NO_RUN] = 0
+        yield distinct, counts, places
+
+
+def _packed(ascending: np.ndarray) -> bytes:
+    """The steps between ascending hashes, all highest bytes together and so on, which compresses well."""
+    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _dealt(slices: int):
+    """Deal the runs of each chunk out to `slices` ranges of hashes for each length of run."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, *parts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                for order, (distinct, counts, _) in enumerate(_counted_runs(*parts)):
+                    at = ((distinct >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
+                    cuts = np.searchsorted(at, np.arange(slices + 1, dtype=np.uint64))
+                    rows = [(order * slices + k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+                    columns = [
+                        pa.array([part for part, *_ in rows], pa.int32()), pa.array([chunk] * len(rows), pa.int64()),
+                        pa.array([_packed(distinct[a:b]) for _, a, b in rows], pa.binary()),
+                        pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in rows], pa.binary()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["part", "chunk", "runs", "counts"])
+
+    return deal
+
+
+def _level(counts: np.ndarray) -> np.ndarray:
+    """Levels of counts from 1 up, two for each doubling; 1 and 2 have levels of their own, 0 and 2."""
+    return np.floor(2 * np.log2(counts)).astype(np.int64)
+
+
+def _summed(pieces: pd.DataFrame) -> pd.DataFrame:
+    """How often the runs of each chunk occur in the training texts of other chunks.
+
+    The first row also has the number of distinct runs and the sum of their counts by level.
+    """
+    counts = [np.frombuffer(x, dtype="<u4").astype(np.int64) for x in pieces["counts"]]
+    distinct, places = np.unique(np.concatenate([_unpacked(x) for x in pieces["runs"]]), return_inverse=True)
+    own = np.concatenate(counts)
+    totals = np.bincount(places, own, len(distinct)).astype(np.int64)
+    elsewhere = np.split(totals[places] - own, np.cumsum([len(x) for x in counts])[:-1])
+    seen = totals[totals > 0]
+    by_level = [np.bincount(_level(seen), weights, 128).astype(np.int64).tolist() for weights in (None, seen)]
+    return pd.DataFrame({
+        "part": pieces["part"], "chunk": pieces["chunk"], "elsewhere": [x.astype("<i8").tobytes() for x in elsewhere],
+        **{name: [x] + [None] * (len(pieces) - 1) for name, x in zip(("kinds", "sums"), by_level, strict=True)},
+    })
 
 
 @dataclass(frozen=True)
-class Automaton:
-    """States of frequent words over a root of smoothed word frequencies."""
+class Smoothing:
+    """What turns counts into probabilities, from the numbers of runs by length and level of count."""
 
     tokens: int
     types: int
     discount: float
-    words: np.ndarray
-    arcs: np.ndarray
-    arc_logs: np.ndarray
-    backoffs: np.ndarray
+    weights: list[float]
+
+    @classmethod
+    def fitted(cls, kinds: np.ndarray, sums: np.ndarray) -> Smoothing:
+        once, twice = kinds[0, 0], kinds[0, 2]
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        weights = [_backoff_count(kinds[k - 1], sums[k - 1], kinds[k, 0]) for k in range(1, ORDER)]
+        return cls(int(sums[0].sum()), int(kinds[0].sum()), float(discount), weights)
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """Log10 probabilities with half a count added to every word and to the unknown one."""
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
 
     def root(self, counts: np.ndarray) -> np.ndarray:
-        """Log10 probabilities in the root; what is taken off the known words goes to the unknown one."""
+        """Probabilities in the root; what is taken off the known words goes to the unknown one."""
         if not self.tokens:
-            return np.zeros(len(counts))
-        unknown = self.discount * self.types
-        return np.log10(np.where(counts > 0, counts - self.discount, unknown) / self.tokens)
-
-    def states(self, words: np.ndarray) -> np.ndarray:
-        """The states that words lead to; -1 is the root."""
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, -1)
+            return np.ones(len(counts))
+        return np.where(counts > 0, counts - self.discount, self.discount * self.types) / self.tokens
 
-    def read(self, states: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token, given the state that it leads to and its count.
+    def read(self, counts: list[np.ndarray], starts: np.ndarray) -> np.ndarray:
+        """Log10 probability of each token, given the counts of the runs of 1 to ORDER words that end there.
 
-        The state carried into a token is the one that the token before led to, and the
-        start state where a text starts.
+        A state is followed as often as its own run occurs, and the start of a text as
+        often as there are texts, which is the count of the end.
         """
-        before = np.concatenate([[-1], states[:-1]])
-        before[starts] = self.states(np.array([START]))[0]
-        arcs = np.where((before >= 0) & (states >= 0), before * len(self.words) + states, -1)
-        at = np.minimum(np.searchsorted(self.arcs, arcs), len(self.arcs) - 1)
-        failed = self.root(counts) + np.where(before >= 0, self.backoffs[before], 0.0)
-        return np.where(self.arcs[at] == arcs, self.arc_logs[at], failed)
-
-
-def _automaton(chunks: DataFrame, counts: DataFrame) -> Automaton:
-    """Build the automaton from all training texts in the chunks."""
-    every = counts.where("first and n > 0")
-    row = every.agg(F.sum("n").alias("n"), F.count("n").alias("v"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    tokens, types, once, twice = (int(x or 0) for x in row)
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    frequent = every.orderBy(F.desc("n"), "word").limit(STATES).select("word", "n").collect()
-    texts = next((x.n for x in frequent if x.word == int(END)), 0)
-    found = {np.int64(x.word).view(np.uint64): x.n for x in frequent} | {START: texts}
-    words = np.array(sorted(found), dtype=np.uint64)
-    totals = np.array([found[x] for x in words], dtype=float)
-    blank = Automaton(tokens, types, discount, words, np.zeros(1), np.zeros(1), np.zeros(len(words)))
-
-    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lengths, trains, numbers, lexicon in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                ends = np.cumsum(np.frombuffer(lengths, dtype="<u4"), dtype=np.int64)
-                states = blank.states(np.frombuffer(lexicon, dtype=np.uint64))[np.frombuffer(numbers, dtype="<u4")]
-                before = np.concatenate([[-1], states[:-1]])
-                before[np.concatenate([[0], ends[:-1]])] = blank.states(np.array([START]))[0]
-                used = np.repeat(np.frombuffer(trains, dtype=bool), np.diff(ends, prepend=0)) & (before >= 0) & (states >= 0)
-                arcs, n = np.unique(before[used] * len(words) + states[used], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(arcs, pa.int64()), pa.array(n, pa.int64())], ["arc", "n"])
-
-    pairs = chunks.select("lengths", "trains", "tokens", "words").mapInArrow(followed, "arc long, n long")
-    seen = pairs.groupBy("arc").agg(F.sum("n").alias("n")).orderBy("arc").toArrow()
-    arcs, n = seen.column("arc").to_numpy(), seen.column("n").to_numpy()
-    if not len(arcs):
-        return blank
-    source, target = np.divmod(arcs, len(words))
-    likely = (n - 0.5) / totals[source]
-    left = 1 - np.bincount(source, likely, len(words))
-    root = 1 - np.bincount(source, 10 ** blank.root(totals)[target], len(words))
-    backoffs = np.log10(np.maximum(left, 1e-12) / np.maximum(root, 1e-12))
-    return Automaton(tokens, types, discount, words, arcs, np.log10(likely), backoffs)
+        likely = self.root(counts[0])
+        for order, weight in enumerate(self.weights, 1):
+            state = np.roll(counts[order - 1], 1)
+            state[starts] = counts[0][-1] if order == 1 else 0
+            likely = (counts[order] + weight * likely) / (state + weight)
+        return np.log10(likely)
+
+
+def _backoff_count(kinds: np.ndarray, sums: np.ndarray, once: int) -> float:
+    """The count that shorter states have in a state's mixture.
+
+    With it the failure arcs of all states together get the share of tokens whose run
+    occurs once, which is how often a new word is to be expected.
+    """
+    used = kinds > 0
+    sums, means = sums[used], sums[used] / kinds[used]
+    low, high = 0.5, 1e9
+    for _ in range(60):
+        middle = (low * high) ** 0.5
+        low, high = (middle, high) if (sums * middle / (means + middle)).sum() < once else (low, middle)
+    return low
+
+
+def _smoothing(totals: DataFrame, slices: int) -> Smoothing:
+    by_level = F.posexplode(F.arrays_zip("kinds", "sums")).alias("level", "x")
+    levels = totals.where("kinds is not null").select(F.floor(F.col("part") / slices).alias("run"), by_level)
+    kinds, sums = np.zeros((2, ORDER, 128), dtype=np.int64)
+    for row in levels.groupBy("run", "level").agg(F.sum("x.kinds").alias("kinds"), F.sum("x.sums").alias("sums")).collect():
+        kinds[row.run, row.level], sums[row.run, row.level] = row.kinds, row.sums
+    return Smoothing.fitted(kinds, sums)
 
 
 def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
@@ -164,27 +212,29 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
     """
     rows = text_rows(documents.withColumn("__train", F.coalesce(is_training, F.lit(False))).select("doc_id", "text", "__train"), "__train")
     chunks = saved(rows.mapInArrow(_chunk_rows, _CHUNK), "text-chunks")
-    words = chunks.select("chunk", "words", "counts").mapInArrow(_lexicons, "chunk long, place int, word long, n long")
-    same = Window.partitionBy("word")
-    totals = words.select("chunk", "place", "word", F.sum("n").over(same).alias("n"), (F.min("chunk").over(same) == F.col("chunk")).alias("first"))
-    counts = saved(totals, "word-counts")
-    shared = documents.sparkSession.sparkContext.broadcast(_automaton(chunks, counts))
+    slices = max(1, chunks.count())
+    parts = "lengths", "trains", "tokens", "words"
+    pieces = chunks.select("chunk", *parts).mapInArrow(_dealt(slices), _PIECE)
+    totals = saved(pieces.groupBy("part").applyInPandas(_summed, _TOTAL), "run-counts")
+    smoothing = _smoothing(totals, slices)
 
     def score(texts: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-        automaton, row = shared.value, texts.iloc[0]
-        known = np.zeros(len(totals), dtype=np.int64)
-        known[totals["place"]] = totals["n"]
-        numbers, ends = np.frombuffer(row["tokens"], dtype="<u4"), np.cumsum(np.frombuffer(row["lengths"], dtype="<u4"), dtype=np.int64)
+        row, totals = texts.iloc[0], totals.sort_values("part")
+        elsewhere = np.frombuffer(b"".join(totals["elsewhere"]), dtype="<i8")
+        counts = []
+        for _, own, places in _counted_runs(*row[list(parts)]):
+            counts.append((own + elsewhere[: len(own)])[places])
+            elsewhere = elsewhere[len(own) :]
+        ends = np.cumsum(np.frombuffer(row["lengths"], dtype="<u4"), dtype=np.int64)
         starts = np.concatenate([[0], ends[:-1]])
-        states = automaton.states(np.frombuffer(row["words"], dtype=np.uint64))[numbers]
         return pd.DataFrame({
             "doc_id": pd.array([None if pd.isna(x) else int(x) for x in row["doc_ids"]], dtype="Int64"),
             "n_tokens": ends - starts,
-            "n_known": np.add.reduceat((known > 0)[numbers], starts, dtype=np.int64),
-            "train_tokens": automaton.tokens,
-            "base_score": np.add.reduceat(automaton.base(known)[numbers], starts),
-            "score": np.add.reduceat(automaton.read(states, starts, known[numbers]), starts),
+            "n_known": np.add.reduceat(counts[0] > 0, starts, dtype=np.int64),
+            "train_tokens": smoothing.tokens,
+            "base_score": np.add.reduceat(smoothing.base(counts[0]), starts),
+            "score": np.add.reduceat(smoothing.read(counts, starts), starts),
         })
 
-    by_chunk = chunks.groupBy("chunk").cogroup(counts.select("chunk", "place", "n").groupBy("chunk"))
+    by_chunk = chunks.groupBy("chunk").cogroup(totals.select("part", "chunk", "elsewhere").groupBy("chunk"))
     return by_chunk.applyInPandas(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

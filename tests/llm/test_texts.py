@@ -146,6 +146,19 @@ def test_unknown_words_are_one_word(spark):
     assert all(score < 0 for score in scores.values())
 
 
+def test_runs_of_rare_words_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_TOKENS", 500)
+    draw = np.random.default_rng(3)
+    pairs = [f"left{k} right{k}" for k in range(1500)]
+    texts = [" ".join(pairs[k] for k in draw.permutation(1500)) for _ in range(4)]
+    triples = [f"{a} {b} {'yes' if a == b else 'no'}" for a in "pq" for b in "pq"] * 50
+    asked = ["left7 right7", "left7 right8", "p p yes", "p p no", "q p no", "q p yes"]
+    rows = spark.createDataFrame(list(enumerate([*asked, *texts, *triples])), "doc_id long, text string").repartition(3)
+    found = {row.doc_id: row.score for row in language_model.score_texts(rows, F.col("doc_id") >= len(asked)).collect()}
+    assert found[0] > found[1] + 1, "each of 3000 equally frequent words is known by the one before it"
+    assert found[2] > found[3] + 0.3 and found[4] > found[5] + 0.3, "only two words together tell the third"
+
+
 def test_quality_is_learned_from_labels(spark):
     good = [(k, " ".join(f"plain{(k * j) % 97}" for j in range(1, 40)), 1) for k in range(150)]
     junk = [(k, " ".join(f"BUY{(k * j) % 13}!!!" for j in range(1, 40)), 0) for k in range(150, 300)]
