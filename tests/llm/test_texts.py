@@ -193,6 +193,8 @@ def test_longest_url_rule_wins(spark):
         "http://notexample.com/de/": ("notexample.com", "/de/", None, "allow"),
         "http://example.com/de/1#top": ("example.com", "/de/1", "example.com/de/", "block"),
         "http://a.net": ("a.net", "", None, "allow"),
+        "https://web.archive.org/web/2020/http://example.net/a": ("web.archive.org", "/web/2020/http://example.net/a", None, "allow"),
+        "https://cdn.example.org/sites/foo.net/logo.png": ("cdn.example.org", "/sites/foo.net/logo.png", None, "allow"),
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
