@@ -1,7 +1,7 @@
 """Document fingerprints that are sums over paragraphs.
 
-Each paragraph (line) is hashed to a wide vector of 16-bit lanes, and a document's
-fingerprint is their sum modulo 2^16. The order of paragraphs doesn't matter, and a
+Each paragraph (line) is hashed to a wide vector of 64-bit lanes, and a document's
+fingerprint is their sum modulo 2^64. The order of paragraphs doesn't matter, and a
 paragraph is inserted or deleted by adding or subtracting its vector. The first lanes
 tell paragraphs apart; the others count signed runs of bytes, so that the angle between
 two fingerprints shows how much text two documents share.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from retainlens.llm.tables import runs, text_rows
 
 #: Lanes that tell paragraphs apart, and lanes that measure likeness (a power of two).
-EXACT_LANES, LIKE_LANES = 16, 128
+EXACT_LANES, LIKE_LANES = 4, 128
 _RUN = 8
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(64 - LIKE_LANES.bit_length())
@@ -30,8 +30,8 @@ _SHIFT = np.uint64(64 - LIKE_LANES.bit_length())
 def fingerprint(text: bytes) -> np.ndarray:
     """The sum of the vectors of the text's lines; fingerprints are added and subtracted as they are."""
     lines = text.split(b"\n")
-    digests = b"".join(hashlib.blake2b(line, digest_size=2 * EXACT_LANES).digest() for line in lines)
-    exact = np.frombuffer(digests, dtype="<u2").reshape(-1, EXACT_LANES).sum(0, dtype=np.uint16)
+    digests = b"".join(hashlib.blake2b(line, digest_size=8 * EXACT_LANES).digest() for line in lines)
+    exact = np.frombuffer(digests, dtype="<u8").reshape(-1, EXACT_LANES).sum(0, dtype=np.uint64)
     pad = bytes(_RUN - 1)
     data = pad + pad.join(lines) + bytes(2 * _RUN)
     starts = len(data) - 2 * _RUN
@@ -39,24 +39,24 @@ def fingerprint(text: bytes) -> np.ndarray:
     windows = np.concatenate([np.frombuffer(data, dtype="<u8", count=whole, offset=k) for k in range(_RUN)])
     slots = ((windows[windows != 0] * _FACTOR) >> _SHIFT).view(np.int64)
     counts = np.bincount(slots, minlength=2 * LIKE_LANES)
-    return np.concatenate([exact, (counts[::2] - counts[1::2]).astype(np.uint16)])
+    return np.concatenate([exact, (counts[::2] - counts[1::2]).astype(np.uint64)])
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """From 0 (nothing in common) to 1 (equal): the cosine of the lanes that measure likeness."""
     if np.array_equal(a, b):
         return 1.0
-    x, y = (v[EXACT_LANES:].view(np.int16).astype(float) for v in (a, b))
+    x, y = (v[EXACT_LANES:].view(np.int64).astype(float) for v in (a, b))
     size = np.sqrt((x @ x) * (y @ y))
     return float(min(1.0, max(0.0, x @ y / size))) if size else 0.0
 
 
 def as_text(vector: np.ndarray) -> str:
-    return vector.astype("<u2").tobytes().hex()
+    return vector.astype("<u8").tobytes().hex()
 
 
 def from_text(text: str) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex(text), dtype="<u2").astype(np.uint16)
+    return np.frombuffer(bytes.fromhex(text), dtype="<u8").astype(np.uint64)
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:

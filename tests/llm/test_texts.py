@@ -126,6 +126,12 @@ def test_fingerprints_add_up_and_tell_likeness(documents):
     assert found[2].near_next == 1 and found[2].fingerprint == found[1].fingerprint and found[3].near_edited > 0.4
 
 
+@pytest.mark.parametrize("text", ["a" * 100_000, "the same line again\n" * 150_000])
+def test_long_repetitive_texts_are_like_their_edited_copies(text):
+    whole, edited = (fingerprints.fingerprint(x.encode()) for x in (text, text[: len(text) * 2 // 3] + "another end"))
+    assert fingerprints.likeness(whole, edited) > 0.99
+
+
 def test_base_scores_follow_word_counts(documents):
     found = {row.doc_id: row for row in language_model.score_texts(documents, F.col("doc_id") % 5 != 1).collect()}
     counts = Counter(x for doc_id, text in TEXTS.items() if doc_id % 5 != 1 for x in [*words(text), 0])
