@@ -224,6 +224,24 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_usual_licence_files_and_headers_are_known(spark):
+    full = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    gpl = full["GPL-2.0"].split("name of author>\n\n")[1].split("\n\nAlso add")[0]
+    apache = full["Apache-2.0"].split("[name of copyright owner]\n\n")[1]
+    # The names of authors and programs are made up for this test.
+    files = {
+        **{f"{name}/LICENSE": (name, "Copyright (c) 2020 Ann Example\n\n" + text) for name, text in full.items()},
+        "a.c": ("GPL-2.0", "/*\n * Sorts numbers.\n" + "\n".join(" * " + x.strip() for x in gpl.split("\n")) + "\n */\n\nint main() {}"),
+        "a.py": ("Apache-2.0", "\n".join("# " + x.strip() for x in apache.split("\n")) + "\n\nimport os"),
+        "b.py": ("GPL-3.0", "# SPDX-License-Identifier: GPL-3.0-or-later\nimport os"),
+        "c.md": ("MIT", "Sorter puts long lists of numbers in order. Released under the MIT License. Ask Ann for help with it."),
+        "d.js": ("MIT", "// " + full["MIT"].replace("\n", "\n// ")),
+    }
+    rows = spark.createDataFrame([(k, path, text) for k, (path, (_, text)) in enumerate(files.items())], "doc_id long, path string, text string")
+    found = {row.path: (row.license, row.inherited_from) for row in licenses.scan_licenses(rows).collect()}
+    assert found == {path: (name, None) for path, (name, _) in files.items()}
+
+
 @pytest.mark.parametrize("apply", [
     similar.similar_documents, lines.drop_common_lines, fingerprints.compare_with_edits, fingerprints.fingerprint_documents,
     lambda d: language_model.score_texts(d, F.lit(True)), lambda d: quality.score_documents(d, d.selectExpr("doc_id", "1 quality")),
