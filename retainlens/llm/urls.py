@@ -30,9 +30,14 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://[^/?#]*([^?#]*)", 1)
 
 
+def _whole_tokens(host: str, path: str) -> list[str]:
+    """The rule's tokens that its URLs hold whole; where the path breaks off, theirs may go on."""
+    return re.findall(_TOKEN, host) + re.findall(rf"{_TOKEN}(?=[./])", path)
+
+
 def _rule_table(pages: DataFrame, rules: Sequence[tuple[str, str]], tokens: DataFrame) -> DataFrame:
     """`rule`, `decision`, `pattern` and `token`, the literal token found in the fewest URLs."""
-    rows = [(rule, decision, rf"^(?s:(?:[^/]*\.)?{re.escape(host)}{re.escape('/' + path)}.*)$", re.findall(_TOKEN, rule) or [""]) for decision, rule in rules for host, _, path in [rule.partition("/")]]
+    rows = [(rule, decision, rf"^(?s:(?:[^/]*\.)?{re.escape(host)}{re.escape('/' + path)}.*)$", _whole_tokens(host, path) or [""]) for decision, rule in rules for host, _, path in [rule.partition("/")]]
     table = pages.sparkSession.createDataFrame(rows, "rule string, decision string, pattern string, tokens array<string>")
     used = sorted({token for *_, own in rows for token in own})
     counts = tokens.where(F.col("token").isin(used)).groupBy("token").count()

@@ -224,6 +224,12 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_url_rules_may_end_inside_a_word(spark):
+    pages = spark.createDataFrame([(1, "http://example.com/ads/x"), (2, "http://example.com/bad")], "page_id long, url string")
+    found = {row.page_id: row.verdict for row in urls.judge_urls(pages, [("block", "example.com/ad")]).collect()}
+    assert found == {1: "block", 2: "allow"}
+
+
 def test_usual_licence_files_and_headers_are_known(spark):
     full = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
     gpl = full["GPL-2.0"].split("name of author>\n\n")[1].split("\n\nAlso add")[0]
