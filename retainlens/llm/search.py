@@ -78,13 +78,18 @@ def _searcher(shared, k: int):
         best: list[list[tuple[int, int]]] = [[] for _ in ids]
         for batch in (b.slice(at, BLOCK) for b in batches for at in range(0, b.num_rows, BLOCK)):
             candidates, of = _matrix(batch.column(1).to_pylist(), queries.shape[1]), batch.column(0).to_numpy()
+            present = np.isin(ids, of)
             for row, (own, query) in enumerate(zip(ids, queries, strict=True)):
-                scores = _scores(query, candidates)
-                least = np.partition(scores, -(k + 1))[-(k + 1)] if len(scores) > k else scores.min()
+                scores, others = _scores(query, candidates), of
+                if present[row]:
+                    scores, others = scores[of != own], of[of != own]
+                    if not len(scores):
+                        continue
+                least = np.partition(scores, -k)[-k] if len(scores) > k else scores.min()
                 if len(best[row]) == k:
                     least = max(least, -best[row][-1][0])
                 near = np.flatnonzero(scores >= least)
-                more = [(-int(scores[at]), int(of[at])) for at in near[np.lexsort((of[near], -scores[near]))[: k + 1]] if of[at] != own]
+                more = [(-int(scores[at]), int(others[at])) for at in near[np.lexsort((others[near], -scores[near]))[:k]]]
                 best[row] = sorted(best[row] + more)[:k]
         rows = [(int(own), vec_id, -score) for own, found in zip(ids, best, strict=True) for score, vec_id in found]
         yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["query_id", "vec_id", "score"], dtype="int64"), preserve_index=False)

@@ -192,6 +192,13 @@ def test_best_vectors_are_exact(spark):
     assert sorted(found) == wanted
 
 
+def test_repeated_query_rows_take_no_places(spark):
+    vectors = [(1, [9.0])] * 4 + [(k, [float(k)]) for k in (2, 3, 4)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").coalesce(1)
+    found = [row.vec_id for row in search.top_matches(table, F.col("vec_id") == 1, 2).orderBy("rank").collect()]
+    assert found == [4, 3]
+
+
 def test_longest_url_rule_wins(spark):
     cases = {
         "http://a.net/x": ("a.net", "/x", "net/", "block"),
