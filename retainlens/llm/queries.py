@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlens.llm import bpe, fingerprints, language_model, lines, packing, quality, search, similar, urls
+from retainlens.llm import bpe, fingerprints, language_model, lines, packing, periods, pieces, quality, search, similar, turns, urls
 from retainlens.llm.tables import in_fold
 from retainlens.sources.tables import read_table
 
@@ -74,3 +74,36 @@ def line_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def encoded_piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode and decode all documents with the sentence-piece vocabulary."""
+    return pieces.digest_encodings(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def longest_runs(documents: DataFrame) -> DataFrame:
+    """The run that repeats most often in each document, with digests of all runs and of the collapsed text.
+
+    Equal exponents (length by period) are decided by the smaller start, then the smaller
+    period; a document without runs has nulls.
+    """
+    found = periods.collapse_runs(documents)
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    best = F.aggregate("runs", none, lambda best, run: F.when(run.length * best.period <= best.length * run.period, best).otherwise(run))
+    lines_of_runs = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines_of_runs, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def repair_audits(damaged: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation, with a digest of the repaired turns."""
+    repaired = turns.repair_conversations(damaged, conversations)
+    lines_of_turns = F.transform("repaired", lambda turn: F.concat_ws(":", turn.role, turn.text))
+    return repaired.select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", F.col("edits").alias("audit"),
+        F.sha2(F.array_join(lines_of_turns, "\n"), 256).alias("repaired_sha256"),
+    )
