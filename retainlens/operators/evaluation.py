@@ -29,35 +29,43 @@ def score_label_counts(df: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
-def _auc_from_ordered(g: DataFrame, order_col: str) -> DataFrame:
+def _auc_from_ordered(g: DataFrame, order_col: str, groups: tuple[str, ...] = ()) -> DataFrame:
     """AUC from (order value, pos, neg) rows, ties within a row counting half.
 
-    The partitioned rows are written once and read for both steps, so that the
-    offsets belong to the very partitions that they are added to.
+    With ``groups`` there is one AUC for each group. The partitioned rows are
+    written once and read for both steps, so that the offsets belong to the very
+    partitions that they are added to.
     """
     parts = write_snapshot(
-        g.repartitionByRange(_partitions(g), order_col).withColumn("_p", F.spark_partition_id()),
+        g.repartitionByRange(_partitions(g), *groups, order_col).withColumn("_p", F.spark_partition_id()),
         new_output_dir(g.sparkSession, "auc"),
     )
-    per_part = parts.groupBy("_p").agg(F.sum("neg").alias("_pn"))
-    offsets = per_part.select(
-        "_p",
-        F.coalesce(
-            F.sum("_pn").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-    )
-    w = Window.partitionBy("_p").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    per_part = parts.groupBy(*groups, "_p").agg(F.sum("neg").alias("_pn"))
+    lower_parts = Window.partitionBy(*groups).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(*groups, "_p", F.coalesce(F.sum("_pn").over(lower_parts), F.lit(0)).alias("_off"))
+    if not groups:
+        offsets = F.broadcast(offsets)
+    w = Window.partitionBy(*groups, "_p").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     below = F.col("_off") + F.coalesce(F.sum("neg").over(w), F.lit(0))
     twice = F.col("pos").cast("decimal(18,0)") * (below * F.lit(2) + F.col("neg")).cast("decimal(19,0)")
-    contrib = parts.join(F.broadcast(offsets), "_p").select("pos", "neg", twice.alias("_twice"))
-    totals = contrib.agg(
+    contrib = parts.join(offsets, [*groups, "_p"]).select(*groups, "pos", "neg", twice.alias("_twice"))
+    totals = contrib.groupBy(*groups).agg(
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
         F.sum("_twice").alias("_twice"),
     )
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_twice").cast("double") / pairs / 2)
-    return totals.select("positives", "negatives", auc.alias("auc"))
+    return totals.select(*groups, "positives", "negatives", auc.alias("auc"))
+
+
+def roc_auc_by_group(counts: DataFrame, groups: list[str], score: str = "s") -> DataFrame:
+    """Exact ROC AUC of every group at once, however many scores or groups there are.
+
+    ``counts`` has a row for each group and distinct score with ``pos`` and ``neg``, the
+    numbers of positive and negative rows. Groups must not be NULL.
+    """
+    return _auc_from_ordered(counts, score, tuple(groups))
 
 
 def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
