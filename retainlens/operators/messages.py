@@ -134,6 +134,22 @@ def escalation_outbox(routed: DataFrame, wording: Wording | None = None) -> Data
     )
 
 
+def negative_reply_outbox(replies: DataFrame, wording: Wording | None = None) -> DataFrame:
+    """A notice to the account's manager, else to the team, for each negative reply."""
+    w = wording or Wording()
+    name, tier = F.coalesce("account_name", F.lit("an account")), F.coalesce("risk_tier", F.lit("unscored"))
+    body = F.concat(
+        F.lit("<p>A customer's reply sounds unhappy: <b>"), _e(name), F.lit("</b>, now at risk tier "), _e(tier),
+        F.lit(".</p><p>Please read message "), F.col("message_id").cast("string"), F.lit(" and get in touch today.</p>"),
+    )
+    return replies.select(
+        "*",
+        F.coalesce("csm_email", F.lit(w.team_address)).alias("recipient"),
+        F.concat(F.lit("Unhappy reply from "), name).alias("subject"),
+        body.alias("body_html"),
+    )
+
+
 # Company names used when an account has none, per template.
 COMPANY_FALLBACK = {"critical": "all of you", "high": "your colleagues"}
 

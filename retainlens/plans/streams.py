@@ -8,7 +8,16 @@ from retainlens.plans.clock import report_clock
 from retainlens.plans.training import current_bundle
 from retainlens.schema import SCORE_HISTORY_SCHEMA
 from retainlens.sources.tables import new_output_dir, read_table, stream_reader
-from retainlens.streaming import history, scoring, tier_alerts
+from retainlens.streaming import history, replies, scoring, tier_alerts
+
+
+#: What the alert streams read from their files at a time, about, so that a backlog is worked off bit by bit.
+BATCH_BYTES = 8 << 30
+
+
+def _in_batches(source: tuple) -> tuple:
+    reader, path = source
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES), path
 
 
 def run_stream_scoring(spark: SparkSession, tables_dir: str, scored_at=None) -> DataFrame:
@@ -26,8 +35,7 @@ def run_stream_tier_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tier moves into High or Critical from the score stream."""
     out = new_output_dir(spark, "stream-tier-alerts")
     tier_alerts.stream_tier_alerts(
-        spark,
-        stream_reader(spark, tables_dir, "score_history", SCORE_HISTORY_SCHEMA),
+        _in_batches(stream_reader(spark, tables_dir, "score_history", SCORE_HISTORY_SCHEMA)),
         read_table(spark, tables_dir, "accounts"),
         f"{out}/sink",
         f"{out}/checkpoint",
@@ -44,3 +52,20 @@ def run_score_history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "account_id", "scoring_run_id", "churn_probability", "risk_tier", "churn_drivers",
         "scored_at", "landed_at", "score_date",
     )
+
+
+def run_negative_reply_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An alert to the account's manager for each reply with negative sentiment."""
+    out = new_output_dir(spark, "negative-replies")
+    messages = read_table(spark, tables_dir, "outreach_messages")
+    accounts, managers = (read_table(spark, tables_dir, name) for name in ("accounts", "csm_managers"))
+    source = _in_batches(stream_reader(spark, tables_dir, "outreach_messages", messages.schema))
+    replies.stream_negative_replies(source, accounts, managers, f"{out}/outbox", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/outbox").select(*replies.ALERT_COLUMNS)
+
+
+NEGATIVE_REPLY_ALERTS_SQL = """
+SELECT o.id AS message_id, o.intervention_id, o.account_id, a.name AS account_name, a.risk_tier, m.email AS csm_email, o.replied_at
+FROM outreach_messages o LEFT JOIN accounts a ON a.id = o.account_id LEFT JOIN csm_managers m ON m.id = a.csm_id
+WHERE o.sentiment_detected = 'Negative'
+"""

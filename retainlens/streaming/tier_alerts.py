@@ -4,8 +4,8 @@ State per account is its current tier and the time of the latest applied
 score. A score is applied only when it is later than that time, so late older
 scores and repeated deliveries are ignored without a separate de-duplication
 state. Within a micro-batch an account's scores are applied in landing order
-(ties by id). The state lives in the checkpoint, so a restarted stream
-continues where it stopped.
+(ties by id). The state is kept on disk and in the checkpoint, so a restarted
+stream continues where it stopped.
 """
 
 from __future__ import annotations
@@ -14,66 +14,64 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from retainlens.schema import ALERT_TIERS
+from retainlens.streaming.runs import append_arrived
 
 MOVE_SCHEMA = "id bigint, account_id bigint, scored_at timestamp, risk_tier string, previous_risk_tier string"
 STATE_SCHEMA = "tier string, last_scored_us bigint"
 
 
-def apply_scores_in_order(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply one account's scores to its state and emit tier moves into alert tiers.
-
-    Vectorised over the account's rows: in landing order, a score applies when
-    its time exceeds every earlier time (the state's included), and the tier
-    before an applied score is that of the previous applied one.
-    """
-    tier, last_us = state.get if state.exists else (None, None)
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    order = np.lexsort((pdf["id"].to_numpy(), pdf["landed_us"].to_numpy()))
-    scored = pdf["scored_us"].to_numpy(dtype=np.int64)[order]
-    floor = np.iinfo(np.int64).min if last_us is None else int(last_us)
-    prior = np.maximum.accumulate(np.concatenate(([floor], scored[:-1])))
-    applied = order[scored > prior]
-    if len(applied) == 0:
-        return
-    tiers = pdf["risk_tier"].to_numpy(dtype=object)[applied]
-    before = np.empty(len(applied), dtype=object)
-    before[0] = tier
-    before[1:] = tiers[:-1]
-    alert = np.isin(tiers, ALERT_TIERS) & (tiers != before)
-    state.update((tiers[-1], int(pdf["scored_us"].to_numpy(dtype=np.int64)[applied[-1]])))
-    if alert.any():
-        rows = pdf.iloc[applied[alert]]
-        yield pd.DataFrame(
-            {
-                "id": rows["id"].to_numpy(),
-                "account_id": rows["account_id"].to_numpy(),
-                "scored_at": rows["scored_at"].to_numpy(),
-                "risk_tier": tiers[alert],
-                "previous_risk_tier": before[alert],
-            }
-        )
+class TierTracker(StatefulProcessor):
+    """Keeps each account's tier and the time of its latest applied score."""
+
+    def init(self, handle) -> None:
+        self.latest = handle.getValueState("latest", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        """Apply the account's scores in landing order and return its moves into alert tiers.
+
+        The scores come in frames of bounded size, of which only 26 bytes a score are kept
+        to put them in order. A score applies when its time exceeds every earlier one, the
+        state's included; the tier before it is that of the previous applied one.
+        """
+        codes = {None: -1}
+        columns = list(zip(*(self._numbers(frame, codes) for frame in rows), strict=True))
+        if not columns:
+            return
+        ids, landed, scored, tiers = map(np.concatenate, columns)
+        order = np.lexsort((ids, landed))
+        ids, scored, tiers = ids[order], scored[order], tiers[order]
+        tier, last = self.latest.get() if self.latest.exists() else (None, np.iinfo(np.int64).min)
+        applied = scored > np.maximum.accumulate(np.concatenate(([last], scored[:-1])))
+        if not applied.any():
+            return
+        ids, scored, tiers = ids[applied], scored[applied], tiers[applied]
+        before = np.concatenate(([codes.setdefault(tier, len(codes) - 1)], tiers[:-1]))
+        names = np.array([name for name in codes if name is not None] + [None], dtype=object)
+        self.latest.update((names[tiers[-1]], int(scored[-1])))
+        moved = np.isin(names[tiers], ALERT_TIERS) & (tiers != before)
+        if moved.any():
+            yield pd.DataFrame({
+                "id": ids[moved], "account_id": key[0], "scored_at": pd.to_datetime(scored[moved], unit="us", utc=True),
+                "risk_tier": names[tiers[moved]], "previous_risk_tier": names[before[moved]],
+            })
+
+    @staticmethod
+    def _numbers(frame: pd.DataFrame, codes: dict) -> tuple[np.ndarray, ...]:
+        """Ids, landing and score times as numbers, and the tiers as short codes."""
+        tiers = [codes.setdefault(tier, len(codes) - 1) for tier in frame["risk_tier"]]
+        return *(frame[name].to_numpy(dtype=np.int64) for name in ("id", "landed_us", "scored_us")), np.array(tiers, dtype=np.int16)
 
 
 def tier_moves(scores: DataFrame) -> DataFrame:
-    """Stateful per-account tier tracking over a (streaming or batch) score frame."""
-    prepared = scores.select(
-        "id",
-        "account_id",
-        "scored_at",
-        "risk_tier",
-        F.unix_micros("scored_at").alias("scored_us"),
-        F.unix_micros("landed_at").alias("landed_us"),
-    )
-    return prepared.groupBy("account_id").applyInPandasWithState(
-        apply_scores_in_order, MOVE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    """Moves into alert tiers of a stream of scores."""
+    times = F.unix_micros("scored_at").alias("scored_us"), F.unix_micros("landed_at").alias("landed_us")
+    return scores.select("id", "account_id", "risk_tier", *times).groupBy("account_id").transformWithStateInPandas(
+        TierTracker(), MOVE_SCHEMA, "append", "none"
     )
 
 
@@ -84,31 +82,16 @@ def alerts_for_open_accounts(moves: DataFrame, accounts: DataFrame) -> DataFrame
 
 
 def stream_tier_alerts(
-    spark: SparkSession,
     source,
     accounts: DataFrame,
     sink: str,
     checkpoint: str,
     stop_after_batches: int | None = None,
-):
-    """Run the alert stream; ``source`` is a (reader, path) pair."""
+) -> None:
+    """Run the alert stream over all that has arrived; ``source`` is a (reader, path) pair."""
     reader, path = source
     alerts = alerts_for_open_accounts(tier_moves(reader.parquet(path)), accounts)
-    query = (
-        alerts.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    if stop_after_batches:
-        while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < stop_after_batches):
-            query.awaitTermination(0.2)
-        query.stop()
-    else:
-        query.awaitTermination()
-    return query
+    append_arrived(alerts, sink, checkpoint, stop_after_batches)
 
 
 def tier_alerts_batch(history: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -267,8 +267,8 @@ def test_stream_tier_alerts_restart_equals_batch(spark, sf_dir, tmp_path):
         reader = spark.readStream.schema(SCORE_HISTORY_SCHEMA).option("maxFilesPerTrigger", 1)
         return reader, src
 
-    tier_alerts.stream_tier_alerts(spark, source(), accounts, sink, ckpt, stop_after_batches=1)
-    tier_alerts.stream_tier_alerts(spark, source(), accounts, sink, ckpt)
+    tier_alerts.stream_tier_alerts(source(), accounts, sink, ckpt, stop_after_batches=1)
+    tier_alerts.stream_tier_alerts(source(), accounts, sink, ckpt)
     got = sorted(tuple(r) for r in spark.read.schema(tier_alerts.MOVE_SCHEMA).parquet(sink).collect())
     want = sorted(tuple(r) for r in tier_alerts.tier_alerts_batch(spark.read.parquet(src), accounts).collect())
     assert got == want
