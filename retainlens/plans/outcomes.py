@@ -1,10 +1,11 @@
-"""Jobs that look back on interventions: what they changed and how well scores had foreseen churn."""
+"""Jobs that follow interventions up: what they changed, how well scores had foreseen churn, and open cases for their managers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retainlens.operators import outcomes as ops
+from retainlens.operators.handoff import case_handoff
 from retainlens.sources.tables import read_table
 
 
@@ -47,3 +48,18 @@ SELECT judged.month, count(*) AS cases, count(*) FILTER (churned) AS churned, av
        avg(score) AS mean_score, avg((score - CAST(churned AS INT)) ** 2) AS brier_score, any_value(roc_auc) AS roc_auc
 FROM judged LEFT JOIN pairs ON pairs.month = judged.month GROUP BY judged.month
 """
+
+
+def run_case_handoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open cases with account profile and conversation, ready for their managers."""
+    return case_handoff(*(read_table(spark, tables_dir, name) for name in ("cases", "accounts", "csm_managers", "outreach_messages")))
+
+
+CASE_HANDOFF_SQL = """
+SELECT c.id AS case_id, c.account_id, c.priority, m.email AS csm_email, a.name AS account_name, a.risk_tier, a.churn_drivers,
+  coalesce((SELECT list({'message_id': o.id, 'sent_at': o.sent_at, 'channel': o.channel, 'subject': o.subject, 'body_html': o.body_html,
+                         'replied_at': o.replied_at, 'sentiment_detected': o.sentiment_detected} ORDER BY o.sent_at, o.id)
+            FROM outreach_messages o WHERE o.intervention_id = c.intervention_id AND o.sent_at IS NOT NULL), []) AS conversation
+FROM cases c LEFT JOIN accounts a ON a.id = c.account_id LEFT JOIN csm_managers m ON m.id = c.assigned_to
+WHERE c.status IN ('Open', 'InProgress', 'Escalated')
+"""

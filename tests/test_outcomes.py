@@ -10,6 +10,7 @@ import pytest
 
 from retainlens.operators.asof import nearest_rows
 from retainlens.operators.evaluation import roc_auc_by_group
+from retainlens.operators.handoff import case_handoff
 from retainlens.operators.outcomes import intervention_impact
 from retainlens.plans import outcomes
 from sql_comparison import assert_same_rows, duck_for
@@ -20,6 +21,7 @@ START = dt.datetime(2026, 3, 1)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("run,sql", [
     (outcomes.run_intervention_impact, outcomes.INTERVENTION_IMPACT_SQL), (outcomes.run_model_performance, outcomes.MODEL_PERFORMANCE_SQL),
+    (outcomes.run_case_handoff, outcomes.CASE_HANDOFF_SQL),
 ])
 def test_matches_sql(spark, folder, run, sql):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
@@ -63,3 +65,20 @@ def test_auc_of_groups_with_ties_and_of_one_class(spark):
     rows = [("a", 1, 2, 1), ("a", 2, 1, 3), ("a", 3, 4, 0), ("b", 1, 5, 0), ("c", 1, 2, 2)]
     found = roc_auc_by_group(spark.createDataFrame(rows, "g string, s long, pos long, neg long"), ["g"]).collect()
     assert {row.g: row.auc for row in found} == {"a": (2 * 0.5 + 1 + 1.5 + 16) / 28, "b": None, "c": 0.5}
+
+
+def test_cases_share_whole_conversations(spark):
+    # These messages are made up for the test.
+    long_body = "<p>word </p>" * 50_000
+    messages = [(5, 1, START, long_body), (4, 1, START, "first"), (6, 1, None, "unsent"), (7, 2, START, "closed case"), (8, None, START, "no intervention")]
+    columns = "'Email' channel, 's' subject, null replied_at, null sentiment_detected"
+    cases = [(1, 1, "Open", 9), (2, 1, "Escalated", None), (3, 2, "Closed", 9), (4, None, "InProgress", 8), (5, 3, "Open", 9)]
+    found = case_handoff(
+        spark.createDataFrame(cases, "id long, intervention_id long, status string, assigned_to long").selectExpr("*", "7L account_id", "'High' priority"),
+        spark.createDataFrame([(7, "Ann", "High", None)], "id long, name string, risk_tier string, churn_drivers string"),
+        spark.createDataFrame([(9, "csm@example.com")], "id long, email string"),
+        spark.createDataFrame(messages, "id long, intervention_id long, sent_at timestamp, body_html string").selectExpr("*", *columns.split(", ")),
+    )
+    conversations = {row.case_id: [(m.message_id, m.body_html) for m in row.conversation] for row in found.collect()}
+    whole = [(4, "first"), (5, long_body)]
+    assert conversations == {1: whole, 2: whole, 4: [], 5: []}
