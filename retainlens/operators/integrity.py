@@ -1,86 +1,111 @@
-"""Checks of the tables around accounts against their declared rules."""
+"""Checking rows against their declared table, and fitting raw records to it.
+
+All rules come from `retainlens.tables`. Every row is marked with what it breaks and
+written once, sound rows apart from the others, so that one pass over a table gives both.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retainlens.schema import ENUMS
-
-
-@dataclass(frozen=True)
-class TableRules:
-    """Value lists, most characters, referenced tables and unique columns besides the id."""
-
-    enums: dict[str, str] = field(default_factory=dict)
-    lengths: dict[str, int] = field(default_factory=dict)
-    references: dict[str, str] = field(default_factory=dict)
-    unique: tuple[str, ...] = ()
+from retainlens.functions import drivers_valid, round_half_up, ts_lit
+from retainlens.sources.tables import write_snapshot
+from retainlens.tables import NOW, TABLES
 
+#: Rules that need the row alone, and those that look at other rows.
+ROW_RULES, LINK_RULES = ("not_null", "enum", "length", "json"), ("foreign_key", "unique")
+_BROKEN = "array<struct<rule:string,column:string>>"
 
-_WORK = {"account_id": "accounts", "intervention_id": "interventions"}
 
-RULES = {
-    "csm_managers": TableRules(lengths={"name": 200, "email": 320, "calendar_id": 500}, unique=("email",)),
-    "scoring_runs": TableRules({"status": "scoring_run_status"}, {"model_version": 100}),
-    "score_history": TableRules(
-        {"risk_tier": "risk_tier"}, references={"account_id": "accounts", "scoring_run_id": "scoring_runs"}
-    ),
-    "interventions": TableRules(
-        {"trigger_risk_tier": "risk_tier", "status": "intervention_status"},
-        {"strategy": 100, "outcome": 100},
-        {"account_id": "accounts", "csm_id": "csm_managers"},
-    ),
-    "outreach_messages": TableRules(
-        {"channel": "outreach_channel", "status": "message_status", "sentiment_detected": "sentiment"},
-        {"subject": 500, "recipient_email": 320, "external_message_id": 500},
-        _WORK,
-    ),
-    "tasks": TableRules(
-        {"priority": "task_priority", "status": "task_status"}, {"title": 500}, _WORK | {"assigned_to": "csm_managers"}
-    ),
-    "cases": TableRules(
-        {"priority": "case_priority", "status": "case_status"}, {"title": 500}, _WORK | {"assigned_to": "csm_managers"}
-    ),
-    "weekly_reports": TableRules(lengths={"sent_to": 320}, unique=("week_start",)),
-}
+def _mark(wrong: Column, rule: str, column: str) -> Column:
+    return F.when(wrong, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column")))
 
 
-def _broken(rows: DataFrame, rule: str, column: str) -> DataFrame:
-    return rows.select("id", F.lit(rule).alias("rule"), F.lit(column).alias("column"))
+def row_marks(name: str, columns: list[str], rules: tuple[str, ...] = ROW_RULES) -> list[Column]:
+    """For each rule that some column has, the rule and column if a row breaks it, else NULL."""
+    marks = []
+    for column in columns:
+        declared, value = TABLES[name].get(column), F.col(column)
+        if declared is None:
+            continue
+        wrong = {
+            "not_null": value.isNull() if declared.required else None,
+            "enum": ~value.isin(*declared.values) if declared.values else None,
+            "length": F.char_length(value) > declared.most if declared.most else None,
+            "json": value.isNotNull() & ~drivers_valid(value) if declared.drivers else None,
+        }
+        marks += [_mark(wrong[rule], rule, column) for rule in rules if rule in wrong and wrong[rule] is not None]
+    return marks
 
 
-def table_violations(name: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """`id`, `rule` and `column` for each rule that a row of one table breaks, listed once.
+def odd_values(name: str, tables: dict[str, DataFrame]) -> DataFrame | None:
+    """`rule`, `column` and `value` (text) of references that lead nowhere and of values that may not repeat but do.
 
-    Repeated values and references to missing rows are first found among the distinct
-    values, which are few when the table is sound, so busy accounts don't load one task.
+    They are found among the distinct values, so busy accounts don't load one task, and
+    are few when the table is sound.
     """
-    rows, rules = tables[name], RULES[name]
-    checks = [("enum", c, ~F.col(c).isin(*ENUMS[e])) for c, e in rules.enums.items()]
-    checks += [("length", c, F.char_length(c) > most) for c, most in rules.lengths.items()]
-    flags = [F.when(wrong, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column"))) for rule, c, wrong in checks]
-    found = [rows.select("id", F.explode(F.array_compact(F.array(*flags))).alias("x")).select("id", "x.*")]
-    for column, parent in rules.references.items():
-        values = rows.select(column).where(F.col(column).isNotNull()).distinct()
-        missing = values.join(tables[parent].select(F.col("id").alias(column)), column, "left_anti")
-        found.append(_broken(rows.join(missing, column, "left_semi"), "foreign_key", column))
-    for column in ("id", *rules.unique):
-        repeated = rows.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1")
-        found.append(_broken(repeated if column == "id" else rows.join(repeated, column, "left_semi"), "unique", column))
-    return reduce(DataFrame.unionByName, found).distinct()
-
-
-def violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """`table_name`, `id`, `rule` and `column` of every violation in the checked tables."""
-    each = [table_violations(name, tables).select(F.lit(name).alias("table_name"), "*") for name in RULES]
+    rows, found = tables[name], []
+    for column, declared in TABLES[name].items():
+        if declared.parent:
+            missing = rows.select(column).where(F.col(column).isNotNull()).distinct()
+            found.append(("foreign_key", column, missing.join(tables[declared.parent].select(F.col("id").alias(column)), column, "left_anti")))
+        if declared.unique:
+            found.append(("unique", column, rows.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1")))
+    each = [values.select(F.lit(rule).alias("rule"), F.lit(column).alias("column"), F.col(column).cast("string").alias("value")) for rule, column, values in found]
     return reduce(DataFrame.unionByName, each)
 
 
-def conformed_rows(name: str, rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of a table that break no rule."""
-    wrong = found.where(F.col("table_name") == name).select(F.col("id").alias("_wrong")).distinct()
-    return rows.join(wrong, F.col("id").eqNullSafe(F.col("_wrong")), "left_anti")
+def check_table(name: str, tables: dict[str, DataFrame], output_dir: str, rules: tuple[str, ...] = ROW_RULES + LINK_RULES) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that break no rule, and `id`, `rule` and `column` of every violation, listed once.
+
+    `tables` has the table itself and those that it refers to. The odd values are written
+    first, so that Spark knows how few they are when it joins them with the whole rows.
+    """
+    rows = tables[name]
+    odd = write_snapshot(odd_values(name, tables), f"{output_dir}/odd-values")
+    marks = row_marks(name, rows.columns, rules)
+    marked = rows
+    for column, declared in TABLES[name].items():
+        for rule, applies in (("foreign_key", declared.parent), ("unique", declared.unique)):
+            if applies and rule in rules:
+                values = odd.where((F.col("rule") == rule) & (F.col("column") == column)).select(F.col("value").alias(f"_{rule}_{column}"))
+                marked = marked.join(values, F.col(column).cast("string") == values[0], "left")
+                marks.append(_mark(values[0].isNotNull(), rule, column))
+    broken = F.array_compact(F.array(*marks)).cast(_BROKEN)
+    checked = marked.select(*[rows[column] for column in rows.columns], broken.alias("_broken")).withColumn("_sound", F.size("_broken") == 0)
+    written = write_snapshot(checked, f"{output_dir}/rows", partition_by=["_sound"])
+    violations = written.where(~F.col("_sound")).select("id", F.explode("_broken").alias("x")).select("id", "x.rule", "x.column").distinct()
+    return written.where("_sound").select(*rows.columns), violations
+
+
+def _typed(text: Column, kind: str) -> Column:
+    """A value given as text in a column's type, NULL if it doesn't fit; decimals are rounded half up."""
+    if kind.startswith("decimal"):
+        return round_half_up(text, int(kind[:-1].split(",")[1])).try_cast(kind)
+    if kind in ("int", "bigint"):
+        exact = text.try_cast("decimal(38,12)")
+        return F.when(exact == F.floor(exact), exact.try_cast(kind))
+    return text.try_cast(kind)
+
+
+def fit_records(records: DataFrame, name: str, columns: list[str], as_of=None) -> DataFrame:
+    """Turn records of unknown quality into typed columns of a table, with an array `broken` of the rules they break.
+
+    `records` has a map `fields` from names to values as text. Fields that a record lacks take
+    the declared default, an explicit null stays NULL, unknown fields are ignored. A value
+    that doesn't fit its column's type breaks the rule `type`. Other columns are kept.
+    """
+    typed, marks = {}, []
+    for column in columns:
+        declared, text = TABLES[name][column], F.try_element_at("fields", F.lit(column))
+        default = ts_lit(as_of) if declared.default is NOW else F.lit(declared.default)
+        value = _typed(text, declared.type)
+        typed[column] = F.when(F.map_contains_key("fields", column), value).otherwise(default.cast(declared.type))
+        marks.append(_mark(text.isNotNull() & value.isNull(), "type", column))
+    misfits = records.withColumn("_misfits", F.array_compact(F.array(*marks)).cast(_BROKEN)).withColumns(typed)
+    others = F.array_compact(F.array(*row_marks(name, columns))).cast(_BROKEN)
+    known = F.filter(others, lambda x: ~F.exists("_misfits", lambda y: y.column == x.column))
+    return misfits.withColumn("broken", F.concat("_misfits", known)).drop("_misfits")

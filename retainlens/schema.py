@@ -121,32 +121,3 @@ SCORE_HISTORY_SCHEMA = T.StructType(
         T.StructField("landed_at", T.TimestampType()),
     ]
 )
-
-# Maximum text lengths declared for the accounts table, in characters.
-ACCOUNT_LENGTHS = {"name": 300, "email": 320, "company_name": 300}
-
-# Account columns that may never be NULL.
-ACCOUNT_NOT_NULL = [
-    "id",
-    "name",
-    "email",
-    "annual_revenue",
-    "monthly_charges",
-    "plan_type",
-    "tenure_months",
-    "platform_tier",
-    *FLAG_COLUMNS,
-    "intervention_status",
-    "created_at",
-    "updated_at",
-]
-
-# Account columns constrained to a declared value list.
-ACCOUNT_ENUMS = {
-    "plan_type": "plan_type",
-    "platform_tier": "platform_tier",
-    "events_per_month_trend": "event_trend",
-    "risk_tier": "risk_tier",
-    "previous_risk_tier": "risk_tier",
-    "intervention_status": "intervention_status",
-}

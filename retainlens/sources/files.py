@@ -9,7 +9,7 @@ records or an object holding the list under ``accounts``, ``data`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainlens.functions import parse_drivers, plain_decimal
@@ -82,13 +82,18 @@ def json_payload_records(payloads: DataFrame, record_schema: str, column: str =
     envelope keys. Each payload is one row, so the work spreads over files. Columns of
     the payload named in `keep` come first in each record.
     """
-    text = F.trim(F.col(column))
+    return payloads.select(*keep, F.explode(record_list(F.col(column), record_schema)).alias("r")).select(*keep, "r.*")
+
+
+def record_list(payload: Column, record_schema: str) -> Column:
+    """The records of a payload: a bare list, or the first non-empty list among the envelope keys."""
+    text = F.trim(payload)
     as_list = F.from_json(text, f"array<{record_schema}>")
     envelope = F.from_json(text, f"struct<{', '.join(f'{k}: array<{record_schema}>' for k in ACCOUNTS_PAYLOAD_KEYS)}>")
     pick = F.when(text.startswith("["), as_list)
     for k in ACCOUNTS_PAYLOAD_KEYS:
         pick = pick.when(F.size(envelope[k]) > 0, envelope[k])
-    return payloads.select(*keep, F.explode(pick).alias("r")).select(*keep, "r.*")
+    return pick
 
 
 def latest_api_accounts(payloads: DataFrame) -> DataFrame:
@@ -103,6 +108,27 @@ def latest_api_accounts(payloads: DataFrame) -> DataFrame:
     return records.groupBy("id").agg(newest).select("r.*")
 
 
+# Account columns that the accounts API delivers.
+API_COLUMNS = [
+    "id", "name", "email", "annual_revenue", "monthly_charges", "plan_type", "tenure_months", "platform_tier", "payment_auto", "paperless_billing",
+    "has_dedicated_csm", "days_since_last_login", "events_per_month_trend", "support_ticket_velocity", "senior_citizen", "has_partner",
+    "has_dependents", "online_security", "online_backup", "streaming_tv",
+]
+
+
+def newest_api_records(payloads: DataFrame) -> DataFrame:
+    """The newest record of each account id in landed API pages, and every record without a usable id.
+
+    Returns `payload_id`, `position` in the page's list and `fields`, a map of values as text.
+    Of records of one time, the one of the higher page counts, then the later one in the list.
+    """
+    records = payloads.select("landed_at", "payload_id", F.posexplode(record_list(F.col("body"), "map<string,string>")).alias("position", "fields"))
+    keyed = records.withColumn("_id", F.try_element_at("fields", F.lit("id")).try_cast("bigint"))
+    source = F.struct("payload_id", "position", "fields")
+    newest = keyed.where("_id is not null").groupBy("_id").agg(F.max_by(source, F.struct("landed_at", "payload_id", "position")).alias("r"))
+    return newest.select("r.*").unionByName(keyed.where("_id is null").select("payload_id", "position", "fields"))
+
+
 def score_payloads(accounts: DataFrame, batch_size: int = 500) -> DataFrame:
     """Scored accounts grouped into request bodies of at most ``batch_size``.
 

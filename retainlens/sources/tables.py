@@ -71,12 +71,15 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a snapshot as Parquet and return it read back, which also cuts lineage."""
+    """Write a snapshot as Parquet and return it read back, which also cuts lineage.
+
+    An empty snapshot keeps its columns, also when it is partitioned.
+    """
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from retainlens.operators import aggregates, alerts, messages, updates
+from retainlens.operators import aggregates, alerts, integrity, messages, updates
 from retainlens.plans import daily, maintenance, weekly
 from retainlens.sources import files
 from retainlens.sources.tables import read_table
@@ -275,14 +275,13 @@ def test_stream_tier_alerts_restart_equals_batch(spark, sf_dir, tmp_path):
     assert len(got) == len({g[0] for g in got})
 
 
-def test_validate_accounts_flags_odd_rows(spark):
+def test_validate_accounts_flags_odd_rows(spark, tmp_path):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    conformed, violations = updates.validate_accounts(
-        read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "csm_managers")
-    )
+    tables = {name: read_table(spark, data_dir, name) for name in ("accounts", "csm_managers")}
+    conformed, violations = integrity.check_table("accounts", tables, str(tmp_path))
     rules = {r.rule for r in violations.collect()}
     assert "json" in rules
-    assert conformed.count() + violations.select("id").distinct().count() >= read_table(spark, data_dir, "accounts").count() - 1
+    assert conformed.count() + violations.select("id").distinct().count() >= tables["accounts"].count() - 1
 
 
 def test_weekly_upsert_keeps_identity_and_replaces_counts(spark, sf_dir):
