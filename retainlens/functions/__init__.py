@@ -8,6 +8,7 @@ from retainlens.functions.columns import (
     hours_between,
     html_escape,
     keyed_uniform,
+    mean_half_up,
     parse_drivers,
     plain_decimal,
     round_double,
@@ -29,6 +30,7 @@ __all__ = [
     "hours_between",
     "html_escape",
     "keyed_uniform",
+    "mean_half_up",
     "parse_drivers",
     "plain_decimal",
     "round_double",

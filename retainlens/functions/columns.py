@@ -94,6 +94,11 @@ def round_double(col: Column, scale: int) -> Column:
     return round_half_up(col, scale).cast("double")
 
 
+def mean_half_up(value: Column, scale: int) -> Column:
+    """The mean of a decimal column, rounded half up once: the exact sum is divided by the count."""
+    return F.round(F.try_divide(F.sum(value), F.count(value).cast("decimal(20,0)")), scale)
+
+
 def keyed_uniform(salt: str, *keys: Column) -> Column:
     """A uniform number in [0, 1) fixed by a salt and a key.
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainlens.functions import as_utc, round_half_up, ts_lit, utc_week_start, week_start_of
+from retainlens.functions import as_utc, mean_half_up, round_half_up, ts_lit, utc_week_start, week_start_of
 from retainlens.schema import ALERT_TIERS, RISK_TIERS
 
 SENT_STATUSES = ["Sent", "Delivered", "Opened", "Replied"]
@@ -99,7 +99,7 @@ def risk_distribution(accounts: DataFrame) -> DataFrame:
     return scored.agg(
         *[F.count_if(F.col("risk_tier") == F.lit(t)).alias(t.lower()) for t in ["Critical", "High", "Medium", "Low"]],
         F.count(F.lit(1)).alias("total"),
-        round_half_up(F.avg("churn_probability"), 4).cast("decimal(6,4)").alias("avg_churn_probability"),
+        mean_half_up(F.col("churn_probability"), 4).cast("decimal(6,4)").alias("avg_churn_probability"),
     )
 
 
@@ -203,14 +203,15 @@ def response_time_weekly(interventions: DataFrame, messages: DataFrame) -> DataF
     )
     per = answered.groupBy("intervention_id").agg(
         F.count(F.lit(1)).alias("_r"),
-        F.sum(F.unix_micros("replied_at") - F.unix_micros("sent_at")).alias("_us"),
+        F.sum((F.unix_micros("replied_at") - F.unix_micros("sent_at")).cast("decimal(19,0)")).alias("_us"),
     )
     i = interventions.select(F.col("id").alias("intervention_id"), utc_week_start(F.col("started_at")).alias("week_start"))
     weekly = i.join(per, "intervention_id", "left").groupBy("week_start").agg(
-        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("replies"), F.sum("_us").alias("_us")
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("replies"), F.sum("_us").cast("decimal(34,0)").alias("_us")
     )
-    hours = F.try_divide(F.col("_us").cast("decimal(38,0)"), (F.col("replies") * F.lit(3_600_000_000)).cast("decimal(38,0)"))
-    return weekly.select("week_start", "replies", round_half_up(hours, 2).cast("decimal(6,2)").alias("avg_response_time_hours"))
+    # Half up in whole hundredths of an hour, so that nothing is rounded twice.
+    hundredths = F.expr("CASE WHEN replies > 0 THEN (_us + replies * 18000000BD) div (replies * 36000000BD) END")
+    return weekly.select("week_start", "replies", (hundredths.cast("decimal(18,0)") / 100).cast("decimal(6,2)").alias("avg_response_time_hours"))
 
 
 def distinct_scores(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -234,7 +235,7 @@ def run_tier_counts(history: DataFrame, runs: DataFrame) -> DataFrame:
     per = s.groupBy("scoring_run_id").agg(
         F.count(F.lit(1)).alias("scores"),
         *[F.count_if(F.col("risk_tier") == F.lit(t)).alias(t.lower()) for t in RISK_TIERS],
-        round_half_up(F.avg("churn_probability"), 4).cast("decimal(6,4)").alias("avg_churn_probability"),
+        mean_half_up(F.col("churn_probability"), 4).cast("decimal(6,4)").alias("avg_churn_probability"),
         F.min("scored_at").alias("earliest_score"),
         F.max("scored_at").alias("latest_score"),
     )

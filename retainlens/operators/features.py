@@ -76,8 +76,9 @@ def training_features(mapped: DataFrame, extra: list[str] | None = None) -> Data
     """The 19 doubles in model order plus the label (and any ``extra`` columns).
 
     The subscriber file has no login, trend or ticket columns, so those inputs
-    are 0.0 unless the frame carries them. A missing tenure or charge stays
-    NULL here; model fitting counts it as 0, as scoring does.
+    are 0.0 unless the frame carries them. A NULL number or flag stays NULL
+    here, and model fitting counts it as 0, as scoring does; a NULL plan or
+    tier sets its indicators to 0.
     """
     def num(c: str) -> Column:
         if c in mapped.columns:
@@ -85,7 +86,7 @@ def training_features(mapped: DataFrame, extra: list[str] | None = None) -> Data
         return F.lit(0.0).alias(c)
 
     cols = [num(c) for c in FEATURES[:6]]
-    cols += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FLAG_COLUMNS]
+    cols += [F.col(c).cast("double").alias(c) for c in FLAG_COLUMNS]
     cols += [
         _one_hot("plan_type", "Pro").alias("plan_Pro"),
         _one_hot("plan_type", "Enterprise").alias("plan_Enterprise"),

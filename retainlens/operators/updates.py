@@ -20,6 +20,7 @@ from retainlens.functions import (
 )
 from retainlens.operators.alerts import alert_condition, driver_label
 from retainlens.schema import DRIVERS
+from retainlens.sources.tables import new_output_dir, write_snapshot
 
 _WHOLE = r"^[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -305,58 +306,39 @@ def resolve_manager(new_accounts: DataFrame, managers: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ removal
 
 
-def remove_accounts(tables: dict[str, DataFrame], emails: list[str]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Remove accounts by exact email with every row that depends on them.
+#: What a table's rows depend on: the account, and the intervention with what happens to a row that loses it.
+DEPENDENTS = {
+    "accounts": ("id", None),
+    "score_history": ("account_id", None),
+    "interventions": ("account_id", None),
+    "outreach_messages": ("account_id", "delete"),
+    "tasks": ("account_id", "clear"),
+    "cases": ("account_id", "clear"),
+}
 
-    Returns the new tables and (table_name, rows_removed) for tables that
-    lose rows. Tasks and cases of other accounts that point to a removed
-    intervention keep their row with ``intervention_id`` set NULL.
 
-    Every table is split in one pass by left joins to the removed account ids
-    and intervention ids (both unique, and small enough for Spark to
-    broadcast at run time), so no row is duplicated or de-duplicated.
+def mark_removed(tables: dict[str, DataFrame], emails: list[str]) -> dict[str, DataFrame]:
+    """All rows of the tables around accounts, with `removed` telling which ones go with the accounts of some emails.
+
+    Emails match exactly. Messages also go with their intervention; tasks and cases of
+    other accounts stay, with `intervention_id` set NULL. The ids of removed accounts and
+    interventions are written first, so that Spark knows how few they are and every table
+    is read just once, without moving its rows.
     """
-    acc = tables["accounts"]
-    gone = acc.filter(F.col("email").isin(*emails)).select(F.col("id").alias("_aid")).distinct()
-    ivs = tables["interventions"]
-    gone_iv = ivs.join(gone, ivs["account_id"] == gone["_aid"], "left_semi").select(F.col("id").alias("_iid"))
-
-    def marked(df: DataFrame, account_col: str, intervention_col: str | None) -> DataFrame:
-        out = df.join(gone, df[account_col] == gone["_aid"], "left")
-        if intervention_col is not None:
-            out = out.join(gone_iv, out[intervention_col] == gone_iv["_iid"], "left")
-        else:
-            out = out.withColumn("_iid", F.lit(None).cast("bigint"))
-        return out
-
-    new: dict[str, DataFrame] = {}
-    removed: dict[str, DataFrame] = {}
-    plans = {
-        "accounts": ("id", None),
-        "score_history": ("account_id", None),
-        "interventions": ("account_id", None),
-        "outreach_messages": ("account_id", "intervention_id"),
-        "tasks": ("account_id", "intervention_id"),
-        "cases": ("account_id", "intervention_id"),
-    }
-    for t, (account_col, intervention_col) in plans.items():
-        df = tables[t]
-        m = marked(df, account_col, intervention_col)
-        by_account = F.col("_aid").isNotNull()
-        if t == "outreach_messages":
-            drop = by_account | F.col("_iid").isNotNull()
-        else:
-            drop = by_account
-        removed[t] = m.filter(drop)
-        keep = m.filter(~drop)
-        if t in ("tasks", "cases"):
-            cleared = F.when(F.col("_iid").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col("intervention_id"))
-            new[t] = keep.select(*[cleared.alias(c) if c == "intervention_id" else F.col(c) for c in df.columns])
-        else:
-            new[t] = keep.select(*df.columns)
-    counts = None
-    for t in plans:
-        c = removed[t].agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows_removed"))
-        counts = c if counts is None else counts.unionByName(c)
-    report = counts.filter(F.col("rows_removed") > 0)
-    return new, report
+    accounts, interventions = tables["accounts"], tables["interventions"]
+    output = new_output_dir(accounts.sparkSession, "removed-ids")
+    gone = write_snapshot(accounts.where(F.col("email").isin(*emails)).select(F.col("id").alias("_account")).distinct(), f"{output}/accounts")
+    ended = interventions.join(gone, F.col("account_id") == F.col("_account"), "left_semi").select(F.col("id").alias("_intervention")).distinct()
+    ended = write_snapshot(ended, f"{output}/interventions")
+    marked = {}
+    for name, (account, on_loss) in DEPENDENTS.items():
+        rows = tables[name].join(gone, F.col(account) == F.col("_account"), "left")
+        removed = F.col("_account").isNotNull()
+        if on_loss:
+            rows = rows.join(ended, F.col("intervention_id") == F.col("_intervention"), "left")
+        if on_loss == "delete":
+            removed = removed | F.col("_intervention").isNotNull()
+        if on_loss == "clear":
+            rows = rows.withColumn("intervention_id", F.when(F.col("_intervention").isNull(), F.col("intervention_id")))
+        marked[name] = rows.select(*tables[name].columns, removed.alias("removed"))
+    return marked

@@ -198,10 +198,13 @@ def test_daily_alerts_rerun_adds_nothing(spark, sf_dir, tmp_path):
 
 
 def test_remove_accounts_laws(spark, sf_dir):
-    tables = {t: read_table(spark, sf_dir, t) for t in maintenance.ACCOUNT_DEPENDENTS}
+    tables = {t: read_table(spark, sf_dir, t) for t in updates.DEPENDENTS}
     email = tables["accounts"].orderBy("id").first().email
-    new, report = updates.remove_accounts(tables, [email, "nobody@example.invalid"])
+    marked = updates.mark_removed(tables, [email, "nobody@example.invalid"])
+    new = {name: rows.where("not removed").drop("removed") for name, rows in marked.items()}
+    report = maintenance.remove_accounts(spark, sf_dir, [email, "nobody@example.invalid"])
     counts = {r.table_name: r.rows_removed for r in report.collect()}
+    assert counts == {r.table_name: r.rows_removed for r in maintenance.removal_impact(spark, sf_dir, [email]).collect()}
     gone = {r.id for r in tables["accounts"].filter(F.col("email") == email).collect()}
     assert counts["accounts"] == len(gone)
     for t in ("score_history", "interventions", "outreach_messages", "tasks", "cases"):
