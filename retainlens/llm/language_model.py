@@ -8,8 +8,8 @@ The root knows every word. Arcs and backoff weights follow from the counts of wo
 
 Documents are first turned into chunks: word numbers of many documents with the chunk's
 own lexicon. The runs of each chunk are dealt out by their hashes, summed over the corpus,
-and their counts are sent back to the chunks that hold them, so no task ever needs the
-whole model.
+and their counts are sent back to the chunks that hold them. From these each chunk builds the
+part of the automaton that its texts can reach, so no task ever needs the whole model.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,17 @@ from retainlens.llm.words import hashed_words, mix
 ORDER = 3
 #: Tokens in a chunk, about; a longer document makes a longer chunk.
 CHUNK_TOKENS = 2_000_000
+#: Tokens, about, for whose runs of one length a task sums the counts.
+SUMMED_TOKENS = 4_000_000
+#: Runs of several words are told apart by hashes with so many bits more than are needed to
+#: number all tokens, so that about one run in a million shares its hash with another one.
+SPARE_BITS = 20
 #: The hashes that stand for the end of a text and, as a state only, for its start.
 END, START = np.uint64(1), np.uint64(2)
 #: Stands for runs that would begin before the start of their text; they don't count.
 _NO_RUN = np.uint64(0)
 
-_CHUNK = "chunk long, doc_ids array<long>, lengths binary, trains binary, tokens binary, words binary"
+_CHUNK = "chunk long, size long, doc_ids array<long>, lengths binary, trains binary, tokens binary, words binary"
 _PIECE = "part int, chunk long, runs binary, counts binary"
 _TOTAL = "part int, chunk long, elsewhere binary, kinds array<long>, sums array<long>"
 
@@ -60,51 +66,62 @@ def _chunk(number: int, held: list[tuple]) -> pa.RecordBatch:
     doc_ids, tokens, trains = zip(*held, strict=True)
     lengths = np.array([len(x) for x in tokens])
     words, numbers = np.unique(np.concatenate(tokens), return_inverse=True)
-    parts = lengths.astype("<u4"), np.array(trains), numbers.astype("<u4"), words
-    columns = [pa.array([number]), pa.array([doc_ids], pa.list_(pa.int64())), *(pa.array([x.tobytes()], pa.binary()) for x in parts)]
+    parts = lengths.astype("<u4"), np.array(trains), numbers.astype("<u4"), np.diff(words, prepend=np.uint64(0))
+    columns = [pa.array([number]), pa.array([len(numbers)]), pa.array([doc_ids], pa.list_(pa.int64())), *(pa.array([_packed(x)], pa.binary()) for x in parts)]
     return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in _CHUNK.split(", ")])
 
 
-def _counted_runs(lengths: bytes, trains: bytes, tokens: bytes, words: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with all their lowest bytes together and so on."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
+def _hashes(steps: bytes) -> np.ndarray:
+    """Ascending hashes, which are kept as the steps between them."""
+    return np.cumsum(_unpacked(steps, "<u8"), dtype=np.uint64)
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    """Where each text of a chunk starts."""
+    return np.cumsum(lengths, dtype=np.int64) - lengths
+
+
+def _counted_runs(bits: int, lengths: bytes, trains: bytes, tokens: bytes, words: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For runs of 1 to ORDER words: the distinct ones, ascending, their counts in the chunk's training texts, and which of them ends at each token."""
-    sizes = np.frombuffer(lengths, dtype="<u4").astype(np.int64)
-    read = np.frombuffer(words, dtype=np.uint64)[np.frombuffer(tokens, dtype="<u4")]
-    starts, training = np.cumsum(sizes) - sizes, np.repeat(np.frombuffer(trains, dtype=bool), sizes)
+    sizes = _unpacked(lengths, "<u4").astype(np.int64)
+    read = _hashes(words)[_unpacked(tokens, "<u4")]
+    starts, training = _starts(sizes), np.repeat(_unpacked(trains, "?"), sizes)
     found = read
     for order in range(1, ORDER + 1):
         if order > 1:
             before = np.roll(found, 1)
             before[starts] = START if order == 2 else _NO_RUN
             found = np.where(before == _NO_RUN, _NO_RUN, mix(mix(before) + read))
-        distinct, places = np.unique(found, return_inverse=True)
+        distinct, places = np.unique(found if order == 1 else found >> np.uint64(64 - bits), return_inverse=True)
         counts = np.bincount(places[training], minlength=len(distinct))
         counts[distinct == _NO_RUN] = 0
         yield distinct, counts, places
 
 
-def _packed(ascending: np.ndarray) -> bytes:
-    """The steps between ascending hashes, all highest bytes together and so on, which compresses well."""
-    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpacked(steps: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(steps, dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
-
-
-def _dealt(slices: int):
+def _dealt(slices: int, bits: int):
     """Deal the runs of each chunk out to `slices` ranges of hashes for each length of run."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, *parts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                for order, (distinct, counts, _) in enumerate(_counted_runs(*parts)):
-                    at = ((distinct >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
-                    cuts = np.searchsorted(at, np.arange(slices + 1, dtype=np.uint64))
+                for order, (distinct, counts, _) in enumerate(_counted_runs(bits, *parts)):
+                    leading = distinct >> np.uint64((bits if order else 64) - 32)
+                    cuts = np.searchsorted((leading * np.uint64(slices)) >> np.uint64(32), np.arange(slices + 1, dtype=np.uint64))
                     rows = [(order * slices + k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
                     columns = [
                         pa.array([part for part, *_ in rows], pa.int32()), pa.array([chunk] * len(rows), pa.int64()),
-                        pa.array([_packed(distinct[a:b]) for _, a, b in rows], pa.binary()),
-                        pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in rows], pa.binary()),
+                        pa.array([_packed(np.diff(distinct[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()),
+                        pa.array([_packed(counts[a:b].astype("<u4")) for _, a, b in rows], pa.binary()),
                     ]
                     yield pa.RecordBatch.from_arrays(columns, ["part", "chunk", "runs", "counts"])
 
@@ -121,15 +138,15 @@ def _summed(pieces: pd.DataFrame) -> pd.DataFrame:
 
     The first row also has the number of distinct runs and the sum of their counts by level.
     """
-    counts = [np.frombuffer(x, dtype="<u4").astype(np.int64) for x in pieces["counts"]]
-    distinct, places = np.unique(np.concatenate([_unpacked(x) for x in pieces["runs"]]), return_inverse=True)
+    counts = [_unpacked(x, "<u4").astype(np.int64) for x in pieces["counts"]]
+    distinct, places = np.unique(np.concatenate([_hashes(x) for x in pieces["runs"]]), return_inverse=True)
     own = np.concatenate(counts)
     totals = np.bincount(places, own, len(distinct)).astype(np.int64)
     elsewhere = np.split(totals[places] - own, np.cumsum([len(x) for x in counts])[:-1])
     seen = totals[totals > 0]
     by_level = [np.bincount(_level(seen), weights, 128).astype(np.int64).tolist() for weights in (None, seen)]
     return pd.DataFrame({
-        "part": pieces["part"], "chunk": pieces["chunk"], "elsewhere": [x.astype("<i8").tobytes() for x in elsewhere],
+        "part": pieces["part"], "chunk": pieces["chunk"], "elsewhere": [_packed(x) for x in elsewhere],
         **{name: [x] + [None] * (len(pieces) - 1) for name, x in zip(("kinds", "sums"), by_level, strict=True)},
     })
 
@@ -160,18 +177,53 @@ class Smoothing:
             return np.ones(len(counts))
         return np.where(counts > 0, counts - self.discount, self.discount * self.types) / self.tokens
 
-    def read(self, counts: list[np.ndarray], starts: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token, given the counts of the runs of 1 to ORDER words that end there.
 
-        A state is followed as often as its own run occurs, and the start of a text as
-        often as there are texts, which is the count of the end.
+class Automaton:
+    """The states and arcs that the texts of one chunk can reach, with log10 weights.
+
+    A run of words is an arc, from the run without its last word, if it was seen; it is also
+    the state that this arc leads to. `arcs` and `failures` have a row for each run of a
+    length: the arc's weight (NaN if there is none) and that of the state's failure arc.
+    """
+
+    def __init__(self, model: Smoothing, counts: list[np.ndarray], places: list[np.ndarray], starts: np.ndarray):
+        """`counts` are those of the distinct runs of each length, `places` tell which run ends at each token."""
+        self.places = places
+        self.is_first = np.zeros(len(places[0]), dtype=bool)
+        self.is_first[starts] = True
+        likely = model.root(counts[0])
+        self.arcs, self.failures, self.start = [np.log10(likely)], [], 0.0
+        texts = counts[0][places[0][-1]]
+        for order, weight in enumerate(model.weights, 1):
+            followed = counts[order - 1]
+            self.failures.append(np.log10(weight / (followed + weight)))
+            # Every run has one state and one shorter run, those of any token where it ends.
+            at = np.empty(len(counts[order]), dtype=np.int64)
+            at[places[order]] = np.arange(len(places[order]))
+            state = followed[places[order - 1][at - 1]]
+            state[self.is_first[at]] = texts if order == 1 else 0
+            likely = (counts[order] + weight * likely[places[order - 1][at]]) / (state + weight)
+            self.arcs.append(np.where(counts[order] > 0, np.log10(likely), np.nan))
+            if order == 1:
+                self.start = np.log10(weight / (texts + weight))
+
+    def read(self) -> np.ndarray:
+        """The weight of reading each token.
+
+        After any token the automaton is in the longest state that ends there, so all
+        tokens can be read at once: those without an arc take the failure arc and try again.
         """
-        likely = self.root(counts[0])
-        for order, weight in enumerate(self.weights, 1):
-            state = np.roll(counts[order - 1], 1)
-            state[starts] = counts[0][-1] if order == 1 else 0
-            likely = (counts[order] + weight * likely) / (state + weight)
-        return np.log10(likely)
+        weights, falling = np.zeros(len(self.places[0])), np.arange(len(self.places[0]))
+        for order in range(len(self.arcs) - 1, -1, -1):
+            arc = self.arcs[order][self.places[order][falling]]
+            taken = ~np.isnan(arc)
+            weights[falling[taken]] += arc[taken]
+            falling = falling[~taken]
+            if order:
+                price = self.failures[order - 1][self.places[order - 1][falling - 1]]
+                price[self.is_first[falling]] = self.start if order == 1 else 0
+                weights[falling] += price
+        return weights
 
 
 def _backoff_count(kinds: np.ndarray, sums: np.ndarray, once: int) -> float:
@@ -212,28 +264,30 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
     """
     rows = text_rows(documents.withColumn("__train", F.coalesce(is_training, F.lit(False))).select("doc_id", "text", "__train"), "__train")
     chunks = saved(rows.mapInArrow(_chunk_rows, _CHUNK), "text-chunks")
-    slices = max(1, chunks.count())
+    tokens = chunks.agg(F.sum("size")).first()[0] or 0
+    slices, bits = 1 + tokens // SUMMED_TOKENS, min(64, max(32, tokens.bit_length() + SPARE_BITS))
     parts = "lengths", "trains", "tokens", "words"
-    pieces = chunks.select("chunk", *parts).mapInArrow(_dealt(slices), _PIECE)
+    pieces = chunks.select("chunk", *parts).mapInArrow(_dealt(slices, bits), _PIECE)
     totals = saved(pieces.groupBy("part").applyInPandas(_summed, _TOTAL), "run-counts")
     smoothing = _smoothing(totals, slices)
 
     def score(texts: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         row, totals = texts.iloc[0], totals.sort_values("part")
-        elsewhere = np.frombuffer(b"".join(totals["elsewhere"]), dtype="<i8")
-        counts = []
-        for _, own, places in _counted_runs(*row[list(parts)]):
-            counts.append((own + elsewhere[: len(own)])[places])
+        elsewhere = np.concatenate([_unpacked(x, "<i8") for x in totals["elsewhere"]])
+        counts, places = [], []
+        for _, own, where in _counted_runs(bits, *row[list(parts)]):
+            counts.append(own + elsewhere[: len(own)])
+            places.append(where)
             elsewhere = elsewhere[len(own) :]
-        ends = np.cumsum(np.frombuffer(row["lengths"], dtype="<u4"), dtype=np.int64)
-        starts = np.concatenate([[0], ends[:-1]])
+        lengths = _unpacked(row["lengths"], "<u4")
+        starts, of_words = _starts(lengths), counts[0][places[0]]
         return pd.DataFrame({
             "doc_id": pd.array([None if pd.isna(x) else int(x) for x in row["doc_ids"]], dtype="Int64"),
-            "n_tokens": ends - starts,
-            "n_known": np.add.reduceat(counts[0] > 0, starts, dtype=np.int64),
+            "n_tokens": lengths.astype(np.int64),
+            "n_known": np.add.reduceat(of_words > 0, starts, dtype=np.int64),
             "train_tokens": smoothing.tokens,
-            "base_score": np.add.reduceat(smoothing.base(counts[0]), starts),
-            "score": np.add.reduceat(smoothing.read(counts, starts), starts),
+            "base_score": np.add.reduceat(smoothing.base(of_words), starts),
+            "score": np.add.reduceat(Automaton(smoothing, counts, places, starts).read(), starts),
         })
 
     by_chunk = chunks.groupBy("chunk").cogroup(totals.select("part", "chunk", "elsewhere").groupBy("chunk"))

@@ -57,7 +57,7 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a language model that has not seen a fifth of them."""
     held_out = F.coalesce(in_fold(F.col("doc_id"), 1), F.lit(False))
     scored = language_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
-    return scored.withColumn("held_out", held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def crawl_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

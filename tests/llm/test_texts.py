@@ -143,6 +143,45 @@ def test_base_scores_follow_word_counts(documents):
         assert row.base_score == pytest.approx(base) and row.score <= 1e-9
 
 
+@pytest.mark.parametrize("tokens", [50, 2_000_000])
+def test_scores_equal_a_model_of_all_word_runs(spark, monkeypatch, tokens):
+    monkeypatch.setattr(language_model, "CHUNK_TOKENS", tokens)
+    monkeypatch.setattr(language_model, "SUMMED_TOKENS", 4 * tokens)
+    draw = np.random.default_rng(9)
+    texts = [" ".join(f"w{int(k)}" for k in draw.zipf(1.5, draw.integers(0, 30)) % 40) for _ in range(200)] + ["", None, "new w1 w1 newer"]
+    is_training = [k % 5 > 0 and k < 200 for k in range(len(texts))]
+    counts = [Counter() for _ in range(3)]
+
+    def read(text):
+        """The runs of one to three words that end at each token; the start of a text counts as a word of its own."""
+        own = ["<start>", *(text or "").split(), "<end>"]
+        return [[tuple(own[k - n : k + 1]) for n in range(min(3, k + 1))] for k in range(1, len(own))]
+
+    for text, trains in zip(texts, is_training, strict=True):
+        for runs in read(text) if trains else ():
+            for n, run in enumerate(runs):
+                counts[n][run] += 1
+    kinds, sums = np.zeros((2, 3, 128), dtype=np.int64)
+    for n, seen in enumerate(counts):
+        for count in seen.values():
+            level = math.floor(2 * math.log2(count))
+            kinds[n, level] += 1
+            sums[n, level] += count
+    model = language_model.Smoothing.fitted(kinds, sums)
+
+    def likely(run):
+        if len(run) == 1:
+            return (counts[0][run] - model.discount if run in counts[0] else model.discount * len(counts[0])) / model.tokens
+        state = counts[len(run) - 2][run[:-1]] if run[:-1] != ("<start>",) else counts[0]["<end>",]
+        weight = model.weights[len(run) - 2]
+        return (counts[len(run) - 1][run] + weight * likely(run[1:])) / (state + weight)
+
+    rows = spark.createDataFrame([(k, text, trains) for k, (text, trains) in enumerate(zip(texts, is_training, strict=True))], "doc_id long, text string, t boolean")
+    found = {row.doc_id: row.score for row in language_model.score_texts(rows.repartition(3), F.col("t")).collect()}
+    for k, text in enumerate(texts):
+        assert found[k] == pytest.approx(sum(math.log10(likely(runs[-1])) for runs in read(text))), text
+
+
 def test_unknown_words_are_one_word(spark):
     texts = ["a b a b c", "a b d", "b c a", "c", "a new", "a newer", "a b", "b a"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
