@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainlens.functions import utc_week_start
+from retainlens.functions import hours_between, utc_week_start
 from retainlens.operators.aggregates import distinct_scores
+from retainlens.operators.asof import nearest_rows
+from retainlens.schema import ALERT_TIERS, RISK_TIERS
 
 _ORDER = ["scored_at", "id"]
 
@@ -117,3 +119,64 @@ def tier_transitions(history: DataFrame) -> DataFrame:
         F.col("risk_tier").alias("to_tier"),
     ).agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("account_id").alias("accounts"))
 
+
+
+def running_total(df: DataFrame, key: str, order: list[str], value: str, time_col: str, name: str) -> DataFrame:
+    """Add the sum of a column over a key's rows up to each one, in the given order.
+
+    Split by hours like `previous_in_sequence`: only one total for each hour of a key is carried on.
+    """
+    hours = df.withColumn("_hour", F.floor(F.unix_micros(F.col(time_col)) / F.lit(3_600_000_000)))
+    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.groupBy(key, "_hour").agg(F.sum(value).alias("_sum")).select(key, "_hour", F.sum("_sum").over(earlier).alias("_carried"))
+    in_hour = F.sum(value).over(Window.partitionBy(key, "_hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    joined = hours.withColumn("_in_hour", in_hour).join(carried, [key, "_hour"], "left")
+    return joined.withColumn(name, F.col("_in_hour") + F.coalesce("_carried", F.lit(0))).drop("_hour", "_in_hour", "_carried")
+
+
+def risk_episodes(history: DataFrame, interventions: DataFrame) -> DataFrame:
+    """Each unbroken spell of an account at High or Critical risk, with the first intervention that began in it.
+
+    Scores are numbered by the spells that began up to them, and each number is summed up
+    on its own: its risky scores make the spell, and the first other one ends it.
+    """
+    scores = distinct_scores(history, ["id", "account_id", "scored_at", "churn_probability", "risk_tier"])
+    risky = scores.withColumn("risky", F.col("risk_tier").isin(*ALERT_TIERS))
+    before = previous_in_sequence(risky, "account_id", _ORDER, ["risky"], "scored_at")
+    begins = (F.col("risky") & ~F.coalesce("prev_risky", F.lit(False))).cast("int")
+    numbered = running_total(before.withColumn("begins", begins), "account_id", _ORDER, "begins", "scored_at", "spell").where("spell > 0")
+    spells = numbered.groupBy("account_id", "spell").agg(
+        F.min(F.when(F.col("begins") == 1, F.col("id"))).alias("first_score_id"),
+        F.min(F.when(F.col("begins") == 1, F.col("scored_at"))).alias("started_at"),
+        F.min(F.when(~F.col("risky"), F.col("scored_at"))).alias("ended_at"),
+        F.count_if("risky").alias("scores"),
+        F.max(F.when(F.col("risky"), F.col("churn_probability"))).alias("peak_probability"),
+    )
+    just_before = spells.withColumn("_at", F.col("started_at") - F.expr("INTERVAL 0.000001 SECOND"))
+    tried = interventions.select("id", "account_id", F.col("started_at").alias("tried_at"))
+    near = nearest_rows(just_before, tried, "account_id", "_at", ["tried_at", "id"], ["id", "tried_at"])
+    in_time = F.when(F.col("ended_at").isNull() | (F.col("next.tried_at") < F.col("ended_at")), F.col("next"))
+    return near.withColumn("first", in_time).select(
+        "first_score_id", "account_id", "started_at", "ended_at", "scores", "peak_probability", F.col("first.id").alias("intervention_id"),
+        hours_between(F.col("first.tried_at"), F.col("started_at")).alias("hours_to_intervention"),
+    )
+
+
+def weekly_risk_mix(history: DataFrame) -> DataFrame:
+    """For each week in which some account's last known score changed: how accounts stood when the week ended.
+
+    Returns `week_start`, the number of accounts by tier and in `total`, and `probability`, the sum
+    over all accounts. An account's last score of a week adds to the mix and takes its previous one
+    away, so accounts without new scores cost nothing, and only weeks are summed up in order.
+    """
+    last = history.groupBy("account_id", utc_week_start(F.col("scored_at")).alias("week_start")).agg(
+        F.max(F.struct(*_ORDER, "risk_tier", "churn_probability")).alias("now")
+    )
+    known = last.withColumn("then", F.lag("now").over(Window.partitionBy("account_id").orderBy("week_start")))
+    change = F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("score")), F.struct(F.lit(-1).alias("sign"), F.col("then").alias("score")))).alias("c")
+    changes = known.select("week_start", change).where("c.score is not null")
+    counts = {tier.lower(): F.sum(F.when(F.col("c.score.risk_tier") == tier, F.col("c.sign")).otherwise(0)) for tier in RISK_TIERS}
+    counts |= {"total": F.sum("c.sign"), "probability": F.sum(F.col("c.sign") * F.col("c.score.churn_probability"))}
+    weekly = changes.groupBy("week_start").agg(*[value.alias(name) for name, value in counts.items()])
+    so_far = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    return weekly.select("week_start", *[F.sum(name).over(so_far).alias(name) for name in counts])

@@ -60,3 +60,18 @@ def model_performance(interventions: DataFrame, history: DataFrame) -> DataFrame
         "month", "cases", "churned", (F.col("churned") / F.col("cases")).alias("churn_rate"),
         (F.col("scores") / F.col("cases")).alias("mean_score"), (F.col("squares") / F.col("cases")).alias("brier_score"), F.col("auc").alias("roc_auc"),
     )
+
+
+def strategy_effectiveness(interventions: DataFrame, messages: DataFrame) -> DataFrame:
+    """Replies, prevented churn and kept revenue of each strategy by month of the interventions' start."""
+    answered = messages.where("replied_at is not null").select(F.col("intervention_id").alias("id")).distinct().withColumn("answered", F.lit(True))
+    kept, lost = F.col("outcome") == "churn_prevented", F.col("outcome") == "churned"
+
+    def revenue(which, name):
+        return F.coalesce(F.sum(F.when(which, F.col("trigger_arr"))), F.lit(0)).cast("decimal(22,2)").alias(name)
+
+    return interventions.join(answered, "id", "left").groupBy(F.trunc(utc_date(F.col("started_at")), "month").alias("month"), "strategy").agg(
+        F.count("*").alias("interventions"), F.count("answered").alias("replied"), F.count("outcome").alias("closed"),
+        F.count_if(kept).alias("prevented"), F.count_if(lost).alias("churned"),
+        F.try_divide(F.count_if(kept), F.count("outcome")).alias("prevented_rate"), revenue(kept, "revenue_kept"), revenue(lost, "revenue_lost"),
+    )

@@ -76,3 +76,22 @@ def bucketed_rank(
         name, F.col("_off") + F.row_number().over(inner)
     )
     return ranked.drop("_bucket", "_off")
+
+
+def running_sums(df: DataFrame, groups: list[str], order: str, values: list[str]) -> DataFrame:
+    """Add `<value>_up_to` for each value: its sum over the group's rows up to each one.
+
+    Order values are unique within a group. The frame is range-partitioned and written
+    once, so a group of any size spreads over tasks; each takes the sums of the lower
+    partitions from a table with a row for each group and partition.
+    """
+    part = "_sum_part"
+    parts = write_snapshot(
+        df.repartitionByRange(_buckets(df), *groups, order).withColumn(part, F.spark_partition_id()), new_output_dir(df.sparkSession, "running-sums")
+    )
+    lower = Window.partitionBy(*groups).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy(*groups, part).agg(*[F.sum(value).alias(f"_{value}") for value in values])
+    offsets = totals.select(*groups, part, *[F.coalesce(F.sum(f"_{value}").over(lower), F.lit(0)).alias(f"_{value}") for value in values])
+    inside = Window.partitionBy(*groups, part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = parts.withColumns({f"{value}_up_to": F.sum(value).over(inside) for value in values}).join(offsets, [*groups, part])
+    return summed.withColumns({f"{value}_up_to": F.col(f"{value}_up_to") + F.col(f"_{value}") for value in values}).drop(part, *[f"_{value}" for value in values])

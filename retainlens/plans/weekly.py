@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlens.functions import round_half_up, stable_id, ts_lit
+from retainlens.functions import round_half_up, stable_id, ts_lit, utc_week_start
 from retainlens.operators import aggregates, messages
+from retainlens.operators.history import weekly_risk_mix
 from retainlens.plans.clock import report_clock
 from retainlens.sources.tables import new_output_dir, read_table, write_snapshot
 
@@ -147,6 +148,42 @@ def run_upsert_weekly_report(spark: SparkSession, tables_dir: str, as_of=None) -
     return spark.read.parquet(f"{out}/weekly_reports")
 
 
+def missing_weekly_reports(existing: DataFrame, interventions: DataFrame, messages_: DataFrame, cases: DataFrame, history: DataFrame, as_of) -> DataFrame:
+    """Reports of the weeks that have none, from the first intervention to the last week that had ended by `as_of`.
+
+    Each week's risk mix is that of the moment when it ended. Only tables with a row for each week are joined.
+    """
+    monday = F.date_sub(utc_week_start(ts_lit(as_of)), 7)
+    first = interventions.agg(utc_week_start(F.min("started_at")).alias("first")).where(F.col("first") <= monday)
+    weeks = first.select(F.explode(F.sequence("first", monday, F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    missing = weeks.join(existing.select("week_start"), "week_start", "left_anti")
+    mix = risk_mix_known_at_end(missing, weekly_risk_mix(history))
+    stats = aggregates.weekly_stats(interventions, messages_, cases)
+    times = aggregates.response_time_weekly(interventions, messages_).select("week_start", "avg_response_time_hours")
+    tiers = ["critical", "high", "medium", "low", "total"]
+    mean = F.round(F.try_divide(F.col("probability"), F.col("total").cast("decimal(20,0)")), 4).cast("decimal(6,4)")
+    return mix.join(stats, "week_start", "left").join(times, "week_start", "left").select(
+        "week_start", F.date_add("week_start", 6).alias("week_end"), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in aggregates.WEEKLY_COUNTS],
+        "avg_response_time_hours", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in tiers], mean.alias("avg_churn_probability"),
+    )
+
+
+def risk_mix_known_at_end(weeks: DataFrame, mix: DataFrame) -> DataFrame:
+    """For each week the mix of the latest week up to it that has one."""
+    latest = weeks.join(mix.withColumnRenamed("week_start", "mixed"), F.col("mixed") <= F.col("week_start"), "left")
+    return latest.groupBy("week_start").agg(F.max_by(F.struct(*[c for c in mix.columns if c != "week_start"]), "mixed").alias("m")).select("week_start", "m.*")
+
+
+def run_backfill_weekly_reports(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Reports for the weeks that were never saved; the table with them is written, its saved weeks unchanged."""
+    clock = report_clock(read_table(spark, tables_dir, "accounts"), as_of)
+    existing, *tables = (read_table(spark, tables_dir, name) for name in ("weekly_reports", "interventions", "outreach_messages", "cases", "score_history"))
+    out = new_output_dir(spark, "weekly-backfill")
+    reports = write_snapshot(missing_weekly_reports(existing, *tables, clock), f"{out}/missing")
+    write_snapshot(upsert_weekly_report(existing, reports, DIGEST_RECIPIENT, clock), f"{out}/weekly_reports")
+    return reports
+
+
 def _weekly_report_sql() -> str:
     from retainlens.plans.alerts import REPORT_CLOCK_SQL
     from retainlens.plans.reports import RISK_DISTRIBUTION_SQL, WEEKLY_STATS_SQL

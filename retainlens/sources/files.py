@@ -9,7 +9,7 @@ records or an object holding the list under ``accounts``, ``data`` or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retainlens.functions import parse_drivers, plain_decimal
@@ -132,12 +132,10 @@ def newest_api_records(payloads: DataFrame) -> DataFrame:
 def score_payloads(accounts: DataFrame, batch_size: int = 500) -> DataFrame:
     """Scored accounts grouped into request bodies of at most ``batch_size``.
 
-    Accounts are numbered with a distributed rank and grouped by
-    ``(rank - 1) div batch_size``, so every group is bounded by construction
-    and NULL values are written as JSON null.
+    Accounts are spread over buckets by a hash of their id, and each bucket is cut into
+    bodies, so every group is bounded by construction and records move once. Bodies have
+    unique numbers, not consecutive ones. NULL values are written as JSON null.
     """
-    from retainlens.operators.ranking import global_rank
-
     scored = accounts.filter(F.col("churn_probability").isNotNull())
     tz = accounts.sparkSession.conf.get("spark.sql.session.timeZone")
     rec = scored.select(
@@ -152,15 +150,13 @@ def score_payloads(accounts: DataFrame, batch_size: int = 500) -> DataFrame:
             ),
         ).alias("rec"),
     )
-    ranked = global_rank(rec, [F.col("id").asc()], "_pos")
-    grouped = ranked.groupBy(((F.col("_pos") - 1) / F.lit(batch_size)).cast("int").alias("payload_no")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("id").alias("k"), F.col("rec").alias("rec")))).alias("items")
-    )
-    body = F.to_json(
-        F.struct(F.transform("items", lambda x: x["rec"]).alias("accounts")), {"ignoreNullFields": "false"}
-    )
+    buckets = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = rec.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("id")) - 1
+    grouped = keyed.withColumn("_cut", F.floor(place / batch_size)).groupBy("_bucket", "_cut").agg(F.collect_list("rec").alias("items"))
+    body = F.to_json(F.struct(F.col("items").alias("accounts")), {"ignoreNullFields": "false"})
     return grouped.select(
-        (F.col("payload_no") + 1).cast("int").alias("payload_no"),
+        (F.col("_cut") * buckets + F.col("_bucket") + 1).cast("int").alias("payload_no"),
         F.size("items").cast("int").alias("n_accounts"),
         body.alias("body"),
     )

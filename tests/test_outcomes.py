@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -12,7 +13,10 @@ from retainlens.operators.asof import nearest_rows
 from retainlens.operators.evaluation import roc_auc_by_group
 from retainlens.operators.handoff import case_handoff
 from retainlens.operators.outcomes import intervention_impact
-from retainlens.plans import outcomes
+from retainlens.operators.drift import feature_drift
+from retainlens.plans import outcomes, weekly
+from retainlens.schema import FEATURES
+from retainlens.sources.tables import read_table
 from sql_comparison import assert_same_rows, duck_for
 
 START = dt.datetime(2026, 3, 1)
@@ -22,6 +26,8 @@ START = dt.datetime(2026, 3, 1)
 @pytest.mark.parametrize("run,sql", [
     (outcomes.run_intervention_impact, outcomes.INTERVENTION_IMPACT_SQL), (outcomes.run_model_performance, outcomes.MODEL_PERFORMANCE_SQL),
     (outcomes.run_case_handoff, outcomes.CASE_HANDOFF_SQL),
+    (outcomes.run_strategy_effectiveness, outcomes.STRATEGY_EFFECTIVENESS_SQL),
+    (outcomes.run_risk_episodes, outcomes.RISK_EPISODES_SQL),
 ])
 def test_matches_sql(spark, folder, run, sql):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
@@ -82,3 +88,40 @@ def test_cases_share_whole_conversations(spark):
     conversations = {row.case_id: [(m.message_id, m.body_html) for m in row.conversation] for row in found.collect()}
     whole = [(4, "first"), (5, long_body)]
     assert conversations == {1: whole, 2: whole, 4: [], 5: []}
+
+
+def test_drift_is_the_largest_gap_between_distributions(spark):
+    draw = random.Random(7)
+    sides = [[{name: draw.choice([None, 0.0, 1.0, draw.random() * 3 + side]) for name in FEATURES} for _ in range(200)] for side in (0, 1)]
+    columns = ", ".join(f"{name} double" for name in FEATURES)
+    training, accounts = (spark.createDataFrame([tuple(row.values()) for row in side], columns) for side in sides)
+    found = {row.feature: row for row in feature_drift(training, accounts).collect()}
+    for name in FEATURES:
+        a, b = ([row[name] or 0.0 for row in side] for side in sides)
+        gap = max(abs(sum(v <= x for v in a) - sum(v <= x for v in b)) / 200 for x in a + b)
+        assert found[name].drift == pytest.approx(gap) and found[name].training_mean == pytest.approx(sum(a) / 200)
+    alone = feature_drift(training, accounts.where("false")).collect()
+    assert len(alone) == 19 and all(row.drift is None and row.accounts_mean is None and row.training_mean is not None for row in alone)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_missing_weeks_show_the_risk_of_their_time(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    found = {row.week_start: row for row in weekly.run_backfill_weekly_reports(spark, path, "2026-06-29").collect()}
+    saved = {row.week_start for row in read_table(spark, path, "weekly_reports").collect()}
+    scores = read_table(spark, path, "score_history").select("account_id", "scored_at", "id", "risk_tier", "churn_probability").collect()
+    first = min(row.started_at for row in read_table(spark, path, "interventions").collect()).date()
+    week, wanted = first - dt.timedelta(days=first.weekday()), []
+    while week <= dt.date(2026, 6, 22):
+        wanted += [week] if week not in saved else []
+        week += dt.timedelta(days=7)
+    assert sorted(found) == wanted
+    for week, row in found.items():
+        end, last = dt.datetime.combine(week, dt.time()) + dt.timedelta(days=7), {}
+        for score in sorted(scores, key=lambda s: (s.scored_at, s.id)):
+            if score.scored_at < end:
+                last[score.account_id] = score
+        tiers = [score.risk_tier for score in last.values()]
+        assert (row.critical, row.high, row.medium, row.low, row.total) == (*(tiers.count(t) for t in ("Critical", "High", "Medium", "Low")), len(last))
+        mean = sum(score.churn_probability for score in last.values()) / len(last) if last else None
+        assert row.avg_churn_probability == (mean and round(mean + Decimal("1e-12"), 4))
