@@ -103,7 +103,8 @@ def fit(statistics: DataFrame, labels: DataFrame) -> QualityModel:
     if rows > FITTED_ROWS:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * FITTED_ROWS / rows) + 1)
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int").alias("fold")
-    train = saved(statistics.join(known, "doc_id").select("statistics", "y", fold).coalesce(16), "quality-rows")
+    # Written first, so that all tasks read the statistics and only the few labelled rows come together.
+    train = saved(statistics.join(known, "doc_id").select("statistics", "y", fold), "quality-rows").coalesce(16)
     each = [F.col("statistics")[k].cast("double") for k in range(len(STATISTICS))]
     moments = np.array(train.select(*map(F.avg, each), *map(F.stddev_pop, each)).first(), dtype=float).reshape(2, -1)
     if np.isnan(moments).any():
