@@ -14,6 +14,8 @@ from retainlens.llm.tables import runs, saved, text_rows
 
 #: A line found in this many documents is dropped from all of them.
 COMMON_FROM = 10
+#: Tasks that share the documents of a very common line.
+SHARES = 16
 
 
 def _keys(text: bytes) -> list[bytes]:
@@ -57,9 +59,10 @@ def drop_common_lines(documents: DataFrame, common_from: int = COMMON_FROM) -> D
     document, so repeated rows count again; a null `doc_id` is a value like any other.
     """
     keys = saved(text_rows(documents).mapInArrow(_document_keys, "doc_id long, key binary"), "line-keys")
-    common = keys.groupBy("key").count().where(F.col("count") >= common_from).select("key")
+    common = keys.groupBy("key").count().where(F.col("count") >= common_from).select("key", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    spread = keys.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int"))
     dropped = (
-        keys.join(common, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+        spread.join(common, ["key", "share"]).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
         .select(F.col("doc_id").alias("__owner"), F.col("keys").alias("__dropped"))
     )
     joined = documents.join(dropped, F.col("doc_id").cast("long").eqNullSafe(F.col("__owner")), "left")
