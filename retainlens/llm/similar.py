@@ -34,26 +34,35 @@ SMALLEST, SHARED = 64, 24
 BLOCK_GRAMS = 1_000_000
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in runs(batches):
-        sizes, keys, smallest = [], [], []
-        for words in hashed_words(batch.column(1).to_pylist()):
-            grams = shingles(words, WIDTH)
-            sizes.append(len(grams))
-            keys.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
-            smallest.append(grams[:SMALLEST].view(np.int64))
-        columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(smallest, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "smallest"])
-
-
-def _clusters(classes: DataFrame) -> DataFrame:
-    """`node` and `component` of classes (`node`, `n_shingles`, `smallest`) that may link."""
+def _signatures(taken: int | None):
+    """Size, key and the `taken` smallest hashes (or all) of each document's set of n-grams."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in runs(batches):
+            sizes, keys, smallest = [], [], []
+            for words in hashed_words(batch.column(1).to_pylist()):
+                grams = shingles(words, WIDTH)
+                sizes.append(len(grams))
+                keys.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
+                smallest.append(grams[:taken].view(np.int64))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(smallest, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "smallest"])
+
+    return sign
+
+
+def _clusters(classes: DataFrame, exact: bool) -> DataFrame:
+    """`node` and `component` of classes (`node`, `n_shingles`, `smallest`) that may link.
+
+    With `exact`, `smallest` holds whole sets, of which two linked documents share three quarters.
+    """
     grams = classes.select("node", F.explode("smallest").alias("gram"))
     shared = grams.groupBy("gram").count().where("count > 1")
     rarest = F.array_sort(F.collect_list(F.struct("count", "gram")))
     common = grams.join(shared, "gram").groupBy("node").agg(rarest.alias("common"))
     taken = F.size("smallest")
-    least = F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * SIMILAR / 100).cast("int"))
+    least = F.ceil(F.col("n_shingles") * SIMILAR / 100).cast("int")
+    least = least if exact else F.least(F.lit(SHARED), least)
     kept = F.greatest(F.lit(0), F.size("common") - least + 1)
     kept = classes.join(common, "node").where(taken > 0).select("node", F.explode(F.slice("common", F.lit(1), kept)).alias("kept"))
     kept = saved(kept.select("node", F.col("kept.gram").alias("gram")), "kept-grams")
@@ -134,7 +143,7 @@ def _links(documents: DataFrame, clusters: DataFrame, sizes: DataFrame, block_gr
     return links.unionByName(left.unionByName(right).groupBy("component", "task", "with").applyInPandas(_multiply, "a long, b long"))
 
 
-def similar_documents(documents: DataFrame, block_grams: int = BLOCK_GRAMS) -> DataFrame:
+def similar_documents(documents: DataFrame, block_grams: int = BLOCK_GRAMS, exact: bool = False) -> DataFrame:
     """The size of each document's n-gram set and the group of similar documents it is in.
 
     Two documents link when their sets of distinct word 5-grams have a Jaccard similarity
@@ -145,12 +154,16 @@ def similar_documents(documents: DataFrame, block_grams: int = BLOCK_GRAMS) -> D
     lead to, the document's own included, for each row. Rows of one `doc_id` count as one
     document where they stand for their texts; a row with a null one links with others only
     where their sets are equal. Other columns are ignored.
+
+    Pairs to compare are found by the SMALLEST hashes of each document, which misses a link
+    with a probability below 1e-10. With `exact` they are found by all n-grams, which misses
+    none and moves several times as much data.
     """
-    sets = saved(text_rows(documents).mapInArrow(_signatures, "doc_id long, n_shingles long, key binary, smallest array<long>"), "signatures")
+    sets = saved(text_rows(documents).mapInArrow(_signatures(None if exact else SMALLEST), "doc_id long, n_shingles long, key binary, smallest array<long>"), "signatures")
     equal = sets.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("node"))
     classes = sets.join(equal, "key").where("doc_id = node").select("node", "n_shingles", "smallest").dropDuplicates(["node", "smallest"])
     classes = saved(classes, "classes")
-    links = _links(documents, _clusters(classes), classes, block_grams)
+    links = _links(documents, _clusters(classes, exact), classes, block_grams)
     joined = components(links)
     whole = sets.select("doc_id", "n_shingles", "key").join(equal, "key", "left").join(joined, "node", "left")
     return whole.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))

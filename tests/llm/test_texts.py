@@ -52,8 +52,8 @@ def test_similar_documents_form_groups(documents):
             for b, y in sets.items():
                 if x and 100 * len(x & y) >= 75 * len(x | y):
                     group[a] = group[b] = min(group[a], group[b])
-    for block in (similar.BLOCK_GRAMS, 60):
-        found = {row.doc_id: (row.n_shingles, row.component_id) for row in similar.similar_documents(documents, block).collect()}
+    for block, exact in ((similar.BLOCK_GRAMS, False), (60, False), (similar.BLOCK_GRAMS, True)):
+        found = {row.doc_id: (row.n_shingles, row.component_id) for row in similar.similar_documents(documents, block, exact).collect()}
         assert found == {doc_id: (len(sets[doc_id]), group[doc_id]) for doc_id in sets}
 
 
@@ -306,3 +306,20 @@ def test_empty_tables_and_null_ids(spark, apply):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert apply(empty).collect() == []
     apply(spark.createDataFrame([(None, "a b"), (None, None), (1, "a b"), (1, "a b")], "doc_id long, text string")).collect()
+
+
+def test_exact_candidates_find_links_at_the_very_limit(spark):
+    draw = np.random.default_rng(11)
+    texts = []
+    for base in range(8):
+        own = [f"w{base}x{k}" for k in range(int(draw.integers(80, 200)))]
+        texts += [" ".join(own), *(" ".join(own[:cut]) for cut in (len(own) * 3 // 4 + 2, len(own) * 3 // 4 - 1))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(text.split()[k : k + 5]) for k in range(len(text.split()) - 4)} for text in texts]
+    group = list(range(len(texts)))
+    for _ in range(3):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 75 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+    assert {row.doc_id: row.component_id for row in similar.similar_documents(rows, exact=True).collect()} == dict(enumerate(group))
