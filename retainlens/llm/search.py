@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retainlens.llm.tables import saved
+
 #: Vector components are multiplied by this and rounded down, so that scores are exact.
 SCALE = 256
 #: Queries sent to every task at a time; more are searched in further passes over the candidates.
@@ -67,7 +69,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         terms = part.column("terms").to_pylist()
         width = max(map(len, terms), default=0)
         shared = spark.sparkContext.broadcast((part.column("vec_id").to_numpy(), _matrix(terms, width).T.copy()))
-        found = found.unionByName(usable.mapInArrow(_searcher(shared, k), "query_id long, vec_id long, score long"))
+        found = found.unionByName(saved(usable.mapInArrow(_searcher(shared, k), "query_id long, vec_id long, score long"), "matches"))
+        shared.destroy()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

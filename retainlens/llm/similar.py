@@ -1,12 +1,12 @@
 """Documents joined by the Jaccard similarity of their word n-grams.
 
 Texts with equal sets of n-grams are one class from the start. For the others the join is
-a sparse matrix product of documents by n-grams, in two steps. The first takes only the
-columns with the smallest hashes of each document, counts how many documents each column
-has, and keeps each document's rarest ones, as many as a size-derived bound asks for;
-documents that share a kept column fall into one cluster. The second multiplies the whole
-rows of each cluster, block by block, accumulates overlaps and discards the pairs below
-the bound that their sizes set.
+a sparse matrix product of documents by n-grams, in two steps. The first cuts the matrix
+into clusters of rows: each document draws several n-grams at a time, in orders common to
+all documents, and those that draw the same ones fall into one cluster. A shared sentence
+or phrase is too little for that. The second multiplies the whole rows of each cluster,
+block by block, accumulates overlaps and discards the pairs below the bound that their
+sizes set.
 """
 
 from __future__ import annotations
@@ -21,53 +21,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainlens.llm.graph import components
-from retainlens.llm.tables import runs, saved, text_rows
-from retainlens.llm.words import hashed_words, shingles
+from retainlens.llm.tables import joined_evenly, runs, saved, text_rows
+from retainlens.llm.words import hashed_words, mix, shingles
 
 #: Words in an n-gram, and the similarity from which two documents link, in hundredths.
 WIDTH, SIMILAR = 5, 75
-#: Smallest hashes taken from each document, and how many of them two linked documents share
-#: at least: with a similarity of 0.75 they share 48 on average, and fewer than 24 with a
-#: probability below 1e-10.
-SMALLEST, SHARED = 64, 24
+#: How often each document draws n-grams, and how many at a time. Two documents draw the same
+#: ones at a time with a probability of their similarity to the power of DRAWN: with 0.75 or more
+#: they never do with a probability below 1e-10, with 0.05 they do in one case of 2500.
+DRAWS, DRAWN = 64, 4
 #: N-grams in a block; a task multiplies two blocks at most.
 BLOCK_GRAMS = 1_000_000
 
 
-def _signatures(taken: int | None):
-    """Size, key and the `taken` smallest hashes (or all) of each document's set of n-grams."""
+_ORDERS = mix(np.arange(1, DRAWS * DRAWN + 1, dtype=np.uint64)) | np.uint64(1)
+#: N-grams put in order together, which bounds the working arrays.
+_ORDERED_TOGETHER = 256
+
+
+def draws(grams: np.ndarray) -> np.ndarray:
+    """A key for each draw from a set of n-grams: the first DRAWN of them, each in an order of its own."""
+    if not len(grams):
+        return grams
+    first = np.full(len(_ORDERS), np.iinfo(np.uint64).max, dtype=np.uint64)
+    for at in range(0, len(grams), _ORDERED_TOGETHER):
+        np.minimum(first, np.multiply.outer(_ORDERS, grams[at : at + _ORDERED_TOGETHER]).min(axis=1), out=first)
+    keys = np.arange(DRAWS, dtype=np.uint64)
+    for gram in first.reshape(DRAWN, DRAWS):
+        keys = mix(keys + gram)
+    return keys
+
+
+def _signatures(exact: bool):
+    """Size and key of each document's set of n-grams, and its draws or, if `exact`, the set itself."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches):
-            sizes, keys, smallest = [], [], []
+            sizes, keys, marks = [], [], []
             for words in hashed_words(batch.column(1).to_pylist()):
                 grams = shingles(words, WIDTH)
                 sizes.append(len(grams))
                 keys.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
-                smallest.append(grams[:taken].view(np.int64))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(smallest, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "smallest"])
+                marks.append((grams if exact else draws(grams)).view(np.int64))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(marks, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "marks"])
 
     return sign
 
 
-def _clusters(classes: DataFrame, exact: bool) -> DataFrame:
-    """`node` and `component` of classes (`node`, `n_shingles`, `smallest`) that may link.
+def _rarest(classes: DataFrame) -> DataFrame:
+    """The rarest `marks` of each class, so many that two similar sets have one of them in common.
 
-    With `exact`, `smallest` holds whole sets, of which two linked documents share three quarters.
+    Similar sets share three quarters of the larger one, so as many marks less one may be left out.
     """
-    grams = classes.select("node", F.explode("smallest").alias("gram"))
-    shared = grams.groupBy("gram").count().where("count > 1")
-    rarest = F.array_sort(F.collect_list(F.struct("count", "gram")))
-    common = grams.join(shared, "gram").groupBy("node").agg(rarest.alias("common"))
-    taken = F.size("smallest")
+    marks = classes.select("node", F.explode("marks").alias("mark"))
+    shared = marks.groupBy("mark").count().where("count > 1")
+    common = marks.join(shared, "mark").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("count", "mark"))).alias("common"))
     least = F.ceil(F.col("n_shingles") * SIMILAR / 100).cast("int")
-    least = least if exact else F.least(F.lit(SHARED), least)
-    kept = F.greatest(F.lit(0), F.size("common") - least + 1)
-    kept = classes.join(common, "node").where(taken > 0).select("node", F.explode(F.slice("common", F.lit(1), kept)).alias("kept"))
-    kept = saved(kept.select("node", F.col("kept.gram").alias("gram")), "kept-grams")
-    first = kept.groupBy("gram").agg(F.min("node").alias("first"))
-    return components(kept.join(first, "gram").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    kept = F.slice("common", F.lit(1), F.greatest(F.lit(0), F.size("common") - least + 1))
+    return classes.join(common, "node").select("node", kept["mark"].alias("marks"))
+
+
+def _clusters(classes: DataFrame, exact: bool) -> DataFrame:
+    """`node` and `component` of classes (`node`, `n_shingles`, `marks`) that may link: they share a mark.
+
+    With `exact`, `marks` holds whole sets.
+    """
+    marks = (_rarest(classes) if exact else classes).select("node", F.explode("marks").alias("mark"))
+    marks = saved(marks, "marks") if exact else marks
+    first = marks.groupBy("mark").agg(F.min("node").alias("first"), F.count("node").alias("count")).where("count > 1")
+    return components(marks.join(first, "mark").select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
 def overlapping(sets: list[np.ndarray], tested: np.ndarray, groups: np.ndarray) -> list[tuple[int, int]]:
@@ -155,15 +178,16 @@ def similar_documents(documents: DataFrame, block_grams: int = BLOCK_GRAMS, exac
     document where they stand for their texts; a row with a null one links with others only
     where their sets are equal. Other columns are ignored.
 
-    Pairs to compare are found by the SMALLEST hashes of each document, which misses a link
-    with a probability below 1e-10. With `exact` they are found by all n-grams, which misses
-    none and moves several times as much data.
+    Pairs to compare are found by DRAWS draws of n-grams from each document, which misses a
+    link with a probability below 1e-10. With `exact` they are found by all n-grams, which
+    misses none, but moves several times as much data and compares all documents that share
+    rare phrases.
     """
-    sets = saved(text_rows(documents).mapInArrow(_signatures(None if exact else SMALLEST), "doc_id long, n_shingles long, key binary, smallest array<long>"), "signatures")
-    equal = sets.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("node"))
-    classes = sets.join(equal, "key").where("doc_id = node").select("node", "n_shingles", "smallest").dropDuplicates(["node", "smallest"])
+    sets = saved(text_rows(documents).mapInArrow(_signatures(exact), "doc_id long, n_shingles long, key binary, marks array<long>"), "signatures")
+    equal = sets.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("count")).where("count > 1").drop("count")
+    named = joined_evenly(sets, saved(equal, "equal-sets"), "key", "doc_id").withColumn("node", F.coalesce("first", "doc_id"))
+    classes = named.where("key is not null and doc_id = node").select("node", "n_shingles", "marks").dropDuplicates(["node", "marks"])
     classes = saved(classes, "classes")
     links = _links(documents, _clusters(classes, exact), classes, block_grams)
-    joined = components(links)
-    whole = sets.select("doc_id", "n_shingles", "key").join(equal, "key", "left").join(joined, "node", "left")
-    return whole.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
+    whole = joined_evenly(named.select("doc_id", "n_shingles", "node"), components(links), "node", "doc_id")
+    return whole.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))

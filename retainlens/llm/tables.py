@@ -12,6 +12,8 @@ from retainlens.sources.tables import new_output_dir
 
 #: Texts are handed to Python functions in runs of about this many bytes.
 RUN_BYTES = 8 << 20
+#: Tasks that share the rows of one key in `joined_evenly`.
+SHARES = 16
 
 
 def text_rows(documents: DataFrame, *others: str) -> DataFrame:
@@ -29,6 +31,17 @@ def saved(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def joined_evenly(many: DataFrame, few: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """`many` with the columns of `few`, a table with one row for some of the keys, or nulls.
+
+    A key that very many rows have doesn't land in one task: `few` is copied to SHARES of them,
+    and the rows of `many` are dealt to these by the column `spread_by`.
+    """
+    copies = few.withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    share = F.pmod(F.xxhash64(spread_by), F.lit(SHARES)).cast("int")
+    return many.withColumn("__share", share).join(copies, [key, "__share"], "left").drop("__share")
+
+
 def runs(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows whose texts take about RUN_BYTES, one row at least."""
     for batch in batches:

@@ -8,6 +8,7 @@ whole batch at once from prefix sums, so no Python object is made per word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -54,21 +55,41 @@ def _hash_group(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.diff(upto, prepend=0)
 
 
+_next_space = re.compile(rb"[ \t-\r]").search
+
+
+def _long(text: bytes) -> np.ndarray:
+    """The word hashes of a text that is hashed in parts, each up to a white space after GROUP_BYTES."""
+    found, start = [], 0
+    while start < len(text):
+        space = _next_space(text, start + GROUP_BYTES)
+        end = space.end() if space else len(text)
+        found.append(_hash_group([text[start:end]])[0])
+        start = end
+    return np.concatenate(found)
+
+
 def hashed_words(texts: Sequence[bytes]) -> Iterator[np.ndarray]:
     """The word hashes of each UTF-8 text, in order."""
     group: list[bytes] = []
     size = 0
     for text in texts:
+        if len(text) > 2 * GROUP_BYTES:
+            yield from _split(group)
+            yield _long(text)
+            group, size = [], 0
+            continue
         if group and size + len(text) >= GROUP_BYTES:
             yield from _split(group)
             group, size = [], 0
         group.append(text)
         size += len(text) + 1
-    if group:
-        yield from _split(group)
+    yield from _split(group)
 
 
 def _split(group: list[bytes]) -> Iterator[np.ndarray]:
+    if not group:
+        return
     words, counts = _hash_group(group)
     yield from np.split(words, np.cumsum(counts)[:-1])
 

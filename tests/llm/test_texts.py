@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from retainlens.llm import bpe, fingerprints, language_model, licenses, lines, packing, quality, search, similar, urls
 from retainlens.llm.graph import components
+from retainlens.llm.words import hashed_words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 BODY = " ".join(f"word{k}" for k in range(60))
@@ -323,3 +324,31 @@ def test_exact_candidates_find_links_at_the_very_limit(spark):
                 if 100 * len(x & y) >= 75 * len(x | y):
                     group[a] = group[b] = min(group[a], group[b])
     assert {row.doc_id: row.component_id for row in similar.similar_documents(rows, exact=True).collect()} == dict(enumerate(group))
+
+
+def test_only_similar_sets_draw_the_same_ngrams():
+    draw = np.random.default_rng(3)
+    phrase = draw.integers(1 << 63, size=16).astype(np.uint64)
+    pages = [np.concatenate([phrase, draw.integers(1 << 63, size=400).astype(np.uint64)]) for _ in range(200)]
+    keys = np.concatenate([np.unique(similar.draws(page)) for page in pages])
+    assert len(np.unique(keys)) == len(keys)
+    for page in pages:
+        edited = np.concatenate([page[:357], draw.integers(1 << 63, size=59).astype(np.uint64)])
+        assert np.isin(similar.draws(edited), similar.draws(page)).any()
+
+
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    text = (" ".join(f"Word{k}" for k in range(3000)) + "\t" + "x" * 5000 + "\n last").encode()
+    whole = next(hashed_words([text]))
+    monkeypatch.setattr("retainlens.llm.words.GROUP_BYTES", 1000)
+    short, parts, empty = hashed_words([b"a b", text, b""])
+    assert (len(short), len(empty)) == (2, 0)
+    assert np.array_equal(parts, whole)
+
+
+def test_queries_in_several_passes_find_the_same(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    vectors = spark.createDataFrame([(k, draw.normal(size=4).tolist()) for k in range(40)], "vec_id long, embedding array<double>")
+    whole = search.top_matches(vectors, F.col("vec_id") % 3 == 0, 3).collect()
+    monkeypatch.setattr(search, "QUERIES_IN_A_PASS", 5)
+    assert sorted(search.top_matches(vectors, F.col("vec_id") % 3 == 0, 3).collect()) == sorted(whole)
