@@ -4,15 +4,14 @@ Training reads the raw subscriber file with its declared schema, maps it to
 features, splits it 80/20 with exact per-class quotas, fits the scaler on the
 training rows only, weights positives by negatives / positives, fits 200
 boosted trees, and measures the model on the held-out rows and by five
-stratified folds. The five fold fits run concurrently as separate Spark jobs
-over one cached input.
+stratified folds. The final model and those of the five folds grow together, in
+one pass over the rows for each level of their trees.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import math
 import statistics
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -21,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlens.operators import evaluation, features, model, splits
+from retainlens.operators import boosting, evaluation, features, model, splits
 from retainlens.schema import FEATURES
 from retainlens.sources.tables import read_table, work_dir
 
@@ -35,27 +34,6 @@ def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.training_features(every, extra=["is_test", "fold"]).fillna(0.0, subset=FEATURES)
 
 
-def _weights(train: DataFrame) -> tuple[float, int, int]:
-    counts = {r["churned"]: r["count"] for r in train.groupBy("churned").count().collect()}
-    pos, neg = counts.get(1, 0), counts.get(0, 0)
-    return (neg / pos if pos else 1.0), pos, neg
-
-
-# Training rows per partition. Boosting runs a few jobs per tree level, so
-# partitions far smaller than this only add task overhead; concurrent fold
-# fits then also share the cores better.
-ROWS_PER_PARTITION = 200_000
-
-
-def _fit(spark, train_scaled: DataFrame, spw: float, settings: dict | None, rows: int | None = None):
-    """Fit on scaled rows with positives weighted; returns (MLlib model, node-table ensemble)."""
-    weighted = train_scaled.withColumn("_w", F.when(F.col("churned") == 1, F.lit(spw)).otherwise(F.lit(1.0)))
-    if rows is not None:
-        weighted = weighted.coalesce(max(1, math.ceil(rows / ROWS_PER_PARTITION)))
-    fitted = model.fit_gbt(weighted, "_w", settings)
-    return fitted, model.ensemble_from_mllib(fitted, spark, f"{work_dir(spark)}/models")
-
-
 def _probabilities(df: DataFrame, bundle: model.Bundle) -> DataFrame:
     """Probability of every labelled row under a bundle (inputs unscaled)."""
     out = model.model_outputs(df, bundle, attributions=False, keep=["churned"])
@@ -70,25 +48,31 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
     stats = features.feature_stats(train_rows).orderBy("position").collect()
     means, stds = [r["mean"] for r in stats], [r["std"] for r in stats]
     scaled = features.standardize(train_rows, list(zip(means, stds))).cache()
-    spw, pos, neg = _weights(train_rows)
+    counts = {(r["fold"], r["churned"]): r["count"] for r in train_rows.groupBy("fold", "churned").count().collect()}
+
+    def class_rows(outside: int) -> tuple[int, int]:
+        """Positive and negative training rows outside a fold."""
+        return tuple(sum(n for (fold, churned), n in counts.items() if fold != outside and churned == c) for c in (1, 0))
+
+    held_out = [-1, *range(folds)]
+    sizes = [class_rows(k) for k in held_out]
+    weights = [neg / pos if pos else 1.0 for pos, neg in sizes]
+    options = {**model.GBT_SETTINGS, **(settings or {})}
+    (ens, shares), *fold_fits = boosting.fit(
+        scaled, FEATURES, "churned", "fold", held_out, weights,
+        options["maxIter"], options["maxDepth"], options["stepSize"], options["maxBins"],
+    )
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     version = "gbt-" + trained_at.strftime("%Y%m%d%H%M%S")
 
     def fold_auc(k: int):
-        fit_rows = scaled.filter(F.col("fold") != k).drop("fold")
-        held = scaled.filter(F.col("fold") == k).drop("fold")
-        fspw, fpos, fneg = _weights(fit_rows)
-        _, fens = _fit(spark, fit_rows, fspw, settings, fpos + fneg)
-        fb = model.Bundle(list(FEATURES), *model.identity_scaler(), fens, version, trained_at)
-        p = _probabilities(held, fb)
-        r = evaluation.roc_auc(p, "churned", "probability").first()
-        return k, fit_rows.count(), held.count(), r["auc"]
-
-    # The final fit and the fold fits are independent Spark jobs: run them together.
-    with ThreadPoolExecutor(max_workers=folds + 1) as pool:
-        final = pool.submit(_fit, spark, scaled, spw, settings, pos + neg)
-        cv = sorted(pool.map(fold_auc, range(folds))) if folds else []
-        fitted, ens = final.result()
+        held = scaled.filter(F.col("fold") == k)
+        fb = model.Bundle(list(FEATURES), *model.identity_scaler(), fold_fits[k][0], version, trained_at)
+        r = evaluation.roc_auc(_probabilities(held, fb), "churned", "probability").first()
+        return k, sum(sizes[k + 1]), sum(sizes[0]) - sum(sizes[k + 1]), r["auc"]
+
+    with ThreadPoolExecutor(max_workers=max(1, folds)) as pool:
+        cv = list(pool.map(fold_auc, range(folds)))
     bundle = model.Bundle(list(FEATURES), means, stds, ens, version, trained_at)
 
     test_p = _probabilities(test_rows, bundle).cache()
@@ -98,12 +82,12 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
     ).first()
     aucs = [a for _, _, _, a in cv if a is not None]
     importances = sorted(
-        zip(FEATURES, [float(v) for v in fitted.featureImportances.toArray()]), key=lambda kv: -kv[1]
+        zip(FEATURES, shares.tolist()), key=lambda kv: -kv[1]
     )
     report = {
-        "train_rows": pos + neg,
+        "train_rows": sum(sizes[0]),
         "test_rows": test_p.count(),
-        "scale_pos_weight": spw,
+        "scale_pos_weight": weights[0],
         "test_auc": auc["auc"],
         "test_accuracy": metrics["accuracy"],
         "test_precision": metrics["precision"],
