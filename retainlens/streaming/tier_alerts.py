@@ -4,8 +4,8 @@ State per account is its current tier and the time of the latest applied
 score. A score is applied only when it is later than that time, so late older
 scores and repeated deliveries are ignored without a separate de-duplication
 state. Within a micro-batch an account's scores are applied in landing order
-(ties by id). The state is kept on disk and in the checkpoint, so a restarted
-stream continues where it stopped.
+(ties by id). Accounts keep their state in groups, on disk and in the checkpoint,
+so a restarted stream continues where it stopped.
 """
 
 from __future__ import annotations
@@ -22,57 +22,73 @@ from retainlens.schema import ALERT_TIERS
 from retainlens.streaming.runs import append_arrived
 
 MOVE_SCHEMA = "id bigint, account_id bigint, scored_at timestamp, risk_tier string, previous_risk_tier string"
-STATE_SCHEMA = "tier string, last_scored_us bigint"
+STATE_SCHEMA = "account_ids array<bigint>, tiers array<string>, last_scored_us array<bigint>"
+# Groups of accounts that keep their state together. A call for each account would take far longer than its scores.
+GROUPS = 1024
 
 
 class TierTracker(StatefulProcessor):
-    """Keeps each account's tier and the time of its latest applied score."""
+    """Keeps the tiers of a group of accounts and the times of their latest applied scores."""
 
     def init(self, handle) -> None:
         self.latest = handle.getValueState("latest", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        """Apply the account's scores in landing order and return its moves into alert tiers.
+        """Apply each account's scores in landing order and return the moves into alert tiers.
 
-        The scores come in frames of bounded size, of which only 26 bytes a score are kept
-        to put them in order. A score applies when its time exceeds every earlier one, the
-        state's included; the tier before it is that of the previous applied one.
+        The scores come in frames of bounded size, of which only 34 bytes a score are kept
+        to put them in order. A score applies when its time exceeds every earlier one of its
+        account; the account's state goes first, as its earliest applied score.
         """
         codes = {None: -1}
-        columns = list(zip(*(self._numbers(frame, codes) for frame in rows), strict=True))
+        columns = [self._numbers(frame, codes) for frame in rows]
         if not columns:
             return
-        ids, landed, scored, tiers = map(np.concatenate, columns)
-        order = np.lexsort((ids, landed))
-        ids, scored, tiers = ids[order], scored[order], tiers[order]
-        tier, last = self.latest.get() if self.latest.exists() else (None, np.iinfo(np.int64).min)
-        applied = scored > np.maximum.accumulate(np.concatenate(([last], scored[:-1])))
-        if not applied.any():
-            return
-        ids, scored, tiers = ids[applied], scored[applied], tiers[applied]
-        before = np.concatenate(([codes.setdefault(tier, len(codes) - 1)], tiers[:-1]))
+        if self.latest.exists():
+            known, tiers, last = self.latest.get()
+            first = np.full(len(known), np.iinfo(np.int64).min)
+            columns.insert(0, (np.array(known), first, first, np.array(last), self._codes(tiers, codes)))
+        new = np.arange(sum(len(part[0]) for part in columns)) >= (len(columns[0][0]) if self.latest.exists() else 0)
+        accounts, ids, landed, scored, tiers = map(np.concatenate, zip(*columns, strict=True))
+        order = np.lexsort((ids, landed, new, accounts))
+        new, accounts, ids, scored, tiers = (values[order] for values in (new, accounts, ids, scored, tiers))
+        highest = pd.Series(scored).groupby(accounts).cummax().to_numpy()
+        applied = self._starts(accounts) | (scored > np.roll(highest, 1))
+        new, accounts, ids, scored, tiers = (values[applied] for values in (new, accounts, ids, scored, tiers))
+        starts = self._starts(accounts)
+        before = np.where(starts, -1, np.roll(tiers, 1))
         names = np.array([name for name in codes if name is not None] + [None], dtype=object)
-        self.latest.update((names[tiers[-1]], int(scored[-1])))
-        moved = np.isin(names[tiers], ALERT_TIERS) & (tiers != before)
+        ends = np.roll(starts, -1)
+        self.latest.update((accounts[ends].tolist(), names[tiers[ends]].tolist(), scored[ends].tolist()))
+        moved = new & np.isin(names[tiers], ALERT_TIERS) & (tiers != before)
         if moved.any():
             yield pd.DataFrame({
-                "id": ids[moved], "account_id": key[0], "scored_at": pd.to_datetime(scored[moved], unit="us", utc=True),
+                "id": ids[moved], "account_id": accounts[moved], "scored_at": pd.to_datetime(scored[moved], unit="us", utc=True),
                 "risk_tier": names[tiers[moved]], "previous_risk_tier": names[before[moved]],
             })
 
     @staticmethod
-    def _numbers(frame: pd.DataFrame, codes: dict) -> tuple[np.ndarray, ...]:
-        """Ids, landing and score times as numbers, and the tiers as short codes."""
-        tiers = [codes.setdefault(tier, len(codes) - 1) for tier in frame["risk_tier"]]
-        return *(frame[name].to_numpy(dtype=np.int64) for name in ("id", "landed_us", "scored_us")), np.array(tiers, dtype=np.int16)
+    def _starts(accounts: np.ndarray) -> np.ndarray:
+        """Where the rows of another account begin."""
+        return np.concatenate(([True], accounts[1:] != accounts[:-1]))
+
+    @staticmethod
+    def _codes(tiers, codes: dict) -> np.ndarray:
+        return np.array([codes.setdefault(tier, len(codes) - 1) for tier in tiers], dtype=np.int16)
+
+    @classmethod
+    def _numbers(cls, frame: pd.DataFrame, codes: dict) -> tuple[np.ndarray, ...]:
+        """Accounts, ids, landing and score times as numbers, and the tiers as short codes."""
+        numbers = (frame[name].to_numpy(dtype=np.int64) for name in ("account_id", "id", "landed_us", "scored_us"))
+        return *numbers, cls._codes(frame["risk_tier"], codes)
 
 
 def tier_moves(scores: DataFrame) -> DataFrame:
     """Moves into alert tiers of a stream of scores."""
     times = F.unix_micros("scored_at").alias("scored_us"), F.unix_micros("landed_at").alias("landed_us")
-    return scores.select("id", "account_id", "risk_tier", *times).groupBy("account_id").transformWithStateInPandas(
-        TierTracker(), MOVE_SCHEMA, "append", "none"
-    )
+    group = F.pmod(F.xxhash64("account_id"), F.lit(GROUPS)).alias("account_group")
+    known = scores.filter("account_id IS NOT NULL").select(group, "id", "account_id", "risk_tier", *times)
+    return known.groupBy("account_group").transformWithStateInPandas(TierTracker(), MOVE_SCHEMA, "append", "none")
 
 
 def alerts_for_open_accounts(moves: DataFrame, accounts: DataFrame) -> DataFrame:
