@@ -1,7 +1,7 @@
 """The churn model: boosted-tree training, the saved bundle, and scoring.
 
-Training uses MLlib's ``GBTClassifier``. The fitted ensemble is turned into a
-node table in log-odds (MLlib's probability is ``1 / (1 + exp(-2F))`` for
+Training jobs grow the trees of MLlib's ``GBTClassifier`` with ``boosting``; an
+ensemble fitted by MLlib itself can be used as well. Either becomes a node table in log-odds (MLlib's probability is ``1 / (1 + exp(-2F))`` for
 ``F = sum(weight_t * tree_t)``, so a leaf's log-odds value is
 ``2 * weight_t * prediction``). Scoring, prediction and attributions all read
 that node table, so a trained model and a hand-written one go through the

@@ -58,6 +58,8 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
     sizes = [class_rows(k) for k in held_out]
     weights = [neg / pos if pos else 1.0 for pos, neg in sizes]
     options = {**model.GBT_SETTINGS, **(settings or {})}
+    if unknown := options.keys() - model.GBT_SETTINGS.keys():
+        raise ValueError(f"unknown model settings: {', '.join(sorted(unknown))}")
     (ens, shares), *fold_fits = boosting.fit(
         scaled, FEATURES, "churned", "fold", held_out, weights,
         options["maxIter"], options["maxDepth"], options["stepSize"], options["maxBins"],
@@ -81,9 +83,7 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
         test_p.withColumn("prediction", (F.col("probability") > 0.5).cast("int")), "churned", "prediction"
     ).first()
     aucs = [a for _, _, _, a in cv if a is not None]
-    importances = sorted(
-        zip(FEATURES, shares.tolist()), key=lambda kv: -kv[1]
-    )
+    importances = sorted(zip(FEATURES, shares.tolist()), key=lambda kv: -kv[1])
     report = {
         "train_rows": sum(sizes[0]),
         "test_rows": test_p.count(),
