@@ -17,7 +17,6 @@ import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -31,48 +30,57 @@ SUMMARY_VALUES = 4096
 # Packed rows in a partition, at least and at most. There is a job for each level, so that partitions beyond
 # the number of cores only add task overhead.
 LEAST_ROWS, MOST_ROWS = 50_000, 2_000_000
-# Frames of packed rows in a block: enough to make up for adding its histograms.
-BLOCK_FRAMES = 6
+# Rows that are worked on at a time: their arrays stay in the processor's cache and are allocated cheaply.
+BLOCK_ROWS = 12_000
 # Trees after which margins are saved, so that a lost block is not worked out from the first tree on.
 SAVE_EVERY = 20
 # Histograms are first added up on the executors when there are more partitions than this.
 PARTITIONS_TO_DRIVER = 32
+# Nodes whose bits share a word.
+WORD = 64
 
 
 @dataclass
 class Columns:
-    """How inputs become codes, and the codes that each candidate split sends left."""
+    """How inputs become codes, and the codes that each candidate split sends left.
+
+    The codes of all columns are numbered together; a code's number is its cell in a histogram.
+    """
 
     places: list[tuple[int, int, int, np.ndarray]]  # input, column, stride, thresholds
-    width: int
+    sizes: list[int]  # codes of each column
     feature: np.ndarray
     threshold: np.ndarray
     column: np.ndarray
-    left: np.ndarray  # candidates x width
+    left: np.ndarray  # candidates x cells; codes of other columns go neither left nor right
+    right: np.ndarray
 
     @classmethod
     def of(cls, thresholds: dict[int, np.ndarray], width: int) -> Columns:
-        places, strides, candidates = [], [], []
+        places, sizes = [], []
         for feature, cuts in sorted(thresholds.items()):
             bins = len(cuts) + 1
-            column = next((c for c, stride in enumerate(strides) if stride * bins <= width), len(strides))
-            if column == len(strides):
-                strides.append(1)
-            stride = strides[column]
-            strides[column] *= bins
-            places.append((feature, column, stride, cuts))
-            own = np.arange(width) // stride % bins
-            candidates += [(feature, cut, column, own <= k) for k, cut in enumerate(cuts)]
-        # Without any threshold, the one candidate sends every row left and so never splits.
-        return cls(places, width, *map(np.array, zip(*candidates or [(0, 0.0, 0, np.ones(width, bool))])))
-
-    @property
-    def number(self) -> int:
-        return int(self.column.max()) + 1
+            column = next((c for c, size in enumerate(sizes) if size * bins <= width), len(sizes))
+            if column == len(sizes):
+                sizes.append(1)
+            places.append((feature, column, sizes[column], cuts))
+            sizes[column] *= bins
+        if not places:
+            # Without any threshold, the one candidate sends every row left and so never splits.
+            return cls([], [1], *map(np.array, ([0], [0.0], [0], [[True]], [[False]])))
+        candidates, starts = [], np.cumsum([0, *sizes])
+        for feature, column, stride, cuts in places:
+            own = np.arange(sizes[column]) // stride % (len(cuts) + 1)
+            for k, cut in enumerate(cuts):
+                left, right = np.zeros((2, starts[-1]), bool)
+                left[starts[column] : starts[column + 1]] = own <= k
+                right[starts[column] : starts[column + 1]] = own > k
+                candidates.append((feature, cut, column, left, right))
+        return cls(places, sizes, *map(np.array, zip(*candidates)))
 
     def codes(self, x: np.ndarray) -> np.ndarray:
         """The codes of rows by column; a value equal to a threshold is below it."""
-        out = np.zeros((self.number, len(x)), np.min_scalar_type(self.width - 1))
+        out = np.zeros((len(self.sizes), len(x)), np.min_scalar_type(max(self.sizes) - 1))
         for feature, column, stride, cuts in self.places:
             out[column] += (stride * np.searchsorted(cuts, x[:, feature], side="left")).astype(out.dtype)
         return out
@@ -127,56 +135,79 @@ def find_thresholds(rows: DataFrame, features: list[str], label: str, positive_w
 
 @dataclass
 class Growing:
-    """One tree of each model, level by level; nodes of a level are numbered from the left."""
+    """One tree of each model, level by level; nodes of a level are numbered from the left.
+
+    Each cell has a bit for every node that rows with its code can reach. A row's node is the one that
+    the codes of all its columns can reach.
+    """
 
     first: bool
-    columns: list[np.ndarray]  # by level: models x nodes
-    left: list[np.ndarray]  # by level: models x nodes x codes that go left, as bits
+    sizes: list[int]
+    nodes: int
+    bits: np.ndarray  # models x words x cells
+    used: list[list[int]]  # by model: the columns that tell nodes apart
 
-    def nodes(self, codes: np.ndarray, model: int) -> np.ndarray:
+    @classmethod
+    def planted(cls, first: bool, sizes: list[int], models: int) -> Growing:
+        return cls(first, sizes, 1, np.ones((models, 1, sum(sizes)), np.uint64), [[] for _ in range(models)])
+
+    def cells(self, codes: np.ndarray) -> np.ndarray:
+        """The cells of rows by column."""
+        return codes + (np.cumsum(self.sizes) - self.sizes)[:, None]
+
+    def places(self, cells: np.ndarray, model: int) -> np.ndarray:
         """The node that each row has reached."""
-        node, rows = np.zeros(codes.shape[1], np.intp), np.arange(codes.shape[1])
-        for columns, left in zip(self.columns, self.left):
-            code = codes.reshape(-1).take((columns[model] * len(rows)).take(node) + rows)
-            right = 1 - np.unpackbits(left[model]).astype(np.intp)
-            node = 2 * node + right.take(node * (8 * left.shape[2]) + code)
+        node = np.zeros(cells.shape[1], np.intp)
+        for word, bits in enumerate(self.bits[model] if self.used[model] else ()):
+            reached = bits[cells[self.used[model][0]]]
+            for column in self.used[model][1:]:
+                reached &= bits[cells[column]]
+            below = np.bitwise_count(reached - np.uint64(1))
+            node += below if self.nodes <= WORD else np.where(reached > 0, below.astype(np.intp) + WORD * word, 0)
         return node
 
     def split(self, columns: Columns, best: np.ndarray, splits: np.ndarray, reached: np.ndarray, sides: np.ndarray) -> np.ndarray:
         """Add a level and return the sums of its children; a node that does not split goes left as a whole."""
-        self.columns.append(np.where(splits, columns.column[best], 0))
-        self.left.append(np.packbits(columns.left[best] | ~splits[..., None], axis=2))
+        models, before = len(best), self.nodes
+        reachable = np.unpackbits(self.bits.transpose(0, 2, 1).copy().view(np.uint8), axis=2, bitorder="little")[..., :before, None]
+        goes = np.stack((~(columns.right[best] & splits[..., None]), ~columns.left[best] & splits[..., None]), axis=-1)
+        reachable = (reachable & goes.transpose(0, 2, 1, 3)).reshape(models, -1, 2 * before)
+        self.nodes = 2 * before
+        padded = np.pad(reachable, ((0, 0), (0, 0), (0, -self.nodes % WORD)))
+        self.bits = np.packbits(padded, axis=2, bitorder="little").view(np.uint64).transpose(0, 2, 1).copy()
+        parts = np.split(reachable, np.cumsum(self.sizes)[:-1], axis=1)
+        self.used = [[c for c, part in enumerate(parts) if not part[model].all()] for model in range(models)]
         left, right = np.where(splits[:, None], sides[0], reached), np.where(splits[:, None], sides[1], 0.0)
         return np.stack((left, right), axis=-1).reshape(*reached.shape[:2], -1)
 
 
-def add_histograms(blocks: Iterator[tuple], trees: Growing, held_out: list[int], positive_weights: list[float], width: int) -> Iterator[np.ndarray]:
-    """Weights and weighted residuals by model, node, column and code."""
-    total, nodes = 0, 2 ** len(trees.columns)
-    for codes, sign, fold, margins in blocks:
-        sums = np.empty((len(held_out), len(codes), 2, nodes * width))
-        for m, (out, positive) in enumerate(zip(held_out, positive_weights)):
-            weight = np.where(sign > 0, positive, 1.0) * (fold != out)
+def add_histograms(blocks: Iterator[tuple], trees: Growing, held_out: list[int], positive_weights: list[float]) -> Iterator[np.ndarray]:
+    """Weights (real) and weighted residuals (imaginary) by model, node and cell."""
+    number = sum(trees.sizes)
+    sums, found = np.zeros((len(held_out), trees.nodes * number), complex), False
+    for codes, positive, fold, margins in blocks:
+        found = True
+        cells, values = trees.cells(codes), np.empty(len(fold), complex)
+        sign = np.where(positive, 1.0, -1.0)
+        for m, (out, weight) in enumerate(zip(held_out, positive_weights)):
+            values.real = np.where(positive, weight, 1.0) * (fold != out)
             residual = sign if trees.first else 4.0 * sign / (1.0 + np.exp(2.0 * sign * margins[m]))
-            weighted, start = weight * residual, trees.nodes(codes, m) * width
-            for c, code in enumerate(codes):
-                place = start + code
-                sums[m, c] = np.bincount(place, weight, nodes * width), np.bincount(place, weighted, nodes * width)
-        total = total + sums
-    if not isinstance(total, int):
-        yield total
+            values.imag = values.real * residual
+            start = trees.places(cells, m) * number
+            for own in cells:
+                np.add.at(sums[m], start + own, values)
+    if found:
+        yield sums.reshape(len(held_out), trees.nodes, number)
 
 
 def best_splits(sums: np.ndarray, columns: Columns) -> tuple[np.ndarray, ...]:
     """The candidate with the largest gain in each model's nodes, its gain, and the sums on both sides."""
-    models, _, _, cells = sums.shape
-    sums = sums.reshape(models, columns.number, 2, cells // columns.width, columns.width)
-    shape = models, 2, cells // columns.width, len(columns.feature)
-    sides = np.empty((2, *shape))
-    for c in range(columns.number):
-        mine = columns.column == c
-        for side, goes in enumerate((columns.left[mine], ~columns.left[mine])):
-            sides[side][..., mine] = sums[:, c] @ goes.T.astype(float)
+    sums = np.stack((sums.real, sums.imag), axis=1)
+    sides = np.empty((2, *sums.shape[:3], len(columns.feature)))
+    for c, end in enumerate(np.cumsum(columns.sizes)):
+        mine, own = columns.column == c, slice(end - columns.sizes[c], end)
+        for side, goes in enumerate((columns.left, columns.right)):
+            sides[side][..., mine] = sums[..., own] @ goes[mine, own].T.astype(float)
     weight, residual = sides[:, :, 0], sides[:, :, 1]
     with np.errstate(divide="ignore", invalid="ignore"):
         parts = residual**2 / weight
@@ -188,20 +219,32 @@ def best_splits(sums: np.ndarray, columns: Columns) -> tuple[np.ndarray, ...]:
 
 
 def packed_blocks(rows: DataFrame, features: list[str], label: str, fold: str, columns: Columns, models: int, partitions: int):
-    """The rows as blocks of codes, label signs, folds and margins of 0."""
+    """The rows as blocks of codes, labels, folds and margins of 0."""
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            parts = columns.codes(frame[features].to_numpy(float)), (2 * frame[label] - 1).to_numpy(np.int8), frame[fold].to_numpy(np.int8)
-            yield pd.DataFrame([[part.tobytes() for part in parts]], columns=["codes", "sign", "fold"])
-
-    def unpack(packed) -> Iterator[tuple]:
-        while rows := list(islice(packed, BLOCK_FRAMES)):
-            codes = [np.frombuffer(row.codes, np.min_scalar_type(columns.width - 1)).reshape(columns.number, -1) for row in rows]
-            sign, out = (np.frombuffer(b"".join(row[name] for row in rows), np.int8) for name in ("sign", "fold"))
-            yield np.hstack(codes), sign.astype(float), out, np.zeros((models, len(sign)))
-
-    packed = rows.select(label, fold, *features).mapInPandas(pack, "codes binary, sign binary, fold binary")
+            for start in range(0, len(frame), BLOCK_ROWS):
+                some = frame.iloc[start : start + BLOCK_ROWS]
+                parts = columns.codes(some[features].to_numpy(float)), (some[label] == 1).to_numpy(), some[fold].to_numpy(np.int8)
+                yield pd.DataFrame([[part.tobytes() for part in parts]], columns=["codes", "positive", "fold"])
+
+    def block(packed: list) -> tuple:
+        codes = [np.frombuffer(row.codes, np.min_scalar_type(max(columns.sizes) - 1)).reshape(len(columns.sizes), -1) for row in packed]
+        positive, out = (np.frombuffer(b"".join(row[name] for row in packed), kind) for name, kind in (("positive", bool), ("fold", np.int8)))
+        return np.hstack(codes), positive, out, np.zeros((models, len(out)))
+
+    def unpack(packed: Iterator) -> Iterator[tuple]:
+        waiting, number = [], 0
+        for row in packed:
+            if waiting and number + len(row.fold) > BLOCK_ROWS:
+                yield block(waiting)
+                waiting, number = [], 0
+            waiting.append(row)
+            number += len(row.fold)
+        if waiting:
+            yield block(waiting)
+
+    packed = rows.select(label, fold, *features).mapInPandas(pack, "codes binary, positive binary, fold binary")
     return packed.repartition(partitions).rdd.mapPartitions(unpack)
 
 
@@ -217,18 +260,19 @@ def fit(
     number = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(1, min(number // LEAST_ROWS, cores), number // MOST_ROWS)
-    state = packed_blocks(rows, features, label, fold, columns, len(held_out), partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    state = packed_blocks(rows, features, label, fold, columns, len(held_out), partitions).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     nodes, importances, former = [[] for _ in held_out], np.zeros((len(held_out), len(features))), None
     for number in range(trees):
-        tree, weight = Growing(number == 0, [], []), step if number else 1.0
+        tree, weight = Growing.planted(number == 0, columns.sizes, len(held_out)), step if number else 1.0
         levels = []
         for level in range(depth):
-            add = partial(add_histograms, trees=tree, held_out=held_out, positive_weights=positive_weights, width=bins)
+            add = partial(add_histograms, trees=tree, held_out=held_out, positive_weights=positive_weights)
             sums = state.mapPartitions(add).treeReduce(operator.add, depth=1 if partitions <= PARTITIONS_TO_DRIVER else 2)
             if former:
                 former = former.unpersist() and None
             if not level:
-                reached = sums[:, 0].sum(axis=-1)[..., None]
+                whole = sums[:, :, : columns.sizes[0]].sum(axis=-1)
+                reached = np.stack((whole.real, whole.imag), axis=1)
             best, gain, sides = best_splits(sums, columns)
             levels.append((reached, best, gain))
             for model, found in enumerate(gain):
@@ -237,7 +281,7 @@ def fit(
         levels.append((reached, None, np.zeros(reached[:, 0].shape)))
         for model, own in enumerate(nodes):
             own += node_rows(number, model, levels, columns, 2 * weight)
-        former, state = state, state.map(partial(add_margins, tree=tree, values=weight * means(reached))).persist(StorageLevel.MEMORY_AND_DISK)
+        former, state = state, state.map(partial(add_margins, tree=tree, values=weight * means(reached))).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if number % SAVE_EVERY == SAVE_EVERY - 1:
             state.checkpoint()
     former.unpersist()
@@ -253,8 +297,9 @@ def means(reached: np.ndarray) -> np.ndarray:
 
 def add_margins(block: tuple, tree: Growing, values: np.ndarray) -> tuple:
     """A block with a tree's values added to its margins."""
-    codes, sign, fold, margins = block
-    return codes, sign, fold, margins + np.stack([own[tree.nodes(codes, model)] for model, own in enumerate(values)])
+    codes, positive, fold, margins = block
+    cells = tree.cells(codes)
+    return codes, positive, fold, margins + np.stack([own[tree.places(cells, model)] for model, own in enumerate(values)])
 
 
 def node_rows(tree: int, model: int, levels: list[tuple], columns: Columns, scale: float) -> Iterator[tuple]:

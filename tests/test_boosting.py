@@ -48,3 +48,19 @@ def test_merged_values_keep_their_weights_and_quantiles():
     values, weights = boosting.value_weights(np.arange(100_000.0), np.ones(100_000))
     assert len(values) <= boosting.SUMMARY_VALUES and weights.sum() == 100_000
     assert np.allclose(boosting.cut_points(values, weights, 4), [25_000, 50_000, 75_000], atol=50)
+
+
+def test_rows_are_worked_on_in_blocks_of_bounded_size(spark):
+    rows = spark.range(40_000).select(*[(F.col("id") % 7).cast("double").alias(name) for name in FEATURES], F.lit(1).alias("churned"), F.lit(0).alias("fold"))
+    columns = boosting.Columns.of({0: np.arange(6) + 0.5}, 64)
+    blocks = boosting.packed_blocks(rows.coalesce(1), FEATURES, "churned", "fold", columns, 2, 1)
+    sizes = blocks.map(lambda block: len(block[1])).collect()
+    assert sum(sizes) == 40_000 and max(sizes) <= boosting.BLOCK_ROWS
+
+
+def test_rows_reach_the_leaves_of_trees_with_more_nodes_than_bits_in_a_word(rows):
+    (ensemble, _), = boosting.fit(rows, FEATURES, "churned", "fold", [-1], [2.0], trees=2, depth=9, step=0.1, bins=64)
+    data = rows.select(*FEATURES, "churned").toPandas().to_numpy()
+    leaves, places = np.unique(ensemble.leaves_of(data[:, :-1]), return_inverse=True)
+    reached = np.bincount(places.reshape(-1), np.repeat(data[:, -1] + 1.0, 2))
+    assert len(leaves) > 2 * boosting.WORD and np.allclose(reached, ensemble.cover[leaves])
