@@ -11,11 +11,13 @@ on its path: with ``z_j`` the cover share of the path's splits on feature j
 and ``o_j`` whether the row follows all of them, the leaf's value for feature
 j is ``v * (o_j - z_j) * sum_S w(|S|, k) prod_{i in S} o_i prod_{i not in S} z_i``
 over subsets S of the other path features. That value depends only on the
-row's pattern of ``o`` bits, so every leaf gets a small table of its values
-for all 2^k patterns, built once on the driver from the model (its size is
-bounded by trees x leaves x 2^depth x depth doubles, about 8 MB for 200 trees
-of depth 5, and never by data). Rows then only look their patterns up, in
-NumPy, one Arrow batch at a time, in chunks sized to bound memory.
+row's pattern of ``o`` bits, which follows from its decisions at the splits of
+the path. Neighbouring leaves share most of these splits, so they form groups
+with few splits in all, and a group gets a small table of its leaves' summed
+values for every pattern of decisions. Tables are built once on the driver from
+the model (about 5 MB for 200 trees of depth 5; their size never depends on
+data). Rows then only look their patterns up, in NumPy, one Arrow batch at a
+time, in chunks sized to bound memory.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+# Splits that decide between the leaves of a group, its path included; only the path of a deeper leaf has more.
+GROUP_SPLITS = 6
+
 
 @dataclass
 class TreeEnsemble:
@@ -146,7 +151,7 @@ class TreeEnsemble:
         return out
 
     def leaf_tables(self):
-        """Per-leaf pattern tables, built once and cached on the ensemble."""
+        """Pattern tables of groups of leaves, built once and cached on the ensemble."""
         if self._leaf_tables is None:
             self._leaf_tables = _build_leaf_tables(self)
         return self._leaf_tables
@@ -154,42 +159,40 @@ class TreeEnsemble:
     def shap_values(self, x: np.ndarray, chunk: int | None = None) -> np.ndarray:
         """Path-dependent Shapley values, shape (rows, n_features), in log-odds.
 
-        Per chunk of rows: every split is decided once, each leaf's pattern is
-        the OR of the bits of its failed path steps, and the looked-up values
-        are summed into feature columns with one matrix product.
+        Per chunk of rows: every split is decided once, the decisions of each
+        group's splits make its pattern, and the looked-up values are summed
+        into feature columns with one matrix product.
         """
-        steps_node, steps_left, steps_slot, steps_valid, table, slot_feature = self.leaf_tables()
-        n_leaves, depth = steps_node.shape
-        n_slots = table.shape[2]
+        nodes, table, slot_feature = self.leaf_tables()
+        n_groups, patterns, n_slots = table.shape
         out = np.zeros((x.shape[0], self.n_features), dtype=np.float64)
-        if n_leaves == 0:
+        if n_groups == 0:
             return out
-        # Scatter matrix from (leaf, slot) to feature columns.
+        # Scatter matrix from (group, slot) to feature columns.
         flat_feature = slot_feature.reshape(-1)
-        scatter = np.zeros((n_leaves * n_slots, self.n_features), dtype=np.float64)
+        scatter = np.zeros((n_groups * n_slots, self.n_features), dtype=np.float64)
         ok = flat_feature >= 0
         scatter[np.where(ok)[0], flat_feature[ok]] = 1.0
         inner = np.where(self.feature >= 0)[0]
-        position = np.zeros(len(self.feature), dtype=np.int64)
+        # A place without a node reads the last row, which never goes left.
+        position = np.full(len(self.feature) + 1, len(inner), dtype=np.int64)
         position[inner] = np.arange(len(inner))
-        step_pos = position[steps_node]
-        step_bit = np.where(steps_valid, np.left_shift(1, np.maximum(steps_slot, 0)), 0).astype(np.int64)
-        used = np.zeros(n_leaves, dtype=np.int64)
-        for s in range(n_slots):
-            used |= np.where(slot_feature[:, s] >= 0, 1 << s, 0).astype(np.int64)
+        places = position[nodes].T
         if chunk is None:
-            # Keep the per-chunk lookup (rows x leaves x slots doubles) near 64 MB.
-            chunk = int(max(8, min(1024, (64 << 20) // max(1, n_leaves * n_slots * 8))))
+            # Keep the per-chunk lookup (rows x groups x slots doubles) near 16 MB.
+            chunk = int(max(8, min(1024, (16 << 20) // (n_groups * n_slots * 8))))
         flat_table = table.reshape(-1, n_slots)
-        leaf_base = (np.arange(n_leaves) * table.shape[1])[None, :]
+        base = (np.arange(n_groups) * patterns)[None, :]
+        kind = np.min_scalar_type(patterns - 1)
         for start in range(0, x.shape[0], chunk):
             xb = x[start : start + chunk]
-            goes_left = xb[:, self.feature[inner]] <= self.threshold[inner]  # rows x splits
-            failed = goes_left[:, step_pos] != steps_left  # rows x leaves x depth
-            fail_bits = np.bitwise_or.reduce(failed * step_bit, axis=2)
-            pattern = used & ~fail_bits
-            contrib = np.take(flat_table, leaf_base + pattern, axis=0)  # rows x leaves x slots
-            out[start : start + chunk] = contrib.reshape(xb.shape[0], -1) @ scatter
+            goes_left = np.zeros((len(inner) + 1, len(xb)), dtype=kind)
+            goes_left[:-1] = xb.T[self.feature[inner]] <= self.threshold[inner, None]
+            pattern = np.zeros((n_groups, len(xb)), dtype=kind)
+            for bit, place in enumerate(places):
+                pattern |= goes_left[place] << kind.type(bit)
+            contrib = np.take(flat_table, base + pattern.T, axis=0)  # rows x groups x slots
+            out[start : start + chunk] = contrib.reshape(len(xb), -1) @ scatter
         return out
 
 
@@ -197,54 +200,62 @@ def _shapley_weights(k: int) -> np.ndarray:
     return np.array([math.factorial(s) * math.factorial(k - 1 - s) / math.factorial(k) for s in range(k)])
 
 
+def _leaf_groups(ens: TreeEnsemble) -> list[list[tuple]]:
+    """Leaves with their paths, in groups of neighbours with few splits in all."""
+    groups: list[list[tuple]] = []
+    for path in ens._paths():
+        splits = {node for node, _ in path[1]}
+        if groups and ens.tree[groups[-1][0][0]] == ens.tree[path[0]]:
+            splits |= {node for _, steps in groups[-1] for node, _ in steps}
+            if len(splits) <= GROUP_SPLITS:
+                groups[-1].append(path)
+                continue
+        groups.append([path])
+    return [group for group in groups if group[0][1]]
+
+
+def _leaf_values(ens: TreeEnsemble, leaf: int, steps: list[tuple]) -> tuple[list[int], np.ndarray]:
+    """The features of a leaf's path, and their values for every pattern of features that the row follows."""
+    share: dict[int, float] = {}
+    for node, went_left in steps:
+        child = ens.left[node] if went_left else ens.right[node]
+        part = ens.cover[child] / ens.cover[node] if ens.cover[node] > 0 else 0.0
+        share[int(ens.feature[node])] = share.get(int(ens.feature[node]), 1.0) * part
+    k, z = len(share), np.array(list(share.values()))
+    w = _shapley_weights(k)
+    o = ((np.arange(2**k)[:, None] >> np.arange(k)[None, :]) & 1).astype(np.float64)
+    values = np.empty((2**k, k))
+    for j in range(k):
+        coeffs = np.zeros((2**k, k), dtype=np.float64)
+        coeffs[:, 0] = 1.0
+        for i in range(k):
+            if i == j:
+                continue
+            shifted = np.zeros_like(coeffs)
+            shifted[:, 1:] = coeffs[:, :-1]
+            coeffs = coeffs * z[i] + shifted * o[:, i : i + 1]
+        values[:, j] = ens.value[leaf] * (o[:, j] - z[j]) * (coeffs @ w)
+    return list(share), values
+
+
 def _build_leaf_tables(ens: TreeEnsemble):
-    paths = ens._paths()
-    depth = max((len(p[1]) for p in paths), default=0)
-    depth = max(depth, 1)
-    n_leaves = len(paths)
-    steps_node = np.zeros((n_leaves, depth), dtype=np.int64)
-    steps_left = np.zeros((n_leaves, depth), dtype=bool)
-    steps_slot = np.full((n_leaves, depth), -1, dtype=np.int64)
-    steps_valid = np.zeros((n_leaves, depth), dtype=bool)
-    n_slots = depth
-    table = np.zeros((n_leaves, 2**n_slots, n_slots), dtype=np.float64)
-    slot_feature = np.full((n_leaves, n_slots), -1, dtype=np.int64)
-    for li, (leaf, steps) in enumerate(paths):
-        slots: dict[int, int] = {}
-        zero = []
-        for d, (node, went_left) in enumerate(steps):
-            f = int(ens.feature[node])
-            child = ens.left[node] if went_left else ens.right[node]
-            share = ens.cover[child] / ens.cover[node] if ens.cover[node] > 0 else 0.0
-            if f not in slots:
-                slots[f] = len(slots)
-                zero.append(1.0)
-            s = slots[f]
-            zero[s] *= share
-            steps_node[li, d] = node
-            steps_left[li, d] = went_left
-            steps_slot[li, d] = s
-            steps_valid[li, d] = True
-        k = len(slots)
-        for f, s in slots.items():
-            slot_feature[li, s] = f
-        if k == 0:
-            continue
-        z = np.array(zero)
-        w = _shapley_weights(k)
-        patterns = np.arange(2**k)
-        o = ((patterns[:, None] >> np.arange(k)[None, :]) & 1).astype(np.float64)  # P x k
-        v = ens.value[leaf]
-        for j in range(k):
-            coeffs = np.zeros((len(patterns), k), dtype=np.float64)
-            coeffs[:, 0] = 1.0
-            for i in range(k):
-                if i == j:
-                    continue
-                shifted = np.zeros_like(coeffs)
-                shifted[:, 1:] = coeffs[:, :-1]
-                coeffs = coeffs * z[i] + shifted * o[:, i : i + 1]
-            phi = v * (o[:, j] - z[j]) * (coeffs[:, :k] @ w)
-            # Patterns over all n_slots bits: the extra bits are never set.
-            table[li, : 2**k, j] = phi
-    return steps_node, steps_left, steps_slot, steps_valid, table, slot_feature
+    """Splits (-1: none), values by pattern of decisions, and features of every group of leaves."""
+    groups = _leaf_groups(ens)
+    splits = [list(dict.fromkeys(node for _, steps in group for node, _ in steps)) for group in groups]
+    width = max(map(len, splits), default=1)
+    slots = max((len({int(ens.feature[node]) for node in own}) for own in splits), default=1)
+    nodes = np.full((len(groups), width), -1, dtype=np.int64)
+    table = np.zeros((len(groups), 2**width, slots), dtype=np.float64)
+    slot_feature = np.full((len(groups), slots), -1, dtype=np.int64)
+    left = (np.arange(2**width)[:, None] >> np.arange(width)) & 1 == 1  # patterns x splits
+    for g, (group, own) in enumerate(zip(groups, splits)):
+        nodes[g, : len(own)] = own
+        features = list(dict.fromkeys(int(ens.feature[node]) for node in own))
+        slot_feature[g, : len(features)] = features
+        for leaf, steps in group:
+            used, values = _leaf_values(ens, leaf, steps)
+            follows = np.full(2**width, 2 ** len(used) - 1)
+            for node, went_left in steps:
+                follows[left[:, own.index(node)] != went_left] &= ~(1 << used.index(int(ens.feature[node])))
+            table[g][:, [features.index(f) for f in used]] += values[follows]
+    return nodes, table, slot_feature

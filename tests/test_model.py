@@ -176,3 +176,16 @@ def test_node_table_matches_mllib_probabilities(spark, small_dir, tmp_path):
     assert np.allclose(got, want, atol=1e-9)
     phi = ens.shap_values(x)
     assert np.allclose(phi.sum(axis=1) + ens.expected_margin(), ens.margin(x))
+
+
+def test_neighbouring_leaves_share_a_table_of_shapley_values():
+    """A full tree of 32 leaves needs 8 lookups a row, with the same values."""
+    draw = np.random.default_rng(3)
+    cover = np.append(np.zeros(31), draw.integers(1, 9, 32))
+    for node in range(30, -1, -1):
+        cover[node] = cover[2 * node + 1] + cover[2 * node + 2]
+    inner = [(0, n, int(draw.integers(0, 4)), float(draw.normal()), 2 * n + 1, 2 * n + 2, 0.0, cover[n]) for n in range(31)]
+    leaves = [(0, n, -1, 0.0, -1, -1, float(draw.normal()), cover[n]) for n in range(31, 63)]
+    ensemble, x = TreeEnsemble.from_rows(inner + leaves, 4), draw.normal(size=(20, 4))
+    assert len(ensemble.leaf_tables()[0]) == 8
+    assert np.allclose(ensemble.shap_values(x), brute_force_shapley(ensemble, x), atol=1e-12)
