@@ -27,9 +27,9 @@ from retainlens.operators.trees import TreeEnsemble
 
 # Values of one input that a task passes on to find thresholds; more are merged into as many of equal weight.
 SUMMARY_VALUES = 4096
-# Packed rows in a partition, at least and at most. There is a job for each level, so that partitions beyond
-# the number of cores only add task overhead.
-LEAST_ROWS, MOST_ROWS = 50_000, 2_000_000
+# Packed rows in a partition, at least and at most. There is a job for each level, and a task with fewer rows
+# spends most of its time on its own start.
+LEAST_ROWS, MOST_ROWS = 150_000, 2_000_000
 # Rows that are worked on at a time: their arrays stay in the processor's cache and are allocated cheaply.
 BLOCK_ROWS = 12_000
 # Trees after which margins are saved, so that a lost block is not worked out from the first tree on.

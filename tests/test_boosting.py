@@ -64,3 +64,13 @@ def test_rows_reach_the_leaves_of_trees_with_more_nodes_than_bits_in_a_word(rows
     leaves, places = np.unique(ensemble.leaves_of(data[:, :-1]), return_inverse=True)
     reached = np.bincount(places.reshape(-1), np.repeat(data[:, -1] + 1.0, 2))
     assert len(leaves) > 2 * boosting.WORD and np.allclose(reached, ensemble.cover[leaves])
+
+
+def test_few_rows_are_not_spread_over_many_tasks(spark):
+    rows = spark.range(160_000).select(*[(F.col("id") % 7).cast("double").alias(name) for name in FEATURES], (F.col("id") % 2).alias("churned"), F.lit(0).alias("fold"))
+    spark.sparkContext.setJobGroup("few rows", "few rows")
+    boosting.fit(rows, FEATURES, "churned", "fold", [-1], [1.0], trees=2, depth=2, step=0.1, bins=64)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = sorted(tracker.getJobIdsForGroup("few rows"))
+    spark.sparkContext.setJobGroup("tests", "tests")
+    assert [tracker.getStageInfo(max(tracker.getJobInfo(job).stageIds)).numTasks for job in jobs[-3:]] == [1, 1, 1]
