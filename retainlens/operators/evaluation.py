@@ -20,11 +20,11 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def score_label_counts(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Positives and negatives per distinct non-NULL score."""
+def score_label_counts(df: DataFrame, label: str, score: str, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Positives and negatives per distinct non-NULL score, within each group if there are any."""
     return (
         df.filter(F.col(score).isNotNull())
-        .groupBy(F.col(score).alias("s"))
+        .groupBy(*groups, F.col(score).alias("s"))
         .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
     )
 

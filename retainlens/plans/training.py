@@ -14,7 +14,7 @@ import datetime as dt
 import hashlib
 import statistics
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,9 @@ from retainlens.operators import boosting, evaluation, features, model, splits
 from retainlens.schema import FEATURES
 from retainlens.sources.tables import read_table, work_dir
 
+# Labelled rows in a partition, at least and at most. Every pass over them starts Python in each partition.
+LEAST_ROWS, MOST_ROWS = 20_000, 500_000
+
 
 def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscriber rows as the 19 features, the label, the test flag and the fold (NULL for test rows)."""
@@ -34,15 +37,30 @@ def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.training_features(every, extra=["is_test", "fold"]).fillna(0.0, subset=FEATURES)
 
 
+def partitions_for(spark: SparkSession, number: int) -> int:
+    """Partitions for a number of labelled rows: one for each core, unless they would be very small or large."""
+    return max(1, min(number // LEAST_ROWS, spark.sparkContext.defaultParallelism), number // MOST_ROWS)
+
+
 def _probabilities(df: DataFrame, bundle: model.Bundle) -> DataFrame:
     """Probability of every labelled row under a bundle (inputs unscaled)."""
     out = model.model_outputs(df, bundle, attributions=False, keep=["churned"])
     return out.select("churned", "probability")
 
 
+def fold_aucs(rows: DataFrame, bundles: list[model.Bundle]) -> dict[int, float | None]:
+    """AUC of each fold's rows under the bundle that was fitted without them, all folds in one pass."""
+    if not bundles:
+        return {}
+    scored = [_probabilities(rows.filter(F.col("fold") == k), b).withColumn("fold", F.lit(k)) for k, b in enumerate(bundles)]
+    counts = evaluation.score_label_counts(reduce(DataFrame.unionByName, scored), "churned", "probability", ("fold",))
+    return {r["fold"]: r["auc"] for r in evaluation.roc_auc_by_group(counts, ["fold"]).collect()}
+
+
 def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, folds: int = 5, trained_at=None):
     """Fit and evaluate; returns (bundle, report dict, importances)."""
-    rows = labelled_rows(spark, tables_dir).cache()
+    subscribers = read_table(spark, tables_dir, "subscriber_file").count()
+    rows = labelled_rows(spark, tables_dir).coalesce(partitions_for(spark, subscribers)).cache()
     train_rows = rows.filter(~F.col("is_test")).drop("is_test").cache()
     test_rows = rows.filter(F.col("is_test")).drop("is_test")
     stats = features.feature_stats(train_rows).orderBy("position").collect()
@@ -67,14 +85,9 @@ def train(spark: SparkSession, tables_dir: str, settings: dict | None = None, fo
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     version = "gbt-" + trained_at.strftime("%Y%m%d%H%M%S")
 
-    def fold_auc(k: int):
-        held = scaled.filter(F.col("fold") == k)
-        fb = model.Bundle(list(FEATURES), *model.identity_scaler(), fold_fits[k][0], version, trained_at)
-        r = evaluation.roc_auc(_probabilities(held, fb), "churned", "probability").first()
-        return k, sum(sizes[k + 1]), sum(sizes[0]) - sum(sizes[k + 1]), r["auc"]
-
-    with ThreadPoolExecutor(max_workers=max(1, folds)) as pool:
-        cv = list(pool.map(fold_auc, range(folds)))
+    fold_bundles = [model.Bundle(list(FEATURES), *model.identity_scaler(), fitted, version, trained_at) for fitted, _ in fold_fits]
+    found = fold_aucs(scaled, fold_bundles)
+    cv = [(k, sum(sizes[k + 1]), sum(sizes[0]) - sum(sizes[k + 1]), found.get(k)) for k in range(folds)]
     bundle = model.Bundle(list(FEATURES), means, stds, ens, version, trained_at)
 
     test_p = _probabilities(test_rows, bundle).cache()

@@ -7,9 +7,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from retainlens.operators import model
+from retainlens.operators import boosting, evaluation, model
 from retainlens.operators.trees import TreeEnsemble
+from retainlens.plans import training
 from retainlens.schema import FEATURES
 
 FI = {f: i for i, f in enumerate(FEATURES)}
@@ -189,3 +191,28 @@ def test_neighbouring_leaves_share_a_table_of_shapley_values():
     ensemble, x = TreeEnsemble.from_rows(inner + leaves, 4), draw.normal(size=(20, 4))
     assert len(ensemble.leaf_tables()[0]) == 8
     assert np.allclose(ensemble.shap_values(x), brute_force_shapley(ensemble, x), atol=1e-12)
+
+
+def test_folds_are_judged_in_one_pass_like_each_alone(spark):
+    draw = np.random.default_rng(4)
+    x = np.zeros((90, len(FEATURES)))
+    x[:, V], x[:, D], x[:, T] = draw.integers(0, 4, 90), draw.integers(0, 60, 90), draw.integers(0, 60, 90)
+    data = [(*map(float, values), int(draw.integers(0, 2)), k % 2) for k, values in enumerate(x)]
+    rows = spark.createDataFrame(data, [*FEATURES, "churned", "fold"])
+    found = training.fold_aucs(rows, [fixed_bundle()] * 3)
+    assert found.keys() == {0, 1}
+    for fold, auc in found.items():
+        scored = model.model_outputs(rows.filter(F.col("fold") == fold), fixed_bundle(), attributions=False, keep=["churned"])
+        assert auc == evaluation.roc_auc(scored, "churned", "probability").first()["auc"]
+
+
+def test_training_rows_lie_in_few_partitions(spark, small_dir, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def fit(rows, *_):
+        raise Fitted(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(boosting, "fit", fit)
+    with pytest.raises(Fitted, match="^1$"):
+        training.train(spark, small_dir)
